@@ -103,11 +103,13 @@ def growth_features(staged: DataFrame) -> DataFrame:
         ("employment", "avg_monthly_employment", 2),
         ("wages", "total_qtrly_wages", 0),
     )
+    derived = {}
     for name, col, scale in measures:
         prev = F.lag(col).over(w)
-        df = df.withColumn(f"{name}_prev_qtr", prev.cast("double"))
-        df = df.withColumn(f"{name}_qoq_pct_chg", pct_change_rounded(F.col(col), prev, scale))
-        df = df.withColumn(f"{name}_4q_avg", _trailing_avg(col, scale, w))
+        derived[f"{name}_prev_qtr"] = prev.cast("double")
+        derived[f"{name}_qoq_pct_chg"] = pct_change_rounded(F.col(col), prev, scale)
+        derived[f"{name}_4q_avg"] = _trailing_avg(col, scale, w)
+    df = df.withColumns(derived)
     yoy = F.coalesce(F.col("oty_qtrly_estabs_pct_chg"), F.lit(0.0))
     emp = F.coalesce(F.col("employment_qoq_pct_chg"), F.lit(0.0))
     qoq = F.col("estabs_qoq_pct_chg")
@@ -120,22 +122,24 @@ def growth_features(staged: DataFrame) -> DataFrame:
     return df.withColumn("growth_signal_flag", signal).select(*GROWTH_FEATURE_COLUMNS)
 
 
-def _peer_component(df: DataFrame, name: str, raw: str, lo_q: float, hi_q: float) -> DataFrame:
-    """Impute with the peer median (else 0), clip to peer quantiles, round, and rank.
+def _peer_levels(names_raw, lo_q: float, hi_q: float):
+    """Column levels for the peer components: quantiles, clipped values, ranks.
 
-    Quantiles are exact and interpolated over non-NULL values, computed before imputing.
-    The rank column holds ``rank - 1`` (ties take the lowest rank).
+    Each feature: impute with the peer median (else 0), clip to the peer quantiles (computed over
+    non-NULL values, before imputing), round to 9 places, and rank ascending (``rank - 1``, ties
+    take the lowest rank). All windows share the peer partitioning.
     """
     pw = peer_window()
-    q = F.percentile(F.col(raw), F.array(F.lit(lo_q), F.lit(0.5), F.lit(hi_q))).over(pw)
-    df = df.withColumn(f"_{name}_q", q)
-    lo, mid, hi = (F.col(f"_{name}_q")[i] for i in range(3))
-    value = F.coalesce(F.col(raw).cast("double"), mid, F.lit(0.0))
-    value = F.when(lo.isNotNull(), F.greatest(value, lo)).otherwise(value)
-    value = F.when(hi.isNotNull(), F.least(value, hi)).otherwise(value)
-    df = df.withColumn(f"_{name}_v", round9(value))
-    ranked = F.rank().over(Window.partitionBy(*PEER_KEY).orderBy(F.col(f"_{name}_v"))) - 1
-    return df.withColumn(f"_{name}_r", ranked).drop(f"_{name}_q")
+    quant, clipped, ranks = {}, {}, {}
+    for name, raw in names_raw:
+        quant[f"_{name}_q"] = F.percentile(F.col(raw), F.array(F.lit(lo_q), F.lit(0.5), F.lit(hi_q))).over(pw)
+        lo, mid, hi = (F.col(f"_{name}_q")[i] for i in range(3))
+        value = F.coalesce(F.col(raw).cast("double"), mid, F.lit(0.0))
+        value = F.when(lo.isNotNull(), F.greatest(value, lo)).otherwise(value)
+        value = F.when(hi.isNotNull(), F.least(value, hi)).otherwise(value)
+        clipped[f"_{name}_v"] = round9(value)
+        ranks[f"_{name}_r"] = F.rank().over(Window.partitionBy(*PEER_KEY).orderBy(F.col(f"_{name}_v"))) - 1
+    return quant, clipped, ranks
 
 
 def growth_scores(
@@ -152,40 +156,38 @@ def growth_scores(
     """
     w = series_window()
     df = features.where(F.col("sector_code").isNotNull())
-    df = (
-        df.withColumn("_qoq_prev", F.lag("estabs_qoq_pct_chg").over(w))
-        .withColumn("_avg_prev", F.lag("estabs_4q_avg").over(w))
-        .withColumn("_emp_avg_prev", F.lag("employment_4q_avg").over(w))
-        .withColumn("estabs_qoq_volatility_4q", F.stddev_samp("estabs_qoq_pct_chg").over(w.rowsBetween(-3, 0)))
-        .withColumn("estabs_yoy_growth_raw", F.col("oty_qtrly_estabs_pct_chg"))
-        .withColumn("estabs_qoq_growth_raw", F.col("estabs_qoq_pct_chg"))
-        .withColumn("employment_qoq_growth_raw", F.col("employment_qoq_pct_chg"))
-        .withColumn("wages_yoy_growth_raw", F.col("oty_total_qtrly_wages_pct_chg"))
-        .withColumn("establishment_scale_raw", F.col("qtrly_estabs").cast("double"))
-        .withColumn("estabs_4q_trend_raw", pct_change(F.col("estabs_4q_avg"), F.col("_avg_prev")))
-        .withColumn("estabs_growth_acceleration_raw", F.col("estabs_qoq_pct_chg") - F.col("_qoq_prev"))
-        .withColumn("employment_4q_trend_raw", pct_change(F.col("employment_4q_avg"), F.col("_emp_avg_prev")))
-        .withColumn("estabs_stability_raw", -F.col("estabs_qoq_volatility_4q"))
-    )
-    for name, raw in COMPONENT_FEATURES:
-        df = _peer_component(df, name, raw, weights.lower_quantile, weights.upper_quantile)
+    qoq_prev = F.lag("estabs_qoq_pct_chg").over(w)
+    df = df.withColumns({
+        "estabs_qoq_volatility_4q": F.stddev_samp("estabs_qoq_pct_chg").over(w.rowsBetween(-3, 0)),
+        "estabs_yoy_growth_raw": F.col("oty_qtrly_estabs_pct_chg"),
+        "estabs_qoq_growth_raw": F.col("estabs_qoq_pct_chg"),
+        "employment_qoq_growth_raw": F.col("employment_qoq_pct_chg"),
+        "wages_yoy_growth_raw": F.col("oty_total_qtrly_wages_pct_chg"),
+        "establishment_scale_raw": F.col("qtrly_estabs").cast("double"),
+        "estabs_4q_trend_raw": pct_change(F.col("estabs_4q_avg"), F.lag("estabs_4q_avg").over(w)),
+        "estabs_growth_acceleration_raw": F.col("estabs_qoq_pct_chg") - qoq_prev,
+        "employment_4q_trend_raw": pct_change(F.col("employment_4q_avg"), F.lag("employment_4q_avg").over(w)),
+    })
+    df = df.withColumn("estabs_stability_raw", -F.col("estabs_qoq_volatility_4q"))
+    quant, clipped, ranks = _peer_levels(COMPONENT_FEATURES, weights.lower_quantile, weights.upper_quantile)
+    df = df.withColumns(quant).withColumns(clipped).withColumns(ranks)
     df = df.withColumn("_n1", F.count(F.lit(1)).over(peer_window()) - 1)
     n1 = F.col("_n1")
-    for name, _ in COMPONENT_FEATURES:
-        df = df.withColumn(
-            f"{name}_component_score",
-            F.when(n1 == 0, F.lit(0.0)).otherwise(F.lit(100.0) * F.col(f"_{name}_r").cast("double") / n1.cast("double")),
+    scores = {
+        f"{name}_component_score": F.when(n1 == 0, F.lit(0.0)).otherwise(
+            F.lit(100.0) * F.col(f"_{name}_r").cast("double") / n1.cast("double")
         )
-    ongoing = weighted_percent([(F.col(f"_{n}_r"), percent_points(wt)) for n, wt in weights.ongoing], n1)
-    expected = weighted_percent([(F.col(f"_{n}_r"), percent_points(wt)) for n, wt in weights.expected], n1)
-    df = (
-        df.withColumn("ongoing_growth_score", ongoing)
-        .withColumn("expected_growth_score", expected)
-        .withColumn("ongoing_growth_tier", band(F.col("ongoing_growth_score"), GROWTH_TIERS, GROWTH_TIER_DEFAULT))
-        .withColumn("expected_growth_tier", band(F.col("expected_growth_score"), GROWTH_TIERS, GROWTH_TIER_DEFAULT))
-        .withColumn("scoring_version", F.lit(weights.version))
-        .withColumn("scored_at", F.lit(scored_at).cast("timestamp_ntz"))
-    )
+        for name, _ in COMPONENT_FEATURES
+    }
+    scores["ongoing_growth_score"] = weighted_percent([(F.col(f"_{n}_r"), percent_points(wt)) for n, wt in weights.ongoing], n1)
+    scores["expected_growth_score"] = weighted_percent([(F.col(f"_{n}_r"), percent_points(wt)) for n, wt in weights.expected], n1)
+    df = df.withColumns(scores)
+    df = df.withColumns({
+        "ongoing_growth_tier": band(F.col("ongoing_growth_score"), GROWTH_TIERS, GROWTH_TIER_DEFAULT),
+        "expected_growth_tier": band(F.col("expected_growth_score"), GROWTH_TIERS, GROWTH_TIER_DEFAULT),
+        "scoring_version": F.lit(weights.version),
+        "scored_at": F.lit(scored_at).cast("timestamp_ntz"),
+    })
     if keep_features:
         extra = [c for c in GROWTH_FEATURE_COLUMNS if c not in GROWTH_SCORE_COLUMNS]
         return df.select(*GROWTH_SCORE_COLUMNS, *extra)

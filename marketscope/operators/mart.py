@@ -58,12 +58,10 @@ def attach_lending(growth: DataFrame, lending: DataFrame) -> DataFrame:
     """Keep every growth row; markets without loans get zero counts and NULL lender detail."""
     right = lending.select(*MARKET_KEY, *_LENDING_CARRIED)
     joined = growth.join(right, list(MARKET_KEY), "left")
-    for col in _ZERO_FILLED:
-        dtype = dict(lending.dtypes)[col]
-        joined = joined.withColumn(col, F.coalesce(F.col(col), F.lit(0).cast(dtype)))
-    return joined.withColumn(
-        "lender_concentration_tier", F.coalesce(F.col("lender_concentration_tier"), F.lit(NO_ACTIVITY_TIER))
-    )
+    types = dict(lending.dtypes)
+    filled = {col: F.coalesce(F.col(col), F.lit(0).cast(types[col])) for col in _ZERO_FILLED}
+    filled["lender_concentration_tier"] = F.coalesce(F.col("lender_concentration_tier"), F.lit(NO_ACTIVITY_TIER))
+    return joined.withColumns(filled)
 
 
 def _opportunity_tier(score: F.Column, idx: int) -> F.Column:
@@ -83,41 +81,33 @@ def opportunity_mart(
     """The 60-column opportunity table: growth, lending, penetration and final scores, tiers."""
     growth = scores.select(*_GROWTH_CARRIED)
     df = attach_lending(growth, lending)
-    df = df.withColumn(
-        "sba_loans_per_100_establishments", safe_ratio(F.col("sba_loan_count") * F.lit(100), F.col("qtrly_estabs"))
-    ).withColumn(
-        "sba_dollars_per_establishment", safe_ratio(F.col("sba_gross_approval_amount"), F.col("qtrly_estabs"))
-    )
+    df = df.withColumns({
+        "sba_loans_per_100_establishments": safe_ratio(F.col("sba_loan_count") * F.lit(100), F.col("qtrly_estabs")),
+        "sba_dollars_per_establishment": safe_ratio(F.col("sba_gross_approval_amount"), F.col("qtrly_estabs")),
+    })
     peer = Window.partitionBy(*PEER_KEY)
-    loan_rank = F.rank().over(peer.orderBy(F.coalesce(F.col("sba_loans_per_100_establishments"), F.lit(0.0)))) - 1
-    dollar_rank = F.rank().over(peer.orderBy(F.coalesce(F.col("sba_dollars_per_establishment"), F.lit(0.0)))) - 1
-    df = (
-        df.withColumn("_lr", loan_rank)
-        .withColumn("_dr", dollar_rank)
-        .withColumn("_n1", F.count(F.lit(1)).over(peer) - 1)
-    )
+    zero = F.lit(0.0)
+    df = df.withColumns({
+        "_lr": F.rank().over(peer.orderBy(F.coalesce(F.col("sba_loans_per_100_establishments"), zero))) - 1,
+        "_dr": F.rank().over(peer.orderBy(F.coalesce(F.col("sba_dollars_per_establishment"), zero))) - 1,
+        "_n1": F.count(F.lit(1)).over(peer) - 1,
+    })
     wl, wd = percent_points(weights.loan_rank), percent_points(weights.dollar_rank)
     blend = F.col("_lr").cast("decimal(38,0)") * F.lit(wl) + F.col("_dr").cast("decimal(38,0)") * F.lit(wd)
     n1 = F.col("_n1")
-    penetration = F.when(n1 == 0, F.lit(0.0)).otherwise(round_ratio(blend, n1, 2))
-    low = F.when(n1 == 0, F.lit(100.0)).otherwise(round_ratio(n1.cast("decimal(38,0)") * F.lit(100) - blend, n1, 2))
-    hhi = F.col("lender_hhi_by_amount")
-    fragmentation = (
-        F.when((F.col("sba_loan_count") == 0) | hhi.isNull(), F.lit(50.0))
-        .otherwise(
-            F.round(
-                F.lit(100).cast("decimal(10,4)")
-                * (F.lit(1).cast("decimal(10,4)") - F.least(F.greatest(hhi.cast("decimal(10,4)"), F.lit(0).cast("decimal(10,4)")), F.lit(1).cast("decimal(10,4)"))),
-                2,
-            ).cast("double")
-        )
-    )
-    df = (
-        df.withColumn("lending_penetration_score", penetration)
-        .withColumn("low_lending_penetration_score", low)
-        .withColumn("lender_fragmentation_score", fragmentation)
-        .withColumn("lending_momentum_score", F.lit(float(weights.momentum)))
+    hhi = F.col("lender_hhi_by_amount").cast("decimal(10,4)")
+    one, nil = F.lit(1).cast("decimal(10,4)"), F.lit(0).cast("decimal(10,4)")
+    fragmentation = F.when((F.col("sba_loan_count") == 0) | hhi.isNull(), F.lit(50.0)).otherwise(
+        F.round(F.lit(100).cast("decimal(10,4)") * (one - F.least(F.greatest(hhi, nil), one)), 2).cast("double")
     )
+    df = df.withColumns({
+        "lending_penetration_score": F.when(n1 == 0, F.lit(0.0)).otherwise(round_ratio(blend, n1, 2)),
+        "low_lending_penetration_score": F.when(n1 == 0, F.lit(100.0)).otherwise(
+            round_ratio(n1.cast("decimal(38,0)") * F.lit(100) - blend, n1, 2)
+        ),
+        "lender_fragmentation_score": fragmentation,
+        "lending_momentum_score": F.lit(float(weights.momentum)),
+    })
     df = df.withColumn(
         "underserved_score", decimal_blend([(F.col(c), w) for c, w in weights.underserved], weights.neutral)
     )
@@ -125,10 +115,10 @@ def opportunity_mart(
         "final_opportunity_score", decimal_blend([(F.col(c), w) for c, w in weights.final], weights.neutral)
     )
     final = F.col("final_opportunity_score")
-    df = (
-        df.withColumn("opportunity_tier", _opportunity_tier(final, 1))
-        .withColumn("recommendation", _opportunity_tier(final, 2))
-        .withColumn("scoring_version", F.lit(weights.version))
-        .withColumn("scored_at", F.lit(scored_at).cast("timestamp_ntz"))
-    )
+    df = df.withColumns({
+        "opportunity_tier": _opportunity_tier(final, 1),
+        "recommendation": _opportunity_tier(final, 2),
+        "scoring_version": F.lit(weights.version),
+        "scored_at": F.lit(scored_at).cast("timestamp_ntz"),
+    })
     return df.select(*MART_COLUMNS)

@@ -77,3 +77,13 @@ def opportunity_mart(spark: SparkSession, folder: str, config: PipelineConfig =
 
 def run_time(config: PipelineConfig = DEFAULT_CONFIG) -> datetime:
     return config.run_time or DEFAULT_RUN_TIME
+
+
+def opportunity_mart_from_staged(
+    panel: DataFrame, loans: DataFrame, spark: SparkSession, config: PipelineConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The mart from an already staged panel and staged loans (any source that has their columns)."""
+    configure(spark)
+    scores = growth_scores(growth_features(panel), config.growth, config.run_time, keep_features=True)
+    lending = build_lending_markets(loans, spark, config.run_time)
+    return build_opportunity_mart(scores, lending, config.opportunity, config.run_time)

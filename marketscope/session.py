@@ -32,15 +32,40 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; only when none is named, a fresh local one (development)."""
+    current = checkpoint_dir(spark)
+    if current:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
+        return current
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="marketscope-checkpoints-")
+    spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
 def local_session(app: str = "marketscope", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests (no web UI)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it back with the lineage cut.
+
+    Used where one intermediate table feeds several aggregates of the same job; a lost executor
+    then re-reads the written table instead of recomputing the whole chain.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
