@@ -65,13 +65,13 @@ def _ranked_all(df: DataFrame, order, rank_name: str, rank_type: str = "bigint")
 
 # ----------------------------------------------------------------------------- mart reports
 
-def mart(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT) -> DataFrame:
+def shared_mart(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT) -> DataFrame:
     """The opportunity mart, written once per report so that several aggregates can share it."""
     return materialize(L.opportunity_mart(spark, folder, config))
 
 
 def latest_mart(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT) -> DataFrame:
-    return latest_period_rows(mart(spark, folder, config))
+    return latest_period_rows(shared_mart(spark, folder, config))
 
 
 def top_opportunities(spark: SparkSession, folder: str, k: int = 25) -> DataFrame:
@@ -93,7 +93,7 @@ def dashboard_display_fields(
 
     Filters apply after scoring, so peer groups are never changed by a filter.
     """
-    mart = mart(spark, folder)
+    mart = shared_mart(spark, folder)
     latest_id = mart.agg(F.max("period_id")).first()[0]
     df = mart
     df = df.withColumn("is_latest_period", F.coalesce(F.col("period_id") == F.lit(latest_id), F.lit(False)))
@@ -121,13 +121,13 @@ def dashboard_display_fields(
         F.concat_ws(" - ", "qcew_industry_code", "sector_name").alias("sector_display"),
         F.when(F.coalesce(F.col("sba_loan_count"), F.lit(0)) == 0, F.lit(NO_ACTIVITY_TIER)).otherwise(F.lit("SBA activity present")).alias("sba_activity_status"),
         F.when(F.col("opportunity_tier").isin(*HIGH_PRIORITY_TIERS), F.lit("High priority")).otherwise(F.lit("Lower priority")).alias("priority_label"),
-        F.when(ratio.isNotNull(), F.concat(F.format_number(F.round(ratio, 2), 2), F.lit(" loans per 100 establishments"))).alias("penetration_label"),
+        F.when(ratio.isNotNull(), F.concat(F.round(ratio, 2).cast("string"), F.lit(" loans per 100 establishments"))).alias("penetration_label"),
         "final_opportunity_score",
     )
 
 
 def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    mart = mart(spark, folder)
+    mart = shared_mart(spark, folder)
     latest = latest_period_rows(mart).agg(
         F.max("year").alias("year"),
         F.max("quarter").alias("quarter"),
@@ -171,7 +171,7 @@ def monitoring_kpis(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when((F.col("status") == "FAIL") & (F.col("severity") == "WARN"), F.lit(1))).alias("failed_warn"),
         F.count(F.when((F.col("status") == "FAIL") & (F.col("severity") == "INFO"), F.lit(1))).alias("failed_info"),
     )
-    mart = mart(spark, folder).agg(
+    mart = shared_mart(spark, folder).agg(
         F.max("period_id").alias("latest_period_id"),
         F.max("latest_approval_date").alias("latest_approval"),
         F.count(F.lit(1)).alias("mart_rows"),
@@ -230,7 +230,7 @@ def _chosen_market(mart: DataFrame) -> DataFrame:
 
 def score_breakdown(spark: SparkSession, folder: str, market: dict | None = None) -> DataFrame:
     """Four component scores of one market-quarter in long form (empty when absent)."""
-    mart = mart(spark, folder)
+    mart = shared_mart(spark, folder)
     if market is None:
         chosen = _chosen_market(mart)
     else:
@@ -246,7 +246,7 @@ def score_breakdown(spark: SparkSession, folder: str, market: dict | None = None
 
 
 def market_score_trend(spark: SparkSession, folder: str, market: dict | None = None) -> DataFrame:
-    mart = mart(spark, folder)
+    mart = shared_mart(spark, folder)
     if market is None:
         chosen = _chosen_market(mart).select(*MARKET)
     else:
@@ -284,19 +284,19 @@ def public_view(df: DataFrame, columns=PUBLIC_COLUMNS) -> DataFrame:
 
 
 def public_market_view(spark: SparkSession, folder: str) -> DataFrame:
-    return public_view(mart(spark, folder))
+    return public_view(shared_mart(spark, folder))
 
 
 def score_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    return P.pearson_pairs(mart(spark, folder), SCORE_COLUMNS)
+    return P.pearson_pairs(shared_mart(spark, folder), SCORE_COLUMNS)
 
 
 def describe_mart_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return P.describe(mart(spark, folder), SCORE_COLUMNS)
+    return P.describe(shared_mart(spark, folder), SCORE_COLUMNS)
 
 
 def histogram_final_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return P.histogram(mart(spark, folder), "final_opportunity_score", 20, spark)
+    return P.histogram(shared_mart(spark, folder), "final_opportunity_score", 20, spark)
 
 
 def _ranking(df: DataFrame, keys) -> DataFrame:
@@ -324,7 +324,7 @@ def opportunity_ranking_by_sector(spark: SparkSession, folder: str) -> DataFrame
 
 
 def tier_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return mart(spark, folder).groupBy("opportunity_tier").agg(
+    return shared_mart(spark, folder).groupBy("opportunity_tier").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("final_opportunity_score").alias("mean_final"),
         F.avg("ongoing_growth_score").alias("mean_ongoing"),
@@ -341,7 +341,7 @@ def opportunity_rank(spark: SparkSession, folder: str) -> DataFrame:
     The ranking window runs over one row per market (already aggregated), and the dense rank is
     taken over distinct totals only, so equal totals share a rank.
     """
-    totals = mart(spark, folder).groupBy(*MARKET).agg(
+    totals = shared_mart(spark, folder).groupBy(*MARKET).agg(
         F.sum("final_opportunity_score").alias("total_final_score")
     )
     distinct_totals = totals.where(F.col("total_final_score").isNotNull()).select("total_final_score").distinct()
