@@ -28,8 +28,20 @@ def panel_slices(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PANEL_SLICES)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A large input arrives in many splits and is left alone; a single unsplittable file (one Parquet
+    row group) would otherwise run every per-row step of the loan preparation in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def loan_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LOAN_EXTRACT)
+    return spread(read_table(spark, folder, LOAN_EXTRACT))
 
 
 def county_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
