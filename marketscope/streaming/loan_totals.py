@@ -86,7 +86,9 @@ def run_stream(
 ) -> None:
     """Process every export file present now (available-now trigger) and stop."""
     configure(spark)
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{file_glob}").schema
+    schema = (
+        spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", file_glob).parquet(source_dir).schema
+    )
     lookup = build_county_lookup(gazetteer)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -98,6 +100,7 @@ def run_stream(
 
     stream = (
         spark.readStream.schema(schema)
+        .option("recursiveFileLookup", True)
         .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
