@@ -30,6 +30,8 @@ LAYER_DEPENDENCIES = {
     "staged_loans": ("dim_states", "dim_sectors", "dim_state_aliases", "raw_loans"),
     "lending_markets": ("staged_loans", "dim_states", "dim_sectors"),
     "opportunity_mart": ("growth_scores_wide", "lending_markets"),
+    "exploratory": ("staged_panel", "dim_sectors"),
+    "prototypes": ("exploratory",),
 }
 
 
