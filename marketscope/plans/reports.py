@@ -19,7 +19,8 @@ from marketscope.operators.panel import RAW_PANEL_COLUMNS
 from marketscope.operators.quality import latest_period_rows
 from marketscope.plans import layers as L
 from marketscope.session import ensure_checkpoint_dir, materialize
-from marketscope.sources.dimensions import SECTOR_CODES
+from marketscope.sources.sinks import write_extract
+from marketscope.sources.dimensions import SECTOR_CODES, literal_frame
 
 DEFAULT = PipelineConfig()
 MARKET = ("state_fips", "county_fips", "qcew_industry_code")
@@ -54,7 +55,7 @@ def _ranked_all(df: DataFrame, order, rank_name: str, rank_type: str = "bigint")
     for part, count in sizes:
         offsets.append((part, running))
         running += count
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset bigint")
+    offset_df = literal_frame(spark, offsets or [(0, 0)], ("_part", "_offset"))
     local = F.col("_id") - F.col("_part").cast("bigint") * F.lit(1 << 33) + F.lit(1)
     return (
         stamped.join(F.broadcast(offset_df), "_part", "left")
@@ -696,10 +697,42 @@ def yoy_extremes(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
     )
 
 
-def top_prototype_markets(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
+TOP_PROTOTYPE_COLUMNS = ("rank_no", *MARKET, "period_id", "proto_yoy", "score_confidence")
+
+
+def top_prototype_markets(spark: SparkSession, folder: str, k: int = 50, export_path: str | None = None) -> DataFrame:
+    """The k latest-quarter markets with the highest prototype YoY score; optionally also
+    exported as a header CSV in fixed column order to ``export_path``."""
     ps = latest_period_rows(materialize(X.prototype_scores(L.staged_panel(spark, folder))))
     order = [F.col("proto_yoy").desc_nulls_last(), *[F.col(c).asc() for c in MARKET]]
-    return _top(ps, order, k).select("rank_no", *MARKET, "period_id", "proto_yoy", "score_confidence")
+    top = _top(ps, order, k).select(*TOP_PROTOTYPE_COLUMNS)
+    if export_path:
+        write_extract(top.coalesce(1), export_path, TOP_PROTOTYPE_COLUMNS)
+    return top
+
+
+def mart_period_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Each market-quarter's final score and tier against the market's previous scored quarter.
+
+    The previous quarter is the previous row of the market's series (quarters without a panel row
+    are skipped); the first quarter of a market has NULL previous values.
+    """
+    df = shared_mart(spark, folder)
+    w = Window.partitionBy(*MARKET).orderBy("period_id", F.col("final_opportunity_score").asc_nulls_first())
+    prev_score = F.lag("final_opportunity_score").over(w)
+    prev_tier = F.lag("opportunity_tier").over(w)
+    out = df.select(
+        *MARKET, "period_id", "final_opportunity_score", "opportunity_tier",
+        F.lag("period_id").over(w).alias("previous_period_id"),
+        prev_score.alias("previous_final_score"),
+        prev_tier.alias("previous_tier"),
+    )
+    change = F.round(F.col("final_opportunity_score").cast("decimal(10,2)") - F.col("previous_final_score").cast("decimal(10,2)"), 2)
+    return out.select(
+        *MARKET, "period_id", "previous_period_id", "final_opportunity_score", "previous_final_score",
+        change.cast("double").alias("score_change"), "opportunity_tier", "previous_tier",
+        F.coalesce(F.col("opportunity_tier") != F.col("previous_tier"), F.lit(False)).alias("tier_changed"),
+    )
 
 
 PROTOTYPE_PAIRS = tuple((x, y) for x in ("proto_yoy", "proto_qoq_yoy", "proto_expected") for y in ("proto_yoy", "proto_qoq_yoy", "proto_expected"))

@@ -98,15 +98,32 @@ UNPREPARED_TERRITORIES = ("AS", "GU", "MP", "VI")
 SECTOR_CODES = tuple(s[2] for s in SECTORS)
 
 
+def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, int):
+        return repr(value)
+    if isinstance(value, float):
+        return f"CAST({value!r} AS DOUBLE)"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literal_frame(spark: SparkSession, rows, columns) -> DataFrame:
+    """A small fixed table as a JVM-side local relation (``VALUES``), with no Python tasks."""
+    if not rows:
+        raise ValueError("literal_frame needs at least one row")
+    body = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    return spark.sql(f"SELECT * FROM VALUES {body} AS t({', '.join(columns)})")
+
+
 def sectors(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        list(SECTORS),
-        "sector_code string, sector_name string, qcew_industry_code string, is_core_target boolean",
-    )
+    return literal_frame(spark, SECTORS, ("sector_code", "sector_name", "qcew_industry_code", "is_core_target"))
 
 
 def states(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(STATES), "state_fips string, state_abbr string, state_name string")
+    return literal_frame(spark, STATES, ("state_fips", "state_abbr", "state_name"))
 
 
 def state_aliases(spark: SparkSession, include_territories: bool = True) -> DataFrame:
@@ -120,7 +137,7 @@ def state_aliases(spark: SparkSession, include_territories: bool = True) -> Data
             continue
         rows.append((abbr, fips))
         rows.append((name.upper(), fips))
-    return spark.createDataFrame(rows, "alias string, state_fips string")
+    return literal_frame(spark, rows, ("alias", "state_fips"))
 
 
 def with_state_names(df: DataFrame, spark: SparkSession, key: str = "state_fips") -> DataFrame:
