@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 PANEL_SLICES = "panel_slices"
 LOAN_EXTRACT = "loan_extract"
@@ -37,9 +36,8 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        # Hash of every column: deterministic on task retry without the sort a round-robin
-        # repartition needs, and equal rows simply land together.
-        return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+        # Round-robin: column pruning still reaches the scan through it.
+        return df.repartition(cores)
     return df
 
 
