@@ -119,16 +119,30 @@ def pearson_pairs(df: DataFrame, cols, x_name: str = "x", y_name: str = "y", val
     return stats.select(F.inline(F.array(*rows)))
 
 
-def average_ranks(long: DataFrame, group_cols, value_col: str = "value") -> DataFrame:
+def average_ranks(long: DataFrame, group_cols, value_col: str = "value", buckets: int = 512) -> DataFrame:
     """Average rank (ties share the mean position) of each distinct value within its group.
 
-    Values are first reduced to (group, value, count), so the ordered window runs over distinct
-    values only.
+    Values are reduced to (group, value, count) first. Each group's distinct values are then cut
+    into about ``buckets`` ranges at approximate quantiles; a value's rank is the row count of the
+    ranges below it (a small per-group prefix sum) plus the count below it inside its own range,
+    so no task ever orders a whole group.
     """
     counts = long.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("_c").over(w), F.lit(0))
-    return counts.select(*group_cols, value_col, (below.cast("double") + (F.col("_c").cast("double") + 1.0) / 2.0).alias("avg_rank"))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = counts.groupBy(*group_cols).agg(F.percentile_approx(value_col, probs, 10 * buckets).alias("_cuts"))
+    cuts = cuts.withColumn("_cuts", F.array_distinct("_cuts"))
+    located = counts.join(F.broadcast(cuts), list(group_cols), "left").withColumn(
+        "_b", F.size(F.filter(F.col("_cuts"), lambda cut: cut < F.col(value_col)))
+    ).drop("_cuts")
+    per_bucket = located.groupBy(*group_cols, "_b").agg(F.sum("_c").alias("_bc"))
+    before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*group_cols, "_b", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(*group_cols, "_b").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = located.withColumn("_in", F.coalesce(F.sum("_c").over(inside), F.lit(0))).join(
+        offsets, [*group_cols, "_b"], "inner"
+    )
+    below = (F.col("_off") + F.col("_in")).cast("double")
+    return ranked.select(*group_cols, value_col, (below + (F.col("_c").cast("double") + 1.0) / 2.0).alias("avg_rank"))
 
 
 def spearman_pairs(df: DataFrame, key_cols, pairs, x_name: str = "x", y_name: str = "y") -> DataFrame:

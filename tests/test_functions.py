@@ -63,3 +63,18 @@ def test_band(spark):
     df = spark.createDataFrame([(85.0,), (60.0,), (19.99,), (None,)], "s double")
     got = [r[0] for r in df.select(band(F.col("s"), ((80, "very_high"), (60, "high")), "low")).collect()]
     assert got == ["very_high", "high", "low", None]
+
+
+def test_average_ranks_match_brute_force(spark):
+    import random
+
+    from marketscope.operators.profiling import average_ranks
+
+    rng = random.Random(3)
+    rows = [("a", float(rng.randint(0, 40))) for _ in range(500)] + [("b", float(rng.randint(0, 5))) for _ in range(50)] + [("c", 1.0)]
+    got = {(r["g"], r["value"]): r["avg_rank"] for r in average_ranks(spark.createDataFrame(rows, "g string, value double"), ("g",), buckets=8).collect()}
+    for (g, v), rank in got.items():
+        values = [x for gg, x in rows if gg == g]
+        below = sum(1 for x in values if x < v)
+        ties = sum(1 for x in values if x == v)
+        assert rank == below + (ties + 1) / 2
