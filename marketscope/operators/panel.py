@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketscope.functions.numeric import round_ratio_decimal
-from marketscope.functions.text import null_tokens
 from marketscope.sources.dimensions import with_sector_names, with_state_names
 
 # The 50 raw panel columns in load order, with their types.
@@ -72,18 +71,21 @@ def latest_landing(slices: DataFrame) -> DataFrame:
     return slices.join(latest, ["source_file_name", "loaded_at"], "left_semi")
 
 
-def _typed(col: str, dtype: str) -> F.Column:
-    raw = F.col(col)
+_TOKENS_SQL = "(" + ", ".join("'" + t + "'" for t in ("", "NULL", "null", "NaN", "nan")) + ")"
+
+
+def _typed_sql(col: str, dtype: str) -> str:
+    """SQL text of one typed raw column (kept as text so the whole projection is one call)."""
+    ref = f"`{col}`"
     if dtype == "string":
+        if col == "industry_code":
+            return f"replace(trim({ref}), '-', '_')"
         if col in _TRIMMED_CODES:
-            value = F.trim(raw)
-            if col == "industry_code":
-                value = F.regexp_replace(value, "-", "_")
-            return value
-        return null_tokens(raw)
+            return f"trim({ref})"
+        return f"CASE WHEN trim({ref}) IN {_TOKENS_SQL} THEN NULL ELSE {ref} END"
     if dtype == "timestamp_ntz":
-        return raw.try_cast("timestamp_ntz")
-    return F.trim(null_tokens(raw)).try_cast(dtype)
+        return f"try_cast({ref} AS timestamp_ntz)"
+    return f"try_cast(CASE WHEN trim({ref}) IN {_TOKENS_SQL} THEN NULL ELSE trim({ref}) END AS {dtype})"
 
 
 def ingest_panel_slices(slices: DataFrame) -> DataFrame:
@@ -97,21 +99,16 @@ def ingest_panel_slices(slices: DataFrame) -> DataFrame:
     for col in ("source_file_name", "source_url", "loaded_at"):
         if col not in present:
             slices = slices.withColumn(col, F.lit(None).cast("string"))
+            present.add(col)
     landed = latest_landing(slices)
-    cols = []
+    exprs = []
     for col, dtype in RAW_PANEL_SCHEMA:
-        if col in present or col in ("source_file_name", "source_url", "loaded_at"):
-            cols.append(_typed(col, dtype).cast(dtype).alias(col))
-        else:
-            cols.append(F.lit(None).cast(dtype).alias(col))
-    typed = landed.select(*cols)
+        value = _typed_sql(col, dtype) if col in present else "NULL"
+        exprs.append(f"CAST({value} AS {dtype}) AS {col}")
+    typed = landed.selectExpr(*exprs)
     return typed.where(
-        (F.col("own_code") == "5")
-        & (F.col("size_code") == "0")
-        & F.col("area_fips").rlike(r"^[0-9]{5}$")
-        & (F.length("area_fips") == 5)
-        & ~F.col("area_fips").endswith("000")
-        & F.col("qtr").between(1, 4)
+        "own_code = '5' AND size_code = '0' AND area_fips RLIKE '^[0-9]{5}$' AND length(area_fips) = 5 "
+        "AND NOT endswith(area_fips, '000') AND qtr BETWEEN 1 AND 4"
     )
 
 

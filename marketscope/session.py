@@ -33,12 +33,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; only when none is named, a fresh local one (development)."""
+    """The session's checkpoint folder.
+
+    Only a local-mode session without one gets a fresh local folder; a cluster session must name a
+    shared folder in ``spark.checkpoint.dir``.
+    """
     current = checkpoint_dir(spark)
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     import tempfile
 
     path = tempfile.mkdtemp(prefix="marketscope-checkpoints-")
