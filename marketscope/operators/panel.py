@@ -74,7 +74,7 @@ def latest_landing(slices: DataFrame) -> DataFrame:
 _TOKENS_SQL = "(" + ", ".join("'" + t + "'" for t in ("", "NULL", "null", "NaN", "nan")) + ")"
 
 
-def _typed_sql(col: str, dtype: str) -> str:
+def typed_column_sql(col: str, dtype: str) -> str:
     """SQL text of one typed raw column (kept as text so the whole projection is one call)."""
     ref = f"`{col}`"
     if dtype == "string":
@@ -103,7 +103,7 @@ def ingest_panel_slices(slices: DataFrame) -> DataFrame:
     landed = latest_landing(slices)
     exprs = []
     for col, dtype in RAW_PANEL_SCHEMA:
-        value = _typed_sql(col, dtype) if col in present else "NULL"
+        value = typed_column_sql(col, dtype) if col in present else "NULL"
         exprs.append(f"CAST({value} AS {dtype}) AS {col}")
     typed = landed.selectExpr(*exprs)
     return typed.where(

@@ -100,3 +100,38 @@ def _split_line(line: str) -> list[str]:
     import re
 
     return re.split(r"\t|\|", line)
+
+
+def load_panel_raw(spark: SparkSession, path: str, file_glob: str = "*.csv*") -> DataFrame:
+    """Positional typed load of raw-panel CSV files (plain or gzip) written in raw column order.
+
+    Missing-value tokens become NULL, unparsable numbers become NULL, and rows with too few or too
+    many fields are kept with the fields they have.
+    """
+    from marketscope.operators.panel import RAW_PANEL_SCHEMA, typed_column_sql
+
+    text_schema = ", ".join(f"`{c}` string" for c, _ in RAW_PANEL_SCHEMA)
+    raw = (
+        spark.read.schema(text_schema).option("header", True).option("escape", '"')
+        .option("mode", "PERMISSIVE").option("pathGlobFilter", file_glob).csv(path)
+    )
+    return raw.selectExpr(*[f"CAST({typed_column_sql(c, t)} AS {t}) AS {c}" for c, t in RAW_PANEL_SCHEMA])
+
+
+def load_loans_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Positional typed load of the prepared loan CSV; a row with the wrong number of fields aborts.
+
+    Fields are trimmed; empty text, ``NULL`` and ``null`` become NULL; unparsable values become NULL.
+    """
+    from marketscope.operators.loans import PREPARED_LOAN_SCHEMA
+
+    text_schema = ", ".join(f"`{c}` string" for c, _ in PREPARED_LOAN_SCHEMA)
+    raw = (
+        spark.read.schema(text_schema).option("header", True).option("escape", '"')
+        .option("mode", "FAILFAST").option("enforceSchema", True).csv(path)
+    )
+    exprs = []
+    for col, dtype in PREPARED_LOAN_SCHEMA:
+        value = f"CASE WHEN trim(`{col}`) IN ('', 'NULL', 'null') THEN NULL ELSE trim(`{col}`) END"
+        exprs.append(f"{value} AS {col}" if dtype == "string" else f"try_cast({value} AS {dtype}) AS {col}")
+    return raw.selectExpr(*exprs)

@@ -58,3 +58,30 @@ def test_publish_switches_whole_and_history_ignores_retries(spark, tmp_path):
     append_history(spark.range(4), root, "h", "run2")
     hist = read_history(spark, root, "h")
     assert {r["run_id"]: r["count"] for r in hist.groupBy("run_id").count().collect()} == {"run1": 2, "run2": 4}
+
+
+def test_prepared_loans_round_trip(spark, small_dir, tmp_path):
+    from marketscope.operators.loans import PREPARED_LOAN_COLUMNS
+    from marketscope.plans import layers
+    from marketscope.sources.landed import load_loans_raw
+    from marketscope.sources.sinks import write_extract
+
+    prepared = layers.raw_loans(spark, small_dir)
+    out = str(tmp_path / "prepared")
+    rows = write_extract(prepared, out, PREPARED_LOAN_COLUMNS, require_rows=True)
+    back = load_loans_raw(spark, out)
+    assert back.columns == list(PREPARED_LOAN_COLUMNS) and back.dtypes == prepared.dtypes
+    assert rows == prepared.count()
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, prepared.collect()), key=str)
+
+
+def test_raw_panel_csv_load(spark, tmp_path):
+    from marketscope.operators.panel import RAW_PANEL_COLUMNS
+    from marketscope.sources.landed import load_panel_raw
+
+    header = ",".join(RAW_PANEL_COLUMNS)
+    values = ["s.csv", "u", "2024-05-01 00:00:00", "01001", "5", "23", "74", "0", "2024", "2", "", "", "", "", "", "",
+              "12", "3", "NaN", "null"] + [""] * 30
+    (tmp_path / "raw_1.csv").write_text(header + "\n" + ",".join(values) + "\n")
+    r = load_panel_raw(spark, str(tmp_path)).first()
+    assert (r["area_fips"], r["year"], r["qtrly_estabs"], r["month2_emplvl"], r["month3_emplvl"]) == ("01001", 2024, 12, None, None)
