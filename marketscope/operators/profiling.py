@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketscope.session import materialize
+
 PERCENTILES = (0.01, 0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99)
 PERCENTILE_NAMES = ("p01", "p05", "p10", "p25", "p50", "p75", "p90", "p95", "p99")
 
@@ -114,7 +116,8 @@ def pearson_pairs(df: DataFrame, cols, x_name: str = "x", y_name: str = "y", val
         vy = n * F.col(f"syy{tag}") - sy * sy
         cov = n * F.col(f"sxy{tag}") - sx * sy
         ok = (F.col(f"n{tag}") >= 2) & (vx > 0) & (vy > 0)
-        r = F.when(ok, F.least(F.greatest(cov / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0)))
+        value = F.lit(1.0) if x == y else F.least(F.greatest(cov / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0))
+        r = F.when(ok, value)
         rows.append(F.struct(F.lit(x).alias(x_name), F.lit(y).alias(y_name), F.col(f"n{tag}").alias("n"), r.alias(value_name)))
     return stats.select(F.inline(F.array(*rows)))
 
@@ -150,18 +153,14 @@ def spearman_pairs(df: DataFrame, key_cols, pairs, x_name: str = "x", y_name: st
 
     ``key_cols`` identify a row; ranks are taken within the rows where both values are present.
     """
-    frames = []
-    for x, y in pairs:
-        frames.append(
-            df.select(
-                *key_cols,
-                F.lit(x).alias(x_name), F.lit(y).alias(y_name),
-                F.col(x).cast("double").alias("xv"), F.col(y).cast("double").alias("yv"),
-            ).where(F.col("xv").isNotNull() & F.col("yv").isNotNull())
-        )
-    long = frames[0]
-    for f in frames[1:]:
-        long = long.unionByName(f)
+    # One pass over the input: each row becomes one (pair, x, y) row per pair.
+    cells = F.array(*[
+        F.struct(F.lit(x).alias(x_name), F.lit(y).alias(y_name), F.col(x).cast("double").alias("xv"), F.col(y).cast("double").alias("yv"))
+        for x, y in pairs
+    ])
+    long = df.select(*key_cols, F.inline(cells)).where(F.col("xv").isNotNull() & F.col("yv").isNotNull())
+    # Several aggregates read the long form; write it once instead of recomputing its inputs.
+    long = materialize(long)
     gx = average_ranks(long, (x_name, y_name), "xv").withColumnRenamed("avg_rank", "rx")
     gy = average_ranks(long, (x_name, y_name), "yv").withColumnRenamed("avg_rank", "ry")
     ranked = long.join(gx, [x_name, y_name, "xv"]).join(gy, [x_name, y_name, "yv"])
@@ -174,24 +173,18 @@ def spearman_pairs(df: DataFrame, key_cols, pairs, x_name: str = "x", y_name: st
         (n * F.sum(F.col("ry") * F.col("ry")) - sy * sy).alias("_vy"),
     )
     ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    value = F.least(F.greatest(F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy")), F.lit(-1.0)), F.lit(1.0))
     return agg.select(
         x_name, y_name, "n",
-        F.when(ok, F.least(F.greatest(F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy")), F.lit(-1.0)), F.lit(1.0))).alias("spearman"),
+        F.when(ok, F.when(F.col(x_name) == F.col(y_name), F.lit(1.0)).otherwise(value)).alias("spearman"),
     )
 
 
 def value_counts(df: DataFrame, cols, top: int | None = None) -> DataFrame:
     """Frequencies of each column's values, NULL included as a value; optionally the top ``top``
     per column, ties by value ascending with NULL first."""
-    frames = [
-        df.groupBy(F.col(c).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(c).alias("column_name"), "value", "row_count"
-        )
-        for c in cols
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+    out = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
     if top is not None:
         w = Window.partitionBy("column_name").orderBy(F.col("row_count").desc(), F.col("value").asc_nulls_first())
         out = out.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= top).drop("_pos")

@@ -3,11 +3,17 @@
 Each function takes a session and the folder holding ``panel_slices``, ``loan_extract`` and
 ``county_gazetteer`` and returns a DataFrame; nothing is computed until an action runs. Layers
 compose into one logical plan, so a report over the mart is planned (and pruned) as one job.
+
+Building a layer's plan is memoized per (session, folder, config): reports that share the mart
+reuse one plan object instead of rebuilding it, while every action still executes in full. The
+file listing of a folder is taken when its layer is first built; ``forget_plans()`` drops the
+memo after the inputs change.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,16 +29,19 @@ from marketscope.sources import tables
 DEFAULT_CONFIG = PipelineConfig()
 
 
+@lru_cache(maxsize=128)
 def raw_panel(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     return ingest_panel_slices(tables.panel_slices(spark, folder))
 
 
+@lru_cache(maxsize=128)
 def county_lookup(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     return build_county_lookup(tables.county_gazetteer(spark, folder))
 
 
+@lru_cache(maxsize=128)
 def raw_loans(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     configure(spark)
     return prepare_loan_extract(
@@ -46,18 +55,22 @@ def raw_loans(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT
     )
 
 
+@lru_cache(maxsize=128)
 def staged_panel(spark: SparkSession, folder: str) -> DataFrame:
     return stage_panel(raw_panel(spark, folder), spark)
 
 
+@lru_cache(maxsize=128)
 def staged_loans(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     return stage_loans(raw_loans(spark, folder, config), spark)
 
 
+@lru_cache(maxsize=128)
 def panel_growth_features(spark: SparkSession, folder: str) -> DataFrame:
     return growth_features(staged_panel(spark, folder))
 
 
+@lru_cache(maxsize=128)
 def panel_growth_scores(
     spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT_CONFIG, keep_features: bool = False
 ) -> DataFrame:
@@ -66,10 +79,12 @@ def panel_growth_scores(
     )
 
 
+@lru_cache(maxsize=128)
 def lending_markets(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     return build_lending_markets(staged_loans(spark, folder, config), spark, config.run_time)
 
 
+@lru_cache(maxsize=128)
 def opportunity_mart(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     scores = panel_growth_scores(spark, folder, config, keep_features=True)
     return build_opportunity_mart(scores, lending_markets(spark, folder, config), config.opportunity, config.run_time)
@@ -87,3 +102,10 @@ def opportunity_mart_from_staged(
     scores = growth_scores(growth_features(panel), config.growth, config.run_time, keep_features=True)
     lending = build_lending_markets(loans, spark, config.run_time)
     return build_opportunity_mart(scores, lending, config.opportunity, config.run_time)
+
+
+def forget_plans() -> None:
+    """Drop every memoized layer plan (call after the input folders change)."""
+    for fn in (raw_panel, county_lookup, raw_loans, staged_panel, staged_loans, panel_growth_features,
+               panel_growth_scores, lending_markets, opportunity_mart):
+        fn.cache_clear()
