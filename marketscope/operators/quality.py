@@ -44,6 +44,53 @@ class Check:
     details: str
 
 
+# Check rules of the three suites: (name, severity, statistic, pass predicate, expected, details).
+PANEL_ROW_CHECKS = (
+    Check("qcew_growth_scores_row_count_positive", "ERROR", "rows", "rows > 0", "> 0", "Growth score table has rows"),
+    Check("qcew_key_fields_not_null", "ERROR", "null_keys", "null_keys = 0", "0", "Rows with a NULL key field"),
+    Check("qcew_establishments_non_negative", "ERROR", "neg_estabs", "neg_estabs = 0", "0", "Rows with negative establishments"),
+    Check("qcew_employment_non_negative", "WARN", "neg_employment", "neg_employment = 0", "0", "Rows with negative employment"),
+    Check("qcew_wages_non_negative", "WARN", "neg_wages", "neg_wages = 0", "0", "Rows with negative wages"),
+    Check("qcew_growth_scores_between_0_and_100", "ERROR", "bad_scores", "bad_scores = 0", "0", "Rows with a growth score outside 0-100"),
+)
+PANEL_DUP = (Check("qcew_unique_county_industry_quarter_key", "ERROR", "duplicate_keys", "duplicate_keys = 0", "0", "Market keys occurring more than once"),)
+PANEL_COV = (
+    Check("qcew_latest_period_state_coverage", "WARN", "states", f"states >= {MIN_STATES}", f">= {MIN_STATES}", "Distinct states in the latest period"),
+    Check("qcew_latest_period_county_coverage", "WARN", "counties", f"counties >= {MIN_COUNTIES}", f">= {MIN_COUNTIES}", "Distinct counties in the latest period"),
+    Check("qcew_latest_period_target_sector_coverage", "WARN", "sectors", f"sectors >= {MIN_TARGET_SECTORS}", f">= {MIN_TARGET_SECTORS}", "Distinct sectors in the latest period"),
+)
+LENDING_CHECKS = (
+    Check("sba_lending_intermediate_row_count_positive", "ERROR", "rows", "rows > 0", "> 0", "Lending market table has rows"),
+    Check("sba_key_fields_not_null", "ERROR", "null_keys", "null_keys = 0", "0", "Rows with a NULL key field"),
+    Check("sba_loan_count_positive_total", "ERROR", "total_loans", "total_loans > 0", "> 0", "Total loans over all markets"),
+    Check("sba_gross_approval_amount_positive_total", "ERROR", "total_gross", "total_gross > 0", "> 0", "Total gross approval over all markets"),
+    Check("sba_amounts_non_negative", "ERROR", "neg_amounts", "neg_amounts = 0", "0", "Negative gross, initial and current amounts, added per column"),
+    Check("sba_counts_non_negative", "ERROR", "neg_counts", "neg_counts = 0", "0", "Negative loan, lender and job counts, added per column"),
+    Check("sba_lender_hhi_between_0_and_1", "ERROR", "bad_hhi", "bad_hhi = 0", "0", "HHI values outside 0-1, added per column"),
+    Check("sba_top_lender_shares_between_0_and_1", "ERROR", "bad_shares", "bad_shares = 0", "0", "Top-lender shares outside 0-1, added per column"),
+    Check("sba_state_coverage_national", "WARN", "states", f"states >= {MIN_STATES}", f">= {MIN_STATES}", "Distinct states over all periods"),
+    Check("sba_target_sector_coverage", "WARN", "sectors", f"sectors >= {MIN_TARGET_SECTORS}", f">= {MIN_TARGET_SECTORS}", "Distinct sectors over all periods"),
+)
+LENDING_DUP = (Check("sba_unique_county_industry_quarter_key", "ERROR", "duplicate_keys", "duplicate_keys = 0", "0", "Market keys occurring more than once"),)
+MART_HEAD = (Check("opportunity_mart_row_count_positive", "ERROR", "rows", "rows > 0", "> 0", "Mart has rows"),)
+MART_MID = (
+    Check("opportunity_mart_key_fields_not_null", "ERROR", "null_keys", "null_keys = 0", "0", "Rows with a NULL key field"),
+)
+MART_TAIL = (
+    Check("opportunity_scores_between_0_and_100", "ERROR", "bad_scores", "bad_scores = 0", "0", "Rows with any of the eight scores outside 0-100"),
+    Check("opportunity_tier_valid_values", "ERROR", "bad_tiers", "bad_tiers = 0", "0", "Rows with an unknown opportunity tier"),
+    Check("opportunity_recommendation_present", "WARN", "missing_recommendations", "missing_recommendations = 0", "0", "Rows with a NULL or blank recommendation"),
+    Check("opportunity_mart_non_negative_market_values", "ERROR", "neg_values", "neg_values = 0", "0", "Negative establishments, loans, gross and ratios, added per column"),
+)
+MART_COV = (
+    Check("opportunity_mart_latest_period_state_coverage", "WARN", "states", f"states >= {MIN_STATES}", f">= {MIN_STATES}", "Distinct states in the latest period"),
+    Check("opportunity_mart_latest_period_county_coverage", "WARN", "counties", f"counties >= {MIN_COUNTIES}", f">= {MIN_COUNTIES}", "Distinct counties in the latest period"),
+)
+MART_INFO = (Check("opportunity_mart_preserves_no_sba_markets", "INFO", "no_sba_rows", "no_sba_rows > 0", "> 0", "Rows with no loans are kept"),)
+MART_DUP = (Check("opportunity_mart_unique_scored_key", "ERROR", "duplicate_keys", "duplicate_keys = 0", "0", "Version and market keys occurring more than once"),)
+MART_PAR = (Check("opportunity_mart_preserves_qcew_base_rows", "ERROR", "rows", "rows = score_rows", "rows of panel_growth_scores", "Mart rows equal growth-score rows"),)
+
+
 def _stat_rows(stats: DataFrame, group: str, obj: str, checks, checked_at: datetime) -> DataFrame:
     """Turn a one-row statistics frame into one result row per check."""
     rows = []
@@ -121,20 +168,9 @@ def panel_checks(scores: DataFrame, checked_at: datetime = DEFAULT_RUN_TIME) ->
         _count_if(F.col("total_qtrly_wages") < 0).alias("neg_wages"),
         _count_if(_out_of_range("ongoing_growth_score", 0, 100) | _out_of_range("expected_growth_score", 0, 100)).alias("bad_scores"),
     )
-    row_checks = (
-        Check("qcew_growth_scores_row_count_positive", "ERROR", "rows", "rows > 0", "> 0", "Growth score table has rows"),
-        Check("qcew_key_fields_not_null", "ERROR", "null_keys", "null_keys = 0", "0", "Rows with a NULL key field"),
-        Check("qcew_establishments_non_negative", "ERROR", "neg_estabs", "neg_estabs = 0", "0", "Rows with negative establishments"),
-        Check("qcew_employment_non_negative", "WARN", "neg_employment", "neg_employment = 0", "0", "Rows with negative employment"),
-        Check("qcew_wages_non_negative", "WARN", "neg_wages", "neg_wages = 0", "0", "Rows with negative wages"),
-        Check("qcew_growth_scores_between_0_and_100", "ERROR", "bad_scores", "bad_scores = 0", "0", "Rows with a growth score outside 0-100"),
-    )
-    dup = (Check("qcew_unique_county_industry_quarter_key", "ERROR", "duplicate_keys", "duplicate_keys = 0", "0", "Market keys occurring more than once"),)
-    cov = (
-        Check("qcew_latest_period_state_coverage", "WARN", "states", f"states >= {MIN_STATES}", f">= {MIN_STATES}", "Distinct states in the latest period"),
-        Check("qcew_latest_period_county_coverage", "WARN", "counties", f"counties >= {MIN_COUNTIES}", f">= {MIN_COUNTIES}", "Distinct counties in the latest period"),
-        Check("qcew_latest_period_target_sector_coverage", "WARN", "sectors", f"sectors >= {MIN_TARGET_SECTORS}", f">= {MIN_TARGET_SECTORS}", "Distinct sectors in the latest period"),
-    )
+    row_checks = PANEL_ROW_CHECKS
+    dup = PANEL_DUP
+    cov = PANEL_COV
     return _union([
         _stat_rows(stats, group, obj, row_checks, checked_at),
         _stat_rows(duplicate_key_count(scores), group, obj, dup, checked_at),
@@ -161,19 +197,8 @@ def lending_checks(lending: DataFrame, checked_at: datetime = DEFAULT_RUN_TIME)
         F.count_distinct("state_fips").alias("states"),
         F.count_distinct("qcew_industry_code").alias("sectors"),
     )
-    checks = (
-        Check("sba_lending_intermediate_row_count_positive", "ERROR", "rows", "rows > 0", "> 0", "Lending market table has rows"),
-        Check("sba_key_fields_not_null", "ERROR", "null_keys", "null_keys = 0", "0", "Rows with a NULL key field"),
-        Check("sba_loan_count_positive_total", "ERROR", "total_loans", "total_loans > 0", "> 0", "Total loans over all markets"),
-        Check("sba_gross_approval_amount_positive_total", "ERROR", "total_gross", "total_gross > 0", "> 0", "Total gross approval over all markets"),
-        Check("sba_amounts_non_negative", "ERROR", "neg_amounts", "neg_amounts = 0", "0", "Negative gross, initial and current amounts, added per column"),
-        Check("sba_counts_non_negative", "ERROR", "neg_counts", "neg_counts = 0", "0", "Negative loan, lender and job counts, added per column"),
-        Check("sba_lender_hhi_between_0_and_1", "ERROR", "bad_hhi", "bad_hhi = 0", "0", "HHI values outside 0-1, added per column"),
-        Check("sba_top_lender_shares_between_0_and_1", "ERROR", "bad_shares", "bad_shares = 0", "0", "Top-lender shares outside 0-1, added per column"),
-        Check("sba_state_coverage_national", "WARN", "states", f"states >= {MIN_STATES}", f">= {MIN_STATES}", "Distinct states over all periods"),
-        Check("sba_target_sector_coverage", "WARN", "sectors", f"sectors >= {MIN_TARGET_SECTORS}", f">= {MIN_TARGET_SECTORS}", "Distinct sectors over all periods"),
-    )
-    dup = (Check("sba_unique_county_industry_quarter_key", "ERROR", "duplicate_keys", "duplicate_keys = 0", "0", "Market keys occurring more than once"),)
+    checks = LENDING_CHECKS
+    dup = LENDING_DUP
     rows = _stat_rows(stats, group, obj, checks, checked_at)
     first, rest = rows.where(F.col("check_name").isin(checks[0].name, checks[1].name)), rows.where(
         ~F.col("check_name").isin(checks[0].name, checks[1].name)
@@ -205,25 +230,15 @@ def mart_checks(mart: DataFrame, scores: DataFrame, checked_at: datetime = DEFAU
          + neg("sba_loans_per_100_establishments") + neg("sba_dollars_per_establishment")).alias("neg_values"),
         _count_if(F.col("sba_loan_count") == 0).alias("no_sba_rows"),
     )
-    head = (Check("opportunity_mart_row_count_positive", "ERROR", "rows", "rows > 0", "> 0", "Mart has rows"),)
-    mid = (
-        Check("opportunity_mart_key_fields_not_null", "ERROR", "null_keys", "null_keys = 0", "0", "Rows with a NULL key field"),
-    )
-    tail = (
-        Check("opportunity_scores_between_0_and_100", "ERROR", "bad_scores", "bad_scores = 0", "0", "Rows with any of the eight scores outside 0-100"),
-        Check("opportunity_tier_valid_values", "ERROR", "bad_tiers", "bad_tiers = 0", "0", "Rows with an unknown opportunity tier"),
-        Check("opportunity_recommendation_present", "WARN", "missing_recommendations", "missing_recommendations = 0", "0", "Rows with a NULL or blank recommendation"),
-        Check("opportunity_mart_non_negative_market_values", "ERROR", "neg_values", "neg_values = 0", "0", "Negative establishments, loans, gross and ratios, added per column"),
-    )
-    cov = (
-        Check("opportunity_mart_latest_period_state_coverage", "WARN", "states", f"states >= {MIN_STATES}", f">= {MIN_STATES}", "Distinct states in the latest period"),
-        Check("opportunity_mart_latest_period_county_coverage", "WARN", "counties", f"counties >= {MIN_COUNTIES}", f">= {MIN_COUNTIES}", "Distinct counties in the latest period"),
-    )
-    info = (Check("opportunity_mart_preserves_no_sba_markets", "INFO", "no_sba_rows", "no_sba_rows > 0", "> 0", "Rows with no loans are kept"),)
+    head = MART_HEAD
+    mid = MART_MID
+    tail = MART_TAIL
+    cov = MART_COV
+    info = MART_INFO
     dup_key = ("scoring_version",) + MARKET_KEY
-    dup = (Check("opportunity_mart_unique_scored_key", "ERROR", "duplicate_keys", "duplicate_keys = 0", "0", "Version and market keys occurring more than once"),)
+    dup = MART_DUP
     parity_frame = _parity(mart, scores)
-    par = (Check("opportunity_mart_preserves_qcew_base_rows", "ERROR", "rows", "rows = score_rows", "rows of panel_growth_scores", "Mart rows equal growth-score rows"),)
+    par = MART_PAR
     return _union([
         _stat_rows(stats, group, obj, head, checked_at),
         _stat_rows(parity_frame, group, obj, par, checked_at),
