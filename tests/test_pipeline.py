@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from marketscope.plans import layers
 from marketscope.plans.refresh import run_refresh

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketscope.operators.panel import MissingColumnsError, ingest_panel_slices
 from marketscope.sources.landed import read_gazetteer, read_loan_extract, read_panel_slices
