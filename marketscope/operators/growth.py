@@ -129,16 +129,17 @@ def _peer_levels(names_raw, lo_q: float, hi_q: float):
     non-NULL values, before imputing), round to 9 places, and rank ascending (``rank - 1``, ties
     take the lowest rank). All windows share the peer partitioning.
     """
-    pw = peer_window()
+    # Built as SQL text: one call per expression instead of one per operator.
+    peer = "PARTITION BY " + ", ".join(PEER_KEY)
     quant, clipped, ranks = {}, {}, {}
     for name, raw in names_raw:
-        quant[f"_{name}_q"] = F.percentile(F.col(raw), F.array(F.lit(lo_q), F.lit(0.5), F.lit(hi_q))).over(pw)
-        lo, mid, hi = (F.col(f"_{name}_q")[i] for i in range(3))
-        value = F.coalesce(F.col(raw).cast("double"), mid, F.lit(0.0))
-        value = F.when(lo.isNotNull(), F.greatest(value, lo)).otherwise(value)
-        value = F.when(hi.isNotNull(), F.least(value, hi)).otherwise(value)
-        clipped[f"_{name}_v"] = round9(value)
-        ranks[f"_{name}_r"] = F.rank().over(Window.partitionBy(*PEER_KEY).orderBy(F.col(f"_{name}_v"))) - 1
+        q = f"_{name}_q"
+        quant[q] = F.expr(f"percentile(`{raw}`, array({lo_q!r}D, 0.5D, {hi_q!r}D)) OVER ({peer})")
+        value = f"coalesce(CAST(`{raw}` AS DOUBLE), {q}[1], 0.0D)"
+        value = f"CASE WHEN {q}[0] IS NOT NULL THEN greatest({value}, {q}[0]) ELSE {value} END"
+        value = f"CASE WHEN {q}[2] IS NOT NULL THEN least({value}, {q}[2]) ELSE {value} END"
+        clipped[f"_{name}_v"] = F.expr(f"round(({value}) * 1e9D, 0) / 1e9D")
+        ranks[f"_{name}_r"] = F.expr(f"rank() OVER ({peer} ORDER BY _{name}_v) - 1")
     return quant, clipped, ranks
 
 
@@ -174,8 +175,8 @@ def growth_scores(
     df = df.withColumn("_n1", F.count(F.lit(1)).over(peer_window()) - 1)
     n1 = F.col("_n1")
     scores = {
-        f"{name}_component_score": F.when(n1 == 0, F.lit(0.0)).otherwise(
-            F.lit(100.0) * F.col(f"_{name}_r").cast("double") / n1.cast("double")
+        f"{name}_component_score": F.expr(
+            f"CASE WHEN _n1 = 0 THEN 0.0D ELSE 100.0D * CAST(_{name}_r AS DOUBLE) / CAST(_n1 AS DOUBLE) END"
         )
         for name, _ in COMPONENT_FEATURES
     }
