@@ -1,12 +1,13 @@
 """Per-market loan totals kept current while the loan export arrives as a stream.
 
 New export files are read with Structured Streaming. Each micro-batch is prepared and staged like
-the batch job, reduced to per market x lender partial totals, and merged into the stored
-market x lender state, which is republished as a new version of one table (each key's row is
-replaced by its updated totals). Spark's checkpoint records which input each batch id covered;
-the state version records the last batch id merged, so a batch replayed after a restart is
-recognised and not merged twice. Totals do not depend on batch boundaries or row order because
-they are sums and counts.
+the batch job and reduced to per market x lender partial totals. The stored market x lender state
+is split by quarter (one table per ``period_id``): a batch rewrites only the quarters its loans fall
+in, replacing each touched key's row by its updated totals, so the cost of a batch follows the
+quarters it touches rather than the whole history. Spark's checkpoint records which input each
+batch id covered; every quarter table records the last batch id merged into it, so a batch
+replayed after a restart (even one stopped half way through its quarters) is never merged twice.
+Totals do not depend on batch boundaries or row order because they are sums and counts.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketscope.operators.lending import MARKET_KEY, eligible_loans
 from marketscope.operators.loans import build_county_lookup, prepare_loan_extract, stage_loans
-from marketscope.session import configure, ensure_checkpoint_dir
+from marketscope.session import configure, ensure_checkpoint_dir, materialize
 from marketscope.sources import tables
 from marketscope.sources.sinks import current_path, publish_layer, read_layer
 
@@ -68,13 +69,39 @@ def market_totals(state: DataFrame) -> DataFrame:
     ).select(*TOTAL_COLUMNS)
 
 
-def _applied_batch(spark: SparkSession, state_root: str) -> int:
-    path = current_path(spark, state_root, STATE)
+def _state_layer(period_id: int) -> str:
+    return f"{STATE}_p{int(period_id)}"
+
+
+def _applied_batch(spark: SparkSession, state_root: str, layer: str) -> int:
+    path = current_path(spark, state_root, layer)
     if path is None:
         return -1
     return int(path.split("/v=")[-1].split("/")[0])
 
 
+def _state_layers(spark: SparkSession, state_root: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(state_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith(STATE + "_p"))
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookup: DataFrame, state_root: str) -> None:
+    """Merge one micro-batch into the quarter tables it touches (each at most once per batch id)."""
+    partials = materialize(batch_partials(batch, lookup, spark))
+    periods = [r[0] for r in partials.select((F.col("year") * 4 + F.col("quarter")).alias("p")).distinct().collect()]
+    for period in periods:
+        layer = _state_layer(period)
+        if batch_id <= _applied_batch(spark, state_root, layer):
+            continue
+        mine = partials.where(F.col("year") * 4 + F.col("quarter") == F.lit(period))
+        merged = merge_state(read_layer(spark, state_root, layer), mine)
+        publish_layer(merged, state_root, layer, str(batch_id))
+
+
 def run_stream(
     spark: SparkSession,
     source_dir: str,
@@ -92,11 +119,7 @@ def run_stream(
     lookup = build_county_lookup(gazetteer)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _applied_batch(spark, state_root):
-            return
-        partials = batch_partials(batch, lookup, spark)
-        state = merge_state(read_layer(spark, state_root, STATE), partials)
-        publish_layer(state, state_root, STATE, str(batch_id))
+        merge_batch(spark, batch, batch_id, lookup, state_root)
 
     stream = (
         spark.readStream.schema(schema)
@@ -115,7 +138,12 @@ def run_stream(
 
 
 def read_totals(spark: SparkSession, state_root: str) -> DataFrame:
-    state = read_layer(spark, state_root, STATE)
+    """Per-market totals over every quarter table of the state."""
+    frames = [read_layer(spark, state_root, layer) for layer in _state_layers(spark, state_root)]
+    frames = [f for f in frames if f is not None]
+    state = None
+    for f in frames:
+        state = f if state is None else state.unionByName(f)
     if state is None:
         empty = "state_fips string, county_fips string, qcew_industry_code string, year int, quarter int"
         return market_totals(

@@ -9,7 +9,8 @@ from marketscope.plans import layers
 from marketscope.plans.refresh import run_refresh
 from marketscope.sources import tables
 from marketscope.sources.sinks import read_layer
-from marketscope.streaming.loan_totals import TOTAL_COLUMNS, read_totals, run_stream
+from marketscope.operators.loans import build_county_lookup
+from marketscope.streaming.loan_totals import TOTAL_COLUMNS, merge_batch, read_totals, run_stream
 
 
 def _rows(df, cols):
@@ -32,6 +33,11 @@ def test_stream_totals_match_batch_and_survive_restart(spark, small_dir, tmp_pat
     streamed = read_totals(spark, str(work / "state"))
     batch = layers.lending_markets(spark, small_dir)
     assert _rows(streamed, TOTAL_COLUMNS) == _rows(batch, TOTAL_COLUMNS)
+    # Replaying batch ids that were already merged changes nothing.
+    lookup = build_county_lookup(gaz)
+    for replayed in (0, 2):
+        merge_batch(spark, parts[replayed], replayed, lookup, str(work / "state"))
+    assert _rows(read_totals(spark, str(work / "state")), TOTAL_COLUMNS) == _rows(batch, TOTAL_COLUMNS)
 
 
 def test_refresh_rerun_gives_same_layers(spark, small_dir, tmp_path):
