@@ -114,3 +114,26 @@ def decimal_blend(terms: list[tuple[Column, float]], neutral: float, lo: float =
     hi_d = F.lit(hi).cast("decimal(10,2)")
     clamped = F.least(F.greatest(total, lo_d), hi_d)
     return F.round(clamped, 2).cast("double")
+
+
+def trailing_stats(values: list[Column]) -> tuple[Column, Column, Column]:
+    """Count, mean and sample deviation of a short list of values (NULLs skipped).
+
+    Evaluated in a fixed order with plain arithmetic (sum, then two-pass squared deviations), so
+    the result is the same in any engine that follows IEEE doubles; used for trailing frames of a
+    few rows, where a window aggregate's internal summation order is not specified.
+    """
+    n = None
+    total = None
+    for v in values:
+        c = F.when(v.isNotNull(), F.lit(1)).otherwise(F.lit(0))
+        t = F.coalesce(v.cast("double"), F.lit(0.0))
+        n = c if n is None else n + c
+        total = t if total is None else total + t
+    mean = F.when(n > 0, total / n.cast("double"))
+    ssd = None
+    for v in values:
+        d = F.when(v.isNotNull(), (v.cast("double") - mean) * (v.cast("double") - mean)).otherwise(F.lit(0.0))
+        ssd = d if ssd is None else ssd + d
+    std = F.when(n >= 2, F.sqrt(ssd / (n - 1).cast("double")))
+    return n, mean, std

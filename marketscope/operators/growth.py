@@ -21,6 +21,7 @@ from marketscope.functions.numeric import (
     percent_points,
     round9,
     round_ratio,
+    trailing_stats,
     unscaled,
     weighted_percent,
 )
@@ -158,8 +159,10 @@ def growth_scores(
     w = series_window()
     df = features.where(F.col("sector_code").isNotNull())
     qoq_prev = F.lag("estabs_qoq_pct_chg").over(w)
+    df = df.withColumns({f"_qoq_l{k}": F.lag("estabs_qoq_pct_chg", k).over(w) for k in (1, 2, 3)})
+    _, _, volatility = trailing_stats([F.col("estabs_qoq_pct_chg")] + [F.col(f"_qoq_l{k}") for k in (1, 2, 3)])
     df = df.withColumns({
-        "estabs_qoq_volatility_4q": F.stddev_samp("estabs_qoq_pct_chg").over(w.rowsBetween(-3, 0)),
+        "estabs_qoq_volatility_4q": volatility,
         "estabs_yoy_growth_raw": F.col("oty_qtrly_estabs_pct_chg"),
         "estabs_qoq_growth_raw": F.col("estabs_qoq_pct_chg"),
         "employment_qoq_growth_raw": F.col("employment_qoq_pct_chg"),

@@ -60,10 +60,10 @@ FROM (
             CASE WHEN lag(estabs_4q_avg) OVER w <> 0 THEN 100.0 * (estabs_4q_avg - lag(estabs_4q_avg) OVER w) / lag(estabs_4q_avg) OVER w END AS estabs_4q_trend_raw,
             estabs_qoq_pct_chg - lag(estabs_qoq_pct_chg) OVER w AS estabs_growth_acceleration_raw,
             CASE WHEN lag(employment_4q_avg) OVER w <> 0 THEN 100.0 * (employment_4q_avg - lag(employment_4q_avg) OVER w) / lag(employment_4q_avg) OVER w END AS employment_4q_trend_raw,
-            stddev_samp(estabs_qoq_pct_chg) OVER (w ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS estabs_qoq_volatility_4q,
-            -stddev_samp(estabs_qoq_pct_chg) OVER (w ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS estabs_stability_raw
-          FROM growth_features
-          WHERE sector_code IS NOT NULL
+            (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) >= 2 THEN sqrt(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN (CAST(estabs_qoq_pct_chg AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) * (CAST(estabs_qoq_pct_chg AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) ELSE 0.0 END) + (CASE WHEN q_l1 IS NOT NULL THEN (CAST(q_l1 AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) * (CAST(q_l1 AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) ELSE 0.0 END) + (CASE WHEN q_l2 IS NOT NULL THEN (CAST(q_l2 AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) * (CAST(q_l2 AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) ELSE 0.0 END) + (CASE WHEN q_l3 IS NOT NULL THEN (CAST(q_l3 AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) * (CAST(q_l3 AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) ELSE 0.0 END)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) - 1 AS DOUBLE)) END) AS estabs_qoq_volatility_4q,
+            -(CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) >= 2 THEN sqrt(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN (CAST(estabs_qoq_pct_chg AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) * (CAST(estabs_qoq_pct_chg AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) ELSE 0.0 END) + (CASE WHEN q_l1 IS NOT NULL THEN (CAST(q_l1 AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) * (CAST(q_l1 AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) ELSE 0.0 END) + (CASE WHEN q_l2 IS NOT NULL THEN (CAST(q_l2 AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) * (CAST(q_l2 AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) ELSE 0.0 END) + (CASE WHEN q_l3 IS NOT NULL THEN (CAST(q_l3 AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) * (CAST(q_l3 AS DOUBLE) - (CASE WHEN ((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) > 0 THEN (coalesce(CAST(estabs_qoq_pct_chg AS DOUBLE), 0.0) + coalesce(CAST(q_l1 AS DOUBLE), 0.0) + coalesce(CAST(q_l2 AS DOUBLE), 0.0) + coalesce(CAST(q_l3 AS DOUBLE), 0.0)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) AS DOUBLE) END)) ELSE 0.0 END)) / CAST(((CASE WHEN estabs_qoq_pct_chg IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l1 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l2 IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN q_l3 IS NOT NULL THEN 1 ELSE 0 END)) - 1 AS DOUBLE)) END) AS estabs_stability_raw
+          FROM (SELECT *, lag(estabs_qoq_pct_chg, 1) OVER w AS q_l1, lag(estabs_qoq_pct_chg, 2) OVER w AS q_l2, lag(estabs_qoq_pct_chg, 3) OVER w AS q_l3
+                FROM growth_features WHERE sector_code IS NOT NULL WINDOW w AS (PARTITION BY state_fips, county_fips, qcew_industry_code ORDER BY period_id ASC NULLS FIRST, qtrly_estabs ASC NULLS FIRST, avg_monthly_employment ASC NULLS FIRST, total_qtrly_wages ASC NULLS FIRST, avg_wkly_wage ASC NULLS FIRST, oty_qtrly_estabs_pct_chg ASC NULLS FIRST, oty_total_qtrly_wages_pct_chg ASC NULLS FIRST)) gf
           WINDOW w AS (PARTITION BY state_fips, county_fips, qcew_industry_code ORDER BY period_id ASC NULLS FIRST, qtrly_estabs ASC NULLS FIRST, avg_monthly_employment ASC NULLS FIRST, total_qtrly_wages ASC NULLS FIRST, avg_wkly_wage ASC NULLS FIRST, oty_qtrly_estabs_pct_chg ASC NULLS FIRST, oty_total_qtrly_wages_pct_chg ASC NULLS FIRST)
         ) a
         WINDOW p AS (PARTITION BY period_id, qcew_industry_code)
