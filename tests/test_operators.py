@@ -98,6 +98,7 @@ def test_mart_keeps_no_loan_markets(spark):
     assert all(r["recommendation"] for r in mart)
 
 
+# Made-up counties for the test.
 GAZETTEER = [
     ("MD", "24001", "Alder County"), ("MD", "24003", "Birch County"), ("MD", "24510", "Birch city"),
     ("MD", "24005", "Cedar County"), ("MD", "24007", "Cedar Borough"), ("MD", "24009", "St. Elm Parish"),
