@@ -784,3 +784,38 @@ def classification_backtest(spark: SparkSession, folder: str) -> DataFrame:
     from marketscope.operators.backtest import classification_backtest as fit
 
     return fit(X.modelling_rows(L.staged_panel(spark, folder)), spark)
+
+
+def lender_market_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each named lender's share of a county's loans and dollars per quarter, with the change
+    against the lender's previous quarter in that county (concentration drift).
+
+    Loans are reduced per county x quarter x lender and per county x quarter before the two are
+    joined, so no loan row is shuffled twice; shares are exact half-up quotients to 4 places.
+    """
+    from marketscope.functions.numeric import round_ratio, unscaled
+    from marketscope.operators.lending import eligible_loans
+
+    loans = eligible_loans(L.staged_loans(spark, folder))
+    county = ("state_fips", "county_fips", "year", "quarter")
+    pairs = loans.groupBy(*county, "lender_name").agg(
+        F.count(F.lit(1)).alias("lender_loans"), F.sum("gross").cast("decimal(38,2)").alias("lender_gross")
+    )
+    totals = pairs.groupBy(*county).agg(
+        F.sum("lender_loans").cast("bigint").alias("county_loans"),
+        F.sum("lender_gross").cast("decimal(38,2)").alias("county_gross"),
+    )
+    named = pairs.where(F.col("lender_name").isNotNull()).join(totals, list(county), "inner")
+    shares = named.select(
+        *county, (F.col("year") * 4 + F.col("quarter")).alias("period_id"), "lender_name", "lender_loans",
+        "lender_gross", "county_loans", "county_gross",
+        round_ratio(F.col("lender_loans"), F.col("county_loans"), 4).alias("share_by_count"),
+        round_ratio(unscaled(F.col("lender_gross"), 2), unscaled(F.col("county_gross"), 2), 4).alias("share_by_amount"),
+    )
+    w = Window.partitionBy("state_fips", "county_fips", "lender_name").orderBy("period_id")
+    return shares.select(
+        "state_fips", "county_fips", "lender_name", "period_id", "lender_loans", "lender_gross", "county_loans",
+        "county_gross", "share_by_count", "share_by_amount",
+        F.lag("period_id").over(w).alias("previous_period_id"),
+        F.round(F.col("share_by_amount") - F.lag("share_by_amount").over(w), 4).alias("share_by_amount_change"),
+    )
