@@ -6,7 +6,11 @@ shuffle partition counts, skewed joins and broadcast decisions follow measured s
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import atexit
+import contextlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 JOB_CONF = {
     "spark.sql.ansi.enabled": "true",
@@ -75,3 +79,27 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder path under the shared checkpoint folder; removed when this Python process ends."""
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    atexit.register(_remove, spark, path)
+    return path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    with contextlib.suppress(Exception):  # the session may have ended before the process
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
+
+
+def store(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, later reads take only the columns and row groups they need.
+    """
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
