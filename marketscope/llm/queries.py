@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketscope.llm import exact_dedup, fingerprints, packing, token_files, tokens
+from marketscope.llm import exact_dedup, fingerprints, language_id, near_dedup, packing, token_files, tokens, toxicity
 from marketscope.session import work_folder
 
 
@@ -19,6 +19,16 @@ def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _remainder(divisor: int) -> Column:
+    """CRC-32 of the document's number as text, modulo ``divisor``: splits off held-out rows."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents with a toxicity label: doc_id, text, toxic."""
+    return documents.select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; number of tokens and digests of ids and decoded text."""
     documents = _table(spark, folder, "documents")
@@ -53,3 +63,23 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how alike they are."""
     return fingerprints.edited_fingerprints(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    documents = _table(spark, folder, "documents")
+    examples = labelled_documents(documents.where(_remainder(4) != 2), _table(spark, folder, "labels"))
+    scored = toxicity.score_toxicity(documents, examples)
+    return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "evidence")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the documents that are not held out."""
+    documents = _table(spark, folder, "documents")
+    model = language_id.fit_languages(documents.where(_remainder(3) != 1))
+    return language_id.identify(documents, model).select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share at least 85 % of their three-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"), size=3, percent=85)
