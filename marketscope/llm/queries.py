@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketscope.llm import exact_dedup, fingerprints, language_id, near_dedup, packing, token_files, tokens, toxicity
+from marketscope.llm import exact_dedup, fingerprints, html_text, language_id, near_dedup, packing, token_files, tokens, toxicity
 from marketscope.session import work_folder
 
 
@@ -83,3 +83,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share at least 85 % of their three-word shingles."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), size=3, percent=85)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(_table(spark, folder, "pages"))
