@@ -15,7 +15,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer() -> str:
+def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -32,8 +32,8 @@ def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; number of tokens and digests of ids and decoded text."""
     documents = _table(spark, folder, "documents")
-    lexicon = tokens.frequent_word_file(documents, _tokenizer())
-    decoded = tokens.decode(tokens.encode(documents, _tokenizer(), lexicon=lexicon), _tokenizer())
+    lexicon = tokens.frequent_word_file(documents, tokenizer_path())
+    decoded = tokens.decode(tokens.encode(documents, tokenizer_path(), lexicon=lexicon), tokenizer_path())
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -45,14 +45,14 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids to binary files and read them back with their checksums."""
     target = work_folder(spark, "token-files")
-    manifest = token_files.write_token_files(_table(spark, folder, "documents"), target, _tokenizer())
+    manifest = token_files.write_token_files(_table(spark, folder, "documents"), target, tokenizer_path())
     back = token_files.read_token_files(manifest, target)
     return back.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenized document lies in sequences of 1024 tokens."""
-    return packing.pack(packing.document_pieces(_table(spark, folder, "documents"), _tokenizer()))
+    return packing.pack(packing.document_pieces(_table(spark, folder, "documents"), tokenizer_path()))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
