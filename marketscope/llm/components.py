@@ -25,7 +25,8 @@ def components(edges: DataFrame) -> DataFrame:
     around it, until all edges lead straight to their component's least node. Self-loops, repeated
     edges and edges with a NULL end are ignored.
     """
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = store(edges.distinct(), "edges")
     before = None
     while True:
         larger = _stars(edges, both_ways=True).where("a != b").distinct()

@@ -109,7 +109,11 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _confirmed(blocks: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (a, b) within each (family, block) of (id, shingles)."""
+    """Confirmed links (a, b) within each block of (id, shingles).
+
+    A block's name includes its family. Grouping by both would let a table that is dealt by family stay
+    so, with a whole family in one task.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_pylist()
@@ -117,7 +121,7 @@ def _confirmed(blocks: DataFrame, percent: int) -> DataFrame:
         pairs = linked(sets, percent) if len(sets) > 1 else []
         return pa.table({"a": pa.array([ids[a] for a, _ in pairs], pa.int64()), "b": pa.array([ids[b] for _, b in pairs], pa.int64())})
 
-    return blocks.select("family", "block", "id", "shingles").groupBy("family", "block").applyInArrow(run, "a long, b long")
+    return blocks.select("block", "id", "shingles").groupBy("block").applyInArrow(run, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -153,7 +157,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, key:
 
     # Families of several blocks are dealt twice, so that what one deal parts the other may join.
     deals = F.when(F.col("blocks") > 1, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
-    dealt = shingles.select("*", F.explode(deals).alias("deal")).withColumn("block", F.col("deal") * 1_000_000 + F.pmod(F.xxhash64("id", "deal"), F.col("blocks")))
+    dealt = shingles.select("*", F.explode(deals).alias("deal")).withColumn("block", F.concat_ws("-", "family", "deal", F.pmod(F.xxhash64("id", "deal"), F.col("blocks"))))
     links = store(_confirmed(dealt, percent), "links")
     found = components(links)
     large = shingles.where("blocks > 1")
@@ -163,7 +167,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, key:
 
     joined = classes.join(found, classes["id"] == found["node"], "left").select("set1", "set2", F.coalesce("component", "id").alias("component"))
     result = sketches.join(joined, ["set1", "set2"], "left")
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "key")).otherwise(F.col("key"))
+    component = F.when(F.expr("key is not null and n_shingles > 0"), F.coalesce("component", "key")).otherwise(F.col("key"))
     return result.select(
         F.col("key").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(F.col("key") == component, F.lit(True)).alias("kept"))
 
@@ -182,5 +186,5 @@ def _left_over(large: DataFrame, found: DataFrame) -> DataFrame:
     every = now.select("*", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("g"), block.alias("k"))
     outside = now.where("part != main").select("*", group.alias("g"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("k"))
     outside = outside.where(F.col("k") != block)
-    columns = ["id", "family", "shingles", F.concat_ws("-", "g", "k").alias("block")]
-    return every.select(*columns).unionByName(outside.select(*columns)).dropDuplicates(["family", "block", "id"])
+    columns = ["id", "shingles", F.concat_ws("-", "family", "g", "k").alias("block")]
+    return every.select(*columns).unionByName(outside.select(*columns)).dropDuplicates(["block", "id"])
