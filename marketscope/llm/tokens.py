@@ -38,7 +38,7 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     """How often each word of up to 32 bytes occurs in all texts: word (binary), n (long)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", 8 << 20):
+        for batch in bounded(batches, "text"):
             data, bounds = text_bytes(batch.column("text"))
             starts = bpe.word_starts(data, bounds)
             ends = np.append(starts[1:], len(data))[: len(starts)]
@@ -94,7 +94,7 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = bpe.load_vocabulary(tokenizer)
         for whole in batches:
-            for batch in (whole.slice(at, 1000) for at in range(0, whole.num_rows, 1000)):
+            for batch in (whole.slice(at, 300) for at in range(0, whole.num_rows, 300)):
                 column = pa.concat_arrays([batch.column(ids)])
                 sizes = np.asarray(pc.fill_null(pc.list_value_length(column), 0)).astype(np.int64)
                 data, at = vocabulary.tokens.join(np.asarray(column.flatten()).astype(np.int64))
