@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from marketscope.llm import bpe
 from marketscope.llm.batches import binaries, bounded, lists, text_of
 from marketscope.llm.wordhash import Spans, text_bytes
+from marketscope.session import store
 
 FREQUENT_WORDS = 30_000
 LONGEST_WORD = 32
@@ -58,7 +59,15 @@ def frequent_word_file(documents: DataFrame, tokenizer: str, text: str = "text",
 
     Only these words reach the driver. Ties go to the word that sorts first.
     """
-    top = word_counts(documents, text).orderBy(F.desc("n"), "word").limit(words).collect()
+    # A histogram of counts, 8 steps a doubling, tells which words can be among them: without it every
+    # task would send its own most frequent ones.
+    counts = store(word_counts(documents, text).where("n > 1").withColumn("step", F.floor(8 * F.log2("n"))), "word-counts")
+    least = seen = 0
+    for row in counts.groupBy("step").count().orderBy(F.desc("step")).collect():
+        least, seen = row["step"], seen + row["count"]
+        if seen >= words:
+            break
+    top = counts.where(F.col("step") >= least).coalesce(8).orderBy(F.desc("n"), "word").limit(words).collect()
     vocabulary = bpe.load_vocabulary(tokenizer)
     name = f"words-{uuid.uuid4().hex}.automaton"
     path = os.path.join(tempfile.mkdtemp(prefix="marketscope-words-"), name)
