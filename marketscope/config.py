@@ -96,12 +96,12 @@ NO_ACTIVITY_TIER = "No SBA activity"
 
 # Opportunity tiers with the recommendation sentence attached to each.
 OPPORTUNITY_TIERS = (
-    (85, "Very High", "Prioritize for near-term market expansion review"),
-    (70, "High", "Strong candidate for sales and lending opportunity analysis"),
-    (55, "Moderate", "Monitor and compare against neighboring counties/industries"),
-    (40, "Watchlist", "Watchlist only; needs stronger growth or lending signal"),
+    (85, "Very High", "Plan a market entry for this quarter"),
+    (70, "High", "Assign to a lending team for a detailed market study"),
+    (55, "Moderate", "Review again next quarter next to similar markets"),
+    (40, "Watchlist", "No action until growth or unmet demand rises"),
 )
-OPPORTUNITY_DEFAULT = ("Low", "Low priority under current scoring version")
+OPPORTUNITY_DEFAULT = ("Low", "No action")
 HIGH_PRIORITY_TIERS = ("Very High", "High")
 
 # Size-based confidence of the prototype scores.

@@ -75,19 +75,10 @@ STAGED_LOAN_COLUMNS = (
     "has_state_fips", "has_county_fips", "county_state_fips_match", "has_sector_mapping",
 )
 
-# Largest lookup broadcast to every task; a bigger one is joined by shuffle instead.
-MAX_BROADCAST_LOOKUP_ROWS = 2_000_000
-
-
 class EmptyResultError(RuntimeError):
     """A job whose output must not be empty produced no rows."""
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking its row count; beyond the bound, a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def normalize_header(name: str) -> str:
     return re.sub(r"[^a-z0-9]", "", name.lower())
 
@@ -146,11 +137,10 @@ def build_county_lookup(gazetteer: DataFrame) -> DataFrame:
 
 def _resolve_county(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Exact key within the state, else the unambiguous base key, else NULL."""
-    lk = bounded_broadcast(lookup)
-    exact = lk.where(F.col("key_kind") == "exact").select(
+    exact = lookup.where(F.col("key_kind") == "exact").select(
         F.col("state_fips").alias("_es"), F.col("name_key").alias("_ek"), F.col("county_fips").alias("_ec")
     )
-    base = lk.where(F.col("key_kind") == "base").select(
+    base = lookup.where(F.col("key_kind") == "base").select(
         F.col("state_fips").alias("_bs"), F.col("name_key").alias("_bk"), F.col("county_fips").alias("_bc")
     )
     keyed = df.withColumn("_x", exact_key(F.col("project_county"))).withColumn(

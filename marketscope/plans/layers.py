@@ -4,16 +4,15 @@ Each function takes a session and the folder holding ``panel_slices``, ``loan_ex
 ``county_gazetteer`` and returns a DataFrame; nothing is computed until an action runs. Layers
 compose into one logical plan, so a report over the mart is planned (and pruned) as one job.
 
-Building a layer's plan is memoized per (session, folder, config): reports that share the mart
-reuse one plan object instead of rebuilding it, while every action still executes in full. The
-file listing of a folder is taken when its layer is first built; ``forget_plans()`` drops the
-memo after the inputs change.
+Building a layer's plan is memoized per (session, folder, config) and state of the input files:
+reports that share the mart reuse one plan object instead of rebuilding it, while every action
+still executes in full. A file added, replaced or removed gives new plans.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import lru_cache
+from functools import lru_cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,19 +28,43 @@ from marketscope.sources import tables
 DEFAULT_CONFIG = PipelineConfig()
 
 
-@lru_cache(maxsize=128)
+def _inputs_state(spark: SparkSession, folder: str) -> tuple:
+    """Size, number of files and last change of each input table."""
+    state = []
+    for name in (tables.PANEL_SLICES, tables.LOAN_EXTRACT, tables.COUNTY_GAZETTEER):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables.table_path(folder, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(path):
+            size = files.getContentSummary(path)
+            state.append((name, size.getLength(), size.getFileCount(), files.getFileStatus(path).getModificationTime()))
+    return tuple(state)
+
+
+def _memoized(build):
+    """Keep a layer's plan for as long as its input files stay the same."""
+    known = lru_cache(maxsize=128)(lambda state, spark, folder, *args, **options: build(spark, folder, *args, **options))
+
+    @wraps(build)
+    def layer(spark: SparkSession, folder: str, *args, **options) -> DataFrame:
+        return known(_inputs_state(spark, folder), spark, folder, *args, **options)
+
+    layer.cache_clear = known.cache_clear
+    return layer
+
+
+@_memoized
 def raw_panel(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     return ingest_panel_slices(tables.panel_slices(spark, folder))
 
 
-@lru_cache(maxsize=128)
+@_memoized
 def county_lookup(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     return build_county_lookup(tables.county_gazetteer(spark, folder))
 
 
-@lru_cache(maxsize=128)
+@_memoized
 def raw_loans(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     configure(spark)
     return prepare_loan_extract(
@@ -55,22 +78,22 @@ def raw_loans(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT
     )
 
 
-@lru_cache(maxsize=128)
+@_memoized
 def staged_panel(spark: SparkSession, folder: str) -> DataFrame:
     return stage_panel(raw_panel(spark, folder), spark)
 
 
-@lru_cache(maxsize=128)
+@_memoized
 def staged_loans(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     return stage_loans(raw_loans(spark, folder, config), spark)
 
 
-@lru_cache(maxsize=128)
+@_memoized
 def panel_growth_features(spark: SparkSession, folder: str) -> DataFrame:
     return growth_features(staged_panel(spark, folder))
 
 
-@lru_cache(maxsize=128)
+@_memoized
 def panel_growth_scores(
     spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT_CONFIG, keep_features: bool = False
 ) -> DataFrame:
@@ -79,12 +102,12 @@ def panel_growth_scores(
     )
 
 
-@lru_cache(maxsize=128)
+@_memoized
 def lending_markets(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     return build_lending_markets(staged_loans(spark, folder, config), spark, config.run_time)
 
 
-@lru_cache(maxsize=128)
+@_memoized
 def opportunity_mart(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     scores = panel_growth_scores(spark, folder, config, keep_features=True)
     return build_opportunity_mart(scores, lending_markets(spark, folder, config), config.opportunity, config.run_time)
@@ -105,7 +128,7 @@ def opportunity_mart_from_staged(
 
 
 def forget_plans() -> None:
-    """Drop every memoized layer plan (call after the input folders change)."""
+    """Drop every memoized layer plan (frees their memory)."""
     for fn in (raw_panel, county_lookup, raw_loans, staged_panel, staged_loans, panel_growth_features,
                panel_growth_scores, lending_markets, opportunity_mart):
         fn.cache_clear()

@@ -36,6 +36,8 @@ def run_refresh(
     skip=(),
 ) -> DataFrame:
     """Run the refresh; returns (layer, row_count) for every layer written in this run."""
+    if unknown := set(skip) - set(LAYERS):
+        raise ValueError(f"unknown steps to skip: {', '.join(sorted(unknown))}; steps are {', '.join(LAYERS)}")
     configure(spark)
     started = datetime.now()
     written = []

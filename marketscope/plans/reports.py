@@ -343,11 +343,13 @@ def opportunity_rank(spark: SparkSession, folder: str) -> DataFrame:
     taken over distinct totals only, so equal totals share a rank.
     """
     totals = shared_mart(spark, folder).groupBy(*MARKET).agg(
-        F.sum("final_opportunity_score").alias("total_final_score")
+        # Scores have two decimals: as decimals, their sum doesn't depend on the order of rows.
+        F.sum(F.col("final_opportunity_score").cast("decimal(10,2)")).alias("total_final_score")
     )
     distinct_totals = totals.where(F.col("total_final_score").isNotNull()).select("total_final_score").distinct()
     ranks = _ranked_all(distinct_totals, [F.col("total_final_score").desc()], "opportunity_rank", "int")
-    return totals.join(ranks, "total_final_score", "left").select(*MARKET, "total_final_score", "opportunity_rank")
+    return totals.join(ranks, "total_final_score", "left").select(
+        *MARKET, F.col("total_final_score").cast("double").alias("total_final_score"), "opportunity_rank")
 
 
 def ranked_market_table(spark: SparkSession, folder: str) -> DataFrame:

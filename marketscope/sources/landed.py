@@ -61,21 +61,19 @@ def read_loan_extract(spark: SparkSession, path: str) -> DataFrame:
     """The loan export CSV as text; rows with more fields than the header are dropped.
 
     Quoted fields may contain doubled quotes; a byte-order mark on the first header is removed.
-    Short rows are kept with NULLs, as the export pads missing trailing fields.
+    Short rows are kept with NULLs, as the export pads missing trailing fields; so is a row that only
+    ends in a comma too many.
     """
     header = [_clean_header(c) for c in spark.read.option("header", True).csv(path).columns]
-    schema = ", ".join(f"`{c}` string" for c in header) + ", _corrupt string"
+    schema = ", ".join(f"`{c}` string" for c in header) + ", _more string"
     raw = (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt")
         .csv(path)
     )
-    sep_count = F.size(F.split(F.coalesce(F.col("_corrupt"), F.lit("")), ","))
-    too_long = F.col("_corrupt").isNotNull() & (sep_count > F.lit(len(header)))
-    return raw.where(~too_long).drop("_corrupt")
+    return raw.where(F.col("_more").isNull()).drop("_more")
 
 
 def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
@@ -128,7 +126,9 @@ def load_loans_raw(spark: SparkSession, path: str) -> DataFrame:
     text_schema = ", ".join(f"`{c}` string" for c, _ in PREPARED_LOAN_SCHEMA)
     raw = (
         spark.read.schema(text_schema).option("header", True).option("escape", '"')
-        .option("mode", "FAILFAST").option("enforceSchema", True).csv(path)
+        .option("mode", "FAILFAST").option("enforceSchema", True)
+        .option("columnPruning", False)  # rows are checked whichever columns are read
+        .csv(path)
     )
     exprs = []
     for col, dtype in PREPARED_LOAN_SCHEMA:

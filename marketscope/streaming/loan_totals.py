@@ -89,6 +89,11 @@ def _state_layers(spark: SparkSession, state_root: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith(STATE + "_p"))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookup: DataFrame, state_root: str) -> None:
     """Merge one micro-batch into the quarter tables it touches (each at most once per batch id)."""
     partials = materialize(batch_partials(batch, lookup, spark))
@@ -111,8 +116,14 @@ def run_stream(
     file_glob: str = f"{tables.LOAN_EXTRACT}*.parquet",
     files_per_batch: int = 1,
 ) -> None:
-    """Process every export file present now (available-now trigger) and stop."""
+    """Process every export file present now (available-now trigger) and stop.
+
+    A state folder belongs to the checkpoint it was started with; another one is refused.
+    """
     configure(spark)
+    if _state_layers(spark, state_root) and not _exists(spark, checkpoint):
+        # Batch ids start at 0 again under a new checkpoint and would pass for merged ones.
+        raise ValueError(f"{state_root} holds totals of another stream; use its checkpoint, or a new state folder")
     schema = (
         spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", file_glob).parquet(source_dir).schema
     )
