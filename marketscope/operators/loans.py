@@ -137,6 +137,8 @@ def build_county_lookup(gazetteer: DataFrame) -> DataFrame:
 
 def _resolve_county(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Exact key within the state, else the unambiguous base key, else NULL."""
+    # County codes have five digits, which bounds the lookup; loans then needn't be shuffled for it.
+    lookup = F.broadcast(lookup)
     exact = lookup.where(F.col("key_kind") == "exact").select(
         F.col("state_fips").alias("_es"), F.col("name_key").alias("_ek"), F.col("county_fips").alias("_ec")
     )
