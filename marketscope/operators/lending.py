@@ -39,12 +39,17 @@ LENDING_COLUMNS = (
 MONEY = "decimal(38,2)"
 
 
+def is_eligible() -> F.Column:
+    """Staged loans that count towards a market: all four mapping flags are set."""
+    return (
+        F.col("has_state_fips") & F.col("has_county_fips") & F.col("county_state_fips_match") & F.col("has_sector_mapping")
+    )
+
+
 def eligible_loans(staged: DataFrame) -> DataFrame:
     """Loans with all four mapping flags; gross and jobs default to 0, initial and current to gross."""
     gross = F.coalesce(F.col("gross_approval_amount"), F.lit(0).cast("decimal(18,2)"))
-    return staged.where(
-        F.col("has_state_fips") & F.col("has_county_fips") & F.col("county_state_fips_match") & F.col("has_sector_mapping")
-    ).select(
+    return staged.where(is_eligible()).select(
         *MARKET_KEY,
         "lender_name",
         "approval_date",

@@ -100,21 +100,29 @@ def harmonize_columns(df: DataFrame, aliases=LOAN_COLUMN_ALIASES) -> DataFrame:
     return df.select(*cols)
 
 
+def gazetteer_counties(gazetteer: DataFrame, *columns: str) -> DataFrame:
+    """One row per gazetteer row: state and five-digit county code, trimmed ``geoid``, ``name`` and ``columns``."""
+    require_columns(gazetteer, ("geoid", "name", *columns), "county gazetteer")
+    cols = {c.lower(): c for c in gazetteer.columns}
+    geoid = F.trim(F.col(f"`{cols['geoid']}`").cast("string"))
+    county = F.when(F.length(geoid) >= 5, geoid).otherwise(F.lpad(geoid, 5, "0"))
+    return gazetteer.select(
+        F.substring(county, 1, 2).alias("state_fips"),
+        county.alias("county_fips"),
+        geoid.alias("geoid"),
+        F.col(f"`{cols['name']}`").cast("string").alias("name"),
+        *[F.col(f"`{cols[c]}`").alias(c) for c in columns],
+    )
+
+
 def build_county_lookup(gazetteer: DataFrame) -> DataFrame:
     """Index counties by (state, normalized name) for exact and unambiguous base-name matches.
 
     'exact' rows: one per (state_fips, exact key); colliding names keep the greatest county code.
     'base' rows: one per (state_fips, base key) that names exactly one county.
     """
-    cols = {c.lower(): c for c in gazetteer.columns}
-    require_columns(gazetteer, ("geoid", "name"), "county gazetteer")
-    geoid = F.trim(F.col(f"`{cols['geoid']}`").cast("string"))
-    county = F.when(F.length(geoid) >= 5, geoid).otherwise(F.lpad(geoid, 5, "0"))
-    named = gazetteer.select(
-        county.alias("county_fips"),
-        F.col(f"`{cols['name']}`").cast("string").alias("name"),
-    ).select(
-        F.substring("county_fips", 1, 2).alias("state_fips"),
+    named = gazetteer_counties(gazetteer).select(
+        "state_fips",
         "county_fips",
         exact_key(F.col("name")).alias("exact_key"),
         base_key(F.col("name")).alias("base_key"),
@@ -229,12 +237,12 @@ def prepare_loan_extract(
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in PREPARED_LOAN_SCHEMA])
 
 
-def stage_loans(prepared: DataFrame, spark: SparkSession) -> DataFrame:
+def stage_loans(prepared: DataFrame, spark: SparkSession, carried=()) -> DataFrame:
     """Standardized loans with a resolved state, sector, approval quarter and mapping flags.
 
     The state is the first known of: the given code, the county code's prefix, the project state
     and the borrower state (each matched to a postal code or an upper-cased name). Undated loans
-    are dropped; every remaining loan is kept, repeats included.
+    are dropped; every remaining loan is kept, repeats included. ``carried`` names further columns to keep.
     """
     aliases = F.broadcast(state_aliases(spark))
     proj = aliases.select(F.col("alias").alias("_pa"), F.col("state_fips").alias("_pf"))
@@ -253,6 +261,7 @@ def stage_loans(prepared: DataFrame, spark: SparkSession) -> DataFrame:
         "current_approval_amount",
         blank_to_null(F.col("lender_name")).alias("lender_name"),
         "jobs_supported",
+        *carried,
     ).where(F.col("approval_date").isNotNull())
     resolved = (
         base.join(proj, base["_project_state"] == proj["_pa"], "left")
@@ -283,6 +292,7 @@ def stage_loans(prepared: DataFrame, spark: SparkSession) -> DataFrame:
                 F.substring("county_fips", 1, 2) == F.col("state_fips"), F.lit(False)
             ).alias("county_state_fips_match"),
             F.col("sector_code").isNotNull().alias("has_sector_mapping"),
+            *carried,
         )
     )
     return out

@@ -64,7 +64,8 @@ def attach_lending(growth: DataFrame, lending: DataFrame) -> DataFrame:
     return joined.withColumns(filled)
 
 
-def _opportunity_tier(score: F.Column, idx: int) -> F.Column:
+def opportunity_tier_entry(score: F.Column, idx: int) -> F.Column:
+    """The tier a final score falls in (``idx`` 1) or its recommendation (2)."""
     expr = None
     for entry in OPPORTUNITY_TIERS:
         cond = score >= F.lit(entry[0])
@@ -116,8 +117,8 @@ def opportunity_mart(
     )
     final = F.col("final_opportunity_score")
     df = df.withColumns({
-        "opportunity_tier": _opportunity_tier(final, 1),
-        "recommendation": _opportunity_tier(final, 2),
+        "opportunity_tier": opportunity_tier_entry(final, 1),
+        "recommendation": opportunity_tier_entry(final, 2),
         "scoring_version": F.lit(weights.version),
         "scored_at": F.lit(scored_at).cast("timestamp_ntz"),
     })

@@ -60,15 +60,25 @@ def require_columns(df: DataFrame, required, what: str) -> None:
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
-def latest_landing(slices: DataFrame) -> DataFrame:
-    """Rows of each slice's latest landing; a later landing replaces an earlier one wholly.
+def _landing(slices: DataFrame, pick) -> DataFrame:
+    """Rows of the landing of each slice whose load time ``pick`` (an aggregate) selects.
 
-    One ``max(loaded_at)`` per slice is computed with map-side partial aggregation and joined
+    One load time per slice is computed with map-side partial aggregation and joined
     back on (slice, load time). The per-slice table has one row per slice file, so adaptive
     execution broadcasts it once its measured size is known; no slice is ever gathered into one task.
     """
-    latest = slices.groupBy("source_file_name").agg(F.max("loaded_at").alias("loaded_at"))
-    return slices.join(latest, ["source_file_name", "loaded_at"], "left_semi")
+    chosen = slices.groupBy("source_file_name").agg(pick("loaded_at").alias("loaded_at"))
+    return slices.join(chosen, ["source_file_name", "loaded_at"], "left_semi")
+
+
+def latest_landing(slices: DataFrame) -> DataFrame:
+    """Rows of each slice's latest landing; a later landing replaces an earlier one wholly."""
+    return _landing(slices, F.max)
+
+
+def earliest_landing(slices: DataFrame) -> DataFrame:
+    """Rows of each slice as it first landed, before any revision."""
+    return _landing(slices, F.min)
 
 
 _TOKENS_SQL = "(" + ", ".join("'" + t + "'" for t in ("", "NULL", "null", "NaN", "nan")) + ")"

@@ -85,6 +85,25 @@ def histogram(values: DataFrame, col: str, bins: int, spark: SparkSession) -> Da
     return out.orderBy("bin")
 
 
+def missingness_by_group(df: DataFrame, group_cols, keys, measures) -> DataFrame:
+    """NULL and zero counts of each column per group, in one pass; a key column's zeros aren't counted."""
+    columns = (*keys, *measures)
+    counted = df.groupBy(*[F.col(c).alias(f"_{c}") for c in group_cols]).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"_null_{c}") for c in columns],
+        *[F.count(F.when(F.col(c) == 0, F.lit(1))).alias(f"_zero_{c}") for c in measures],
+    )
+    cells = F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"), F.col(f"_null_{c}").alias("null_count"),
+            (F.col(f"_zero_{c}") if c in measures else F.lit(0).cast("bigint")).alias("zero_count"))
+        for c in columns
+    ])
+    return counted.select(*[F.col(f"_{c}").alias(c) for c in group_cols], "row_count", F.inline(cells)).select(
+        *group_cols, "column_name", "row_count", "null_count",
+        (F.col("null_count") / F.col("row_count")).alias("null_share"), "zero_count")
+
+
 def pearson_pairs(df: DataFrame, cols, x_name: str = "x", y_name: str = "y", value_name: str = "pearson") -> DataFrame:
     """Pairwise-complete Pearson correlation for every ordered pair of ``cols``, in one pass.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketscope.config import (
@@ -275,6 +275,13 @@ def check_status_summary(status: DataFrame) -> DataFrame:
     return status.groupBy("object_name", "severity", "status").agg(F.count(F.lit(1)).alias("check_count"))
 
 
+def check_report(status: DataFrame) -> DataFrame:
+    """Every check, failed ones first, then by severity, group and name (a few dozen rows, so one window)."""
+    order = [F.col("status") != "FAIL", severity_rank(), F.col("check_group"), F.col("check_name")]
+    place = F.row_number().over(Window.orderBy(*order)).alias("report_order")
+    return status.select(place, *[c for c in CHECK_COLUMNS if c != "checked_at"]).orderBy("report_order")
+
+
 def check_failures(status: DataFrame) -> DataFrame:
     """Failed checks, errors first, then warnings, then information."""
     return (

@@ -15,6 +15,7 @@ from datetime import datetime
 from functools import lru_cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketscope.config import DEFAULT_RUN_TIME, PipelineConfig
 from marketscope.operators.growth import growth_features, growth_scores
@@ -113,6 +114,20 @@ def opportunity_mart(spark: SparkSession, folder: str, config: PipelineConfig =
     return build_opportunity_mart(scores, lending_markets(spark, folder, config), config.opportunity, config.run_time)
 
 
+@_memoized
+def latest_opportunity_mart(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The mart's latest quarter, planned for that quarter alone.
+
+    Peer groups never cross quarters, so panel rows are filtered before they are ranked (but after the
+    series windows, which look back) and loans before they are added up.
+    """
+    latest = panel_growth_features(spark, folder).agg(F.max("period_id")).first()[0]
+    in_latest = F.col("period_id") == F.lit(latest).cast("int")
+    scores = panel_growth_scores(spark, folder, config, keep_features=True).where(in_latest)
+    lending = build_lending_markets(staged_loans(spark, folder, config).where(in_latest), spark, config.run_time)
+    return build_opportunity_mart(scores, lending, config.opportunity, config.run_time)
+
+
 def run_time(config: PipelineConfig = DEFAULT_CONFIG) -> datetime:
     return config.run_time or DEFAULT_RUN_TIME
 
@@ -130,5 +145,5 @@ def opportunity_mart_from_staged(
 def forget_plans() -> None:
     """Drop every memoized layer plan (frees their memory)."""
     for fn in (raw_panel, county_lookup, raw_loans, staged_panel, staged_loans, panel_growth_features,
-               panel_growth_scores, lending_markets, opportunity_mart):
+               panel_growth_scores, lending_markets, opportunity_mart, latest_opportunity_mart):
         fn.cache_clear()

@@ -44,6 +44,11 @@ def check_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_status_summary(check_status(spark, folder))
 
 
+def check_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All checks as reviewed after a refresh: failures first."""
+    return Q.check_report(check_status(spark, folder))
+
+
 def check_failures(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_failures(check_status(spark, folder))
 

@@ -20,9 +20,9 @@ from marketscope.operators.loans import build_county_lookup, prepare_loan_extrac
 from marketscope.operators.mart import opportunity_mart
 from marketscope.operators.panel import ingest_panel_slices, stage_panel
 from marketscope.operators.quality import check_status, lending_checks, mart_checks, panel_checks
-from marketscope.session import configure, ensure_checkpoint_dir
+from marketscope.session import configure
 from marketscope.sources import tables
-from marketscope.sources.sinks import append_history, publish_layer, read_layer
+from marketscope.sources.sinks import append_history, publish_layer, read_layer, warehouse_root
 
 LAYERS = ("raw_panel", "raw_loans", "opportunity_mart", "check_status")
 
@@ -90,5 +90,4 @@ def run_refresh(
 
 def full_refresh(spark: SparkSession, folder: str, run_id: str = "refresh", warehouse: str | None = None) -> DataFrame:
     """Refresh into ``warehouse`` (default: a folder under the session's checkpoint folder)."""
-    root = warehouse or f"{ensure_checkpoint_dir(spark).rstrip('/')}/marketscope-warehouse"
-    return run_refresh(spark, folder, root, run_id).select("layer", F.col("row_count").cast("bigint"))
+    return run_refresh(spark, folder, warehouse or warehouse_root(spark), run_id).select("layer", F.col("row_count").cast("bigint"))

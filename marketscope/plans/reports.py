@@ -19,7 +19,7 @@ from marketscope.operators.panel import RAW_PANEL_COLUMNS
 from marketscope.operators.quality import latest_period_rows
 from marketscope.plans import layers as L
 from marketscope.session import ensure_checkpoint_dir, materialize
-from marketscope.sources.sinks import write_extract
+from marketscope.sources.sinks import new_export_path, write_extract
 from marketscope.sources.dimensions import SECTOR_CODES, literal_frame
 
 DEFAULT = PipelineConfig()
@@ -72,7 +72,7 @@ def shared_mart(spark: SparkSession, folder: str, config: PipelineConfig = DEFAU
 
 
 def latest_mart(spark: SparkSession, folder: str, config: PipelineConfig = DEFAULT) -> DataFrame:
-    return latest_period_rows(shared_mart(spark, folder, config))
+    return L.latest_opportunity_mart(spark, folder, config)
 
 
 def top_opportunities(spark: SparkSession, folder: str, k: int = 25) -> DataFrame:
@@ -128,8 +128,7 @@ def dashboard_display_fields(
 
 
 def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    mart = shared_mart(spark, folder)
-    latest = latest_period_rows(mart).agg(
+    latest = latest_mart(spark, folder).agg(
         F.max("year").alias("year"),
         F.max("quarter").alias("quarter"),
         F.count_distinct("state_fips").alias("states"),
@@ -138,7 +137,7 @@ def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("opportunity_tier").isin(*HIGH_PRIORITY_TIERS), F.lit(1))).alias("high_priority"),
         F.avg("final_opportunity_score").alias("mean_final_score"),
     )
-    whole = mart.agg(
+    whole = L.opportunity_mart(spark, folder).agg(
         F.max("latest_approval_date").alias("latest_approval"),
         F.when(F.count_distinct("scoring_version") == 1, F.first("scoring_version", ignorenulls=True)).alias("scoring_version"),
     )
@@ -213,7 +212,7 @@ def score_rollup_by_sector(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tier_market_counts(spark: SparkSession, folder: str) -> DataFrame:
-    df = latest_mart(spark, folder)
+    df = materialize(latest_mart(spark, folder).select(*MARKET, "opportunity_tier", "lender_concentration_tier"))
     frames = [
         df.where(F.col(dim).isNotNull()).groupBy(F.col(dim).alias("tier")).agg(
             F.count_distinct(*MARKET).alias("markets")
@@ -285,11 +284,11 @@ def public_view(df: DataFrame, columns=PUBLIC_COLUMNS) -> DataFrame:
 
 
 def public_market_view(spark: SparkSession, folder: str) -> DataFrame:
-    return public_view(shared_mart(spark, folder))
+    return public_view(L.opportunity_mart(spark, folder))
 
 
 def score_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    return P.pearson_pairs(shared_mart(spark, folder), SCORE_COLUMNS)
+    return P.pearson_pairs(L.opportunity_mart(spark, folder), SCORE_COLUMNS)
 
 
 def describe_mart_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,7 +324,7 @@ def opportunity_ranking_by_sector(spark: SparkSession, folder: str) -> DataFrame
 
 
 def tier_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return shared_mart(spark, folder).groupBy("opportunity_tier").agg(
+    return L.opportunity_mart(spark, folder).groupBy("opportunity_tier").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("final_opportunity_score").alias("mean_final"),
         F.avg("ongoing_growth_score").alias("mean_ongoing"),
@@ -703,13 +702,12 @@ TOP_PROTOTYPE_COLUMNS = ("rank_no", *MARKET, "period_id", "proto_yoy", "score_co
 
 
 def top_prototype_markets(spark: SparkSession, folder: str, k: int = 50, export_path: str | None = None) -> DataFrame:
-    """The k latest-quarter markets with the highest prototype YoY score; optionally also
-    exported as a header CSV in fixed column order to ``export_path``."""
+    """The k latest-quarter markets with the highest prototype YoY score, also exported as a header
+    CSV in fixed column order to ``export_path`` (default: a new folder for exports)."""
     ps = latest_period_rows(materialize(X.prototype_scores(L.staged_panel(spark, folder))))
     order = [F.col("proto_yoy").desc_nulls_last(), *[F.col(c).asc() for c in MARKET]]
     top = _top(ps, order, k).select(*TOP_PROTOTYPE_COLUMNS)
-    if export_path:
-        write_extract(top.coalesce(1), export_path, TOP_PROTOTYPE_COLUMNS)
+    write_extract(top.coalesce(1), export_path or new_export_path(spark, "top-prototype-markets"), TOP_PROTOTYPE_COLUMNS)
     return top
 
 

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketscope.session import ensure_checkpoint_dir
+
 COMMITS = "_commits"
 
 
@@ -109,6 +111,16 @@ def read_history(spark: SparkSession, root: str, table: str) -> DataFrame | None
     return out
 
 
+def new_export_path(spark: SparkSession, name: str) -> str:
+    """A new folder for an exported file, under the session's shared checkpoint folder; it is kept."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/exports/{name}-{new_attempt_id()}"
+
+
+def warehouse_root(spark: SparkSession) -> str:
+    """Where published tables live unless a job is given another folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/marketscope-warehouse"
+
+
 def write_extract(df: DataFrame, path: str, columns, require_rows: bool = False) -> int:
     """Header CSV in a fixed column order; optionally fail when there is nothing to write.
 
