@@ -33,8 +33,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; number of tokens and digests of ids and decoded text."""
     documents = _table(spark, folder, "documents")
     lexicon = tokens.frequent_word_file(documents, tokenizer_path())
-    decoded = tokens.decode(tokens.encode(documents, tokenizer_path(), lexicon=lexicon), tokenizer_path())
-    return decoded.select(
+    return tokens.round_trip(documents, tokenizer_path(), lexicon=lexicon).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),

@@ -76,6 +76,31 @@ def frequent_word_file(documents: DataFrame, tokenizer: str, text: str = "text",
     return name
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, lexicon: str | None, key: str) -> Iterator[pa.RecordBatch]:
+    """Batches of key and text as batches of ``key`` and ids."""
+    encoder = _encoder(tokenizer, lexicon)
+    for batch in bounded(batches, "text"):
+        ids, offsets = encoder.encode(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([batch.column("key"), lists(ids, offsets, pa.int32())], names=[key, "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], tokenizer: str, ids: str) -> Iterator[pa.RecordBatch]:
+    """The same batches with the text of their ids as a last column."""
+    vocabulary = bpe.load_vocabulary(tokenizer)
+    for whole in batches:
+        for batch in (whole.slice(at, 300) for at in range(0, whole.num_rows, 300)):
+            column = pa.concat_arrays([batch.column(ids)])
+            sizes = np.asarray(pc.fill_null(pc.list_value_length(column), 0)).astype(np.int64)
+            data, at = vocabulary.tokens.join(np.asarray(column.flatten()).astype(np.int64))
+            offsets = at[np.append(0, np.cumsum(sizes))]
+            raw = binaries(data, offsets, pa.binary())
+            try:
+                text = raw.cast(pa.string())
+            except pa.ArrowInvalid:
+                text = pa.array([x.decode("utf-8", "replace") for x in raw.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, text], names=[*batch.schema.names, "decoded"])
+
+
 def encode(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", lexicon: str | None = None) -> DataFrame:
     """Token ids of every whole text: ``key``, ids (array<int>).
 
@@ -83,15 +108,9 @@ def encode(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     tokenizers library does by default. Repeated rows and NULL keys stay as they are; other columns
     are left out. ``lexicon`` is a file from ``frequent_word_file``; ids don't depend on it.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer, lexicon)
-        for batch in bounded(batches, "text"):
-            ids, offsets = encoder.encode(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), lists(ids, offsets, pa.int32())], names=[key, "ids"])
-
     rows = documents.select(F.col(key).alias("key"), text_of(text).alias("text"))
-    return rows.mapInArrow(run, f"`{key}` {documents.schema[key].dataType.simpleString()}, ids array<int>")
+    kind = documents.schema[key].dataType.simpleString()
+    return rows.mapInArrow(lambda batches: _encoded(batches, tokenizer, lexicon, key), f"`{key}` {kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
@@ -99,22 +118,19 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
 
     Bytes that are no valid UTF-8 become replacement characters; NULL ids give an empty text.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = bpe.load_vocabulary(tokenizer)
-        for whole in batches:
-            for batch in (whole.slice(at, 300) for at in range(0, whole.num_rows, 300)):
-                column = pa.concat_arrays([batch.column(ids)])
-                sizes = np.asarray(pc.fill_null(pc.list_value_length(column), 0)).astype(np.int64)
-                data, at = vocabulary.tokens.join(np.asarray(column.flatten()).astype(np.int64))
-                offsets = at[np.append(0, np.cumsum(sizes))]
-                raw = binaries(data, offsets, pa.binary())
-                try:
-                    text = raw.cast(pa.string())
-                except pa.ArrowInvalid:
-                    text = pa.array([x.decode("utf-8", "replace") for x in raw.to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.columns, text], names=[*batch.schema.names, "decoded"])
-
     kept = encoded.drop("decoded")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(run, f"{fields}, decoded string")
+    return kept.mapInArrow(lambda batches: _decoded(batches, tokenizer, ids), f"{fields}, decoded string")
+
+
+def round_trip(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", lexicon: str | None = None) -> DataFrame:
+    """``decode(encode(documents))`` in one pass: ``key``, ids, decoded.
+
+    Each task needs one Python worker rather than two, and ids don't travel back to be decoded.
+    """
+    rows = documents.select(F.col(key).alias("key"), text_of(text).alias("text"))
+    kind = documents.schema[key].dataType.simpleString()
+    return rows.mapInArrow(
+        lambda batches: _decoded(_encoded(batches, tokenizer, lexicon, key), tokenizer, "ids"),
+        f"`{key}` {kind}, ids array<int>, decoded string",
+    )

@@ -67,6 +67,7 @@ def test_round_trip_with_frequent_words(spark, documents, tokenizer):
     rows = tokens.decode(tokens.encode(documents, tokenizer, lexicon=name), tokenizer).collect()
     texts = sorted((r.doc_id if r.doc_id is not None else -1, r.text or "") for r in documents.collect())
     assert sorted((r.doc_id if r.doc_id is not None else -1, r.decoded) for r in rows) == texts
+    assert sorted(map(str, tokens.round_trip(documents, tokenizer, lexicon=name).collect())) == sorted(map(str, rows))
     assert tokens.encode(documents.limit(0), tokenizer).count() == 0
 
 
