@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketscope.session import materialize
+from marketscope.session import materialize, store
 
 PERCENTILES = (0.01, 0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99)
 PERCENTILE_NAMES = ("p01", "p05", "p10", "p25", "p50", "p75", "p90", "p95", "p99")
@@ -26,10 +26,8 @@ def long_form(df: DataFrame, ids, metrics, value_type: str = "double") -> DataFr
 
 def percentile_table(df: DataFrame, by, metrics, probs=PERCENTILES, names=PERCENTILE_NAMES) -> DataFrame:
     """Exact interpolated percentiles of each metric per group; all NULL when a group has no values."""
-    lf = long_form(df, by, metrics)
-    q = F.percentile(F.col("value"), F.array(*[F.lit(p) for p in probs]))
-    agg = lf.groupBy(*by, "metric").agg(F.count("value").alias("n"), q.alias("_q"))
-    return agg.select(*by, "metric", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    found = exact_percentiles(long_form(df, by, metrics), (*by, "metric"), "value", probs)
+    return found.select(*by, "metric", "n", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
 def approx_percentile_table(df: DataFrame, metrics, accuracy: int = 1000, probs=PERCENTILES, names=PERCENTILE_NAMES) -> DataFrame:
@@ -107,12 +105,17 @@ def missingness_by_group(df: DataFrame, group_cols, keys, measures) -> DataFrame
 def pearson_pairs(df: DataFrame, cols, x_name: str = "x", y_name: str = "y", value_name: str = "pearson") -> DataFrame:
     """Pairwise-complete Pearson correlation for every ordered pair of ``cols``, in one pass.
 
+    Both orders of a pair share its sums.
+
     NULL when fewer than 2 complete rows or when either side has zero variance.
     """
     aggs = []
     pairs = []
     for i, x in enumerate(cols):
         for j, y in enumerate(cols):
+            if j < i:
+                pairs.append((x, y, f"_{j}_{i}"))
+                continue
             both = F.col(x).isNotNull() & F.col(y).isNotNull()
             xv = F.when(both, F.col(x).cast("double"))
             yv = F.when(both, F.col(y).cast("double"))
@@ -141,30 +144,67 @@ def pearson_pairs(df: DataFrame, cols, x_name: str = "x", y_name: str = "y", val
     return stats.select(F.inline(F.array(*rows)))
 
 
-def average_ranks(long: DataFrame, group_cols, value_col: str = "value", buckets: int = 512) -> DataFrame:
-    """Average rank (ties share the mean position) of each distinct value within its group.
+def _placed_values(counts: DataFrame, value_col: str, buckets: int) -> DataFrame:
+    """Adds to rows (``_g``, value, ``_c``) the group's row count ``_n`` and its rows with smaller values, ``_below``.
 
-    Values are reduced to (group, value, count) first. Each group's distinct values are then cut
-    into about ``buckets`` ranges at approximate quantiles; a value's rank is the row count of the
-    ranges below it (a small per-group prefix sum) plus the count below it inside its own range,
-    so no task ever orders a whole group.
+    Each group's distinct values are cut into about ``buckets`` ranges at approximate quantiles. A
+    value has below it the rows of the ranges before its own (a small per-group prefix sum) and those
+    before it inside its range, so no task ever orders a whole group.
     """
-    counts = long.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.groupBy(*group_cols).agg(F.percentile_approx(value_col, probs, 10 * buckets).alias("_cuts"))
-    cuts = cuts.withColumn("_cuts", F.array_distinct("_cuts"))
-    located = counts.join(F.broadcast(cuts), list(group_cols), "left").withColumn(
-        "_b", F.size(F.filter(F.col("_cuts"), lambda cut: cut < F.col(value_col)))
+    cuts = counts.groupBy("_g").agg(F.array_distinct(F.percentile_approx(value_col, probs, 10 * buckets)).alias("_cuts"))
+    lower = F.size(F.filter(F.col("_cuts"), lambda cut: cut < F.col(value_col)))
+    located = counts.join(F.broadcast(cuts), "_g").withColumn(
+        "_b", F.when(F.col(value_col).isNull() | F.col("_cuts").isNull(), 0).otherwise(lower)
     ).drop("_cuts")
-    per_bucket = located.groupBy(*group_cols, "_b").agg(F.sum("_c").alias("_bc"))
-    before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*group_cols, "_b", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy(*group_cols, "_b").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = located.withColumn("_in", F.coalesce(F.sum("_c").over(inside), F.lit(0))).join(
-        offsets, [*group_cols, "_b"], "inner"
+    per_bucket = located.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
+    group = Window.partitionBy("_g")
+    before = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        "_g", "_b", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"), F.sum("_bc").over(group).alias("_n")
+    )
+    inside = Window.partitionBy("_g", "_b").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    return located.withColumn("_in", F.coalesce(F.sum("_c").over(inside), F.lit(0))).join(offsets, ["_g", "_b"]).select(
+        "_g", value_col, "_c", "_n", (F.col("_off") + F.col("_in")).alias("_below")
+    )
+
+
+def average_ranks(long: DataFrame, group_cols, value_col: str = "value", buckets: int = 512) -> DataFrame:
+    """Average rank (ties share the mean position) of each distinct value within its group."""
+    counts = long.groupBy(F.struct(*group_cols).alias("_g"), value_col).agg(F.count(F.lit(1)).alias("_c"))
+    placed = _placed_values(counts, value_col, buckets)
+    rank = F.col("_below").cast("double") + (F.col("_c").cast("double") + 1.0) / 2.0
+    return placed.select("_g.*", value_col, rank.alias("avg_rank"))
+
+
+def exact_percentiles(long: DataFrame, group_cols, value_col: str, probs, buckets: int = 512) -> DataFrame:
+    """Per group the number of values ``n`` and their exact interpolated percentiles, an array ``q``.
+
+    Equal to the ``percentile`` aggregate, which holds all distinct values of a group in one task;
+    here a value is picked by its position inside a range of the group. NULL values don't count, and
+    a group of NULLs alone has n = 0 and NULL percentiles. ``group_cols`` may hold NULLs.
+    """
+    # Cuts, ranges and positions all read the counts; they are written once.
+    counts = store(
+        long.groupBy(F.struct(*group_cols).alias("_g"), F.col(value_col).cast("double").alias("_v")).agg(F.count(value_col).alias("_c")),
+        "value-counts",
+    )
+    places = [(F.col("_n") - 1).cast("double") * F.lit(float(p)) for p in probs]
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((F.col("_below") <= place) & (place < F.col("_below") + F.col("_c")), F.col("_v")))
+
+    found = _placed_values(counts, "_v", buckets).groupBy("_g").agg(
+        F.max("_n").alias("_n"),
+        *[value_at(F.floor(x)).alias(f"_lo{i}") for i, x in enumerate(places)],
+        *[value_at(F.ceil(x)).alias(f"_hi{i}") for i, x in enumerate(places)],
     )
-    below = (F.col("_off") + F.col("_in")).cast("double")
-    return ranked.select(*group_cols, value_col, (below + (F.col("_c").cast("double") + 1.0) / 2.0).alias("avg_rank"))
+    between = [
+        F.when(F.col(f"_lo{i}") == F.col(f"_hi{i}"), F.col(f"_lo{i}")).otherwise(
+            (F.ceil(x) - x) * F.col(f"_lo{i}") + (x - F.floor(x)) * F.col(f"_hi{i}"))
+        for i, x in enumerate(places)
+    ]
+    return found.select("_g.*", F.col("_n").alias("n"), F.array(*between).alias("q"))
 
 
 def spearman_pairs(df: DataFrame, key_cols, pairs, x_name: str = "x", y_name: str = "y") -> DataFrame:
@@ -258,8 +298,8 @@ def missingness(df: DataFrame, expected_cols, numeric_share: float = 0.8) -> Dat
 def quantile_edges(df: DataFrame, col: str, steps: int = 10) -> list[float]:
     """Exact interpolated quantiles 0, 1/steps, ..., 1 of ``col`` (a handful of numbers)."""
     probs = [i / steps for i in range(steps + 1)]
-    row = df.agg(F.percentile(F.col(col).cast("double"), F.array(*[F.lit(p) for p in probs])).alias("q")).first()
-    return list(row["q"]) if row["q"] is not None else []
+    row = exact_percentiles(long_form(df, (), (col,)), ("metric",), "value", probs).first()
+    return list(row["q"]) if row and row["n"] else []
 
 
 def finite(x) -> bool:

@@ -72,21 +72,19 @@ LENDING_CHECKS = (
     Check("sba_target_sector_coverage", "WARN", "sectors", f"sectors >= {MIN_TARGET_SECTORS}", f">= {MIN_TARGET_SECTORS}", "Distinct sectors over all periods"),
 )
 LENDING_DUP = (Check("sba_unique_county_industry_quarter_key", "ERROR", "duplicate_keys", "duplicate_keys = 0", "0", "Market keys occurring more than once"),)
-MART_HEAD = (Check("opportunity_mart_row_count_positive", "ERROR", "rows", "rows > 0", "> 0", "Mart has rows"),)
-MART_MID = (
+MART_CHECKS = (
+    Check("opportunity_mart_row_count_positive", "ERROR", "rows", "rows > 0", "> 0", "Mart has rows"),
     Check("opportunity_mart_key_fields_not_null", "ERROR", "null_keys", "null_keys = 0", "0", "Rows with a NULL key field"),
-)
-MART_TAIL = (
     Check("opportunity_scores_between_0_and_100", "ERROR", "bad_scores", "bad_scores = 0", "0", "Rows with any of the eight scores outside 0-100"),
     Check("opportunity_tier_valid_values", "ERROR", "bad_tiers", "bad_tiers = 0", "0", "Rows with an unknown opportunity tier"),
     Check("opportunity_recommendation_present", "WARN", "missing_recommendations", "missing_recommendations = 0", "0", "Rows with a NULL or blank recommendation"),
     Check("opportunity_mart_non_negative_market_values", "ERROR", "neg_values", "neg_values = 0", "0", "Negative establishments, loans, gross and ratios, added per column"),
+    Check("opportunity_mart_preserves_no_sba_markets", "INFO", "no_sba_rows", "no_sba_rows > 0", "> 0", "Rows with no loans are kept"),
 )
 MART_COV = (
     Check("opportunity_mart_latest_period_state_coverage", "WARN", "states", f"states >= {MIN_STATES}", f">= {MIN_STATES}", "Distinct states in the latest period"),
     Check("opportunity_mart_latest_period_county_coverage", "WARN", "counties", f"counties >= {MIN_COUNTIES}", f">= {MIN_COUNTIES}", "Distinct counties in the latest period"),
 )
-MART_INFO = (Check("opportunity_mart_preserves_no_sba_markets", "INFO", "no_sba_rows", "no_sba_rows > 0", "> 0", "Rows with no loans are kept"),)
 MART_DUP = (Check("opportunity_mart_unique_scored_key", "ERROR", "duplicate_keys", "duplicate_keys = 0", "0", "Version and market keys occurring more than once"),)
 MART_PAR = (Check("opportunity_mart_preserves_qcew_base_rows", "ERROR", "rows", "rows = score_rows", "rows of panel_growth_scores", "Mart rows equal growth-score rows"),)
 
@@ -168,13 +166,10 @@ def panel_checks(scores: DataFrame, checked_at: datetime = DEFAULT_RUN_TIME) ->
         _count_if(F.col("total_qtrly_wages") < 0).alias("neg_wages"),
         _count_if(_out_of_range("ongoing_growth_score", 0, 100) | _out_of_range("expected_growth_score", 0, 100)).alias("bad_scores"),
     )
-    row_checks = PANEL_ROW_CHECKS
-    dup = PANEL_DUP
-    cov = PANEL_COV
     return _union([
-        _stat_rows(stats, group, obj, row_checks, checked_at),
-        _stat_rows(duplicate_key_count(scores), group, obj, dup, checked_at),
-        _stat_rows(_coverage(latest_period_rows(scores)), group, obj, cov, checked_at),
+        _stat_rows(stats, group, obj, PANEL_ROW_CHECKS, checked_at),
+        _stat_rows(duplicate_key_count(scores), group, obj, PANEL_DUP, checked_at),
+        _stat_rows(_coverage(latest_period_rows(scores)), group, obj, PANEL_COV, checked_at),
     ])
 
 
@@ -197,13 +192,10 @@ def lending_checks(lending: DataFrame, checked_at: datetime = DEFAULT_RUN_TIME)
         F.count_distinct("state_fips").alias("states"),
         F.count_distinct("qcew_industry_code").alias("sectors"),
     )
-    checks = LENDING_CHECKS
-    dup = LENDING_DUP
-    rows = _stat_rows(stats, group, obj, checks, checked_at)
-    first, rest = rows.where(F.col("check_name").isin(checks[0].name, checks[1].name)), rows.where(
-        ~F.col("check_name").isin(checks[0].name, checks[1].name)
-    )
-    return _union([first, _stat_rows(duplicate_key_count(lending), group, obj, dup, checked_at), rest])
+    return _union([
+        _stat_rows(stats, group, obj, LENDING_CHECKS, checked_at),
+        _stat_rows(duplicate_key_count(lending), group, obj, LENDING_DUP, checked_at),
+    ])
 
 
 def mart_checks(mart: DataFrame, scores: DataFrame, checked_at: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -230,23 +222,11 @@ def mart_checks(mart: DataFrame, scores: DataFrame, checked_at: datetime = DEFAU
          + neg("sba_loans_per_100_establishments") + neg("sba_dollars_per_establishment")).alias("neg_values"),
         _count_if(F.col("sba_loan_count") == 0).alias("no_sba_rows"),
     )
-    head = MART_HEAD
-    mid = MART_MID
-    tail = MART_TAIL
-    cov = MART_COV
-    info = MART_INFO
-    dup_key = ("scoring_version",) + MARKET_KEY
-    dup = MART_DUP
-    parity_frame = _parity(mart, scores)
-    par = MART_PAR
     return _union([
-        _stat_rows(stats, group, obj, head, checked_at),
-        _stat_rows(parity_frame, group, obj, par, checked_at),
-        _stat_rows(stats, group, obj, mid, checked_at),
-        _stat_rows(duplicate_key_count(mart, dup_key), group, obj, dup, checked_at),
-        _stat_rows(stats, group, obj, tail, checked_at),
-        _stat_rows(_coverage(latest_period_rows(mart)), group, obj, cov, checked_at),
-        _stat_rows(stats, group, obj, info, checked_at),
+        _stat_rows(stats, group, obj, MART_CHECKS, checked_at),
+        _stat_rows(_parity(mart, scores), group, obj, MART_PAR, checked_at),
+        _stat_rows(duplicate_key_count(mart, ("scoring_version",) + MARKET_KEY), group, obj, MART_DUP, checked_at),
+        _stat_rows(_coverage(latest_period_rows(mart)), group, obj, MART_COV, checked_at),
     ])
 
 

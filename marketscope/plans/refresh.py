@@ -20,11 +20,29 @@ from marketscope.operators.loans import build_county_lookup, prepare_loan_extrac
 from marketscope.operators.mart import opportunity_mart
 from marketscope.operators.panel import ingest_panel_slices, stage_panel
 from marketscope.operators.quality import check_status, lending_checks, mart_checks, panel_checks
-from marketscope.session import configure
+from marketscope.session import configure, store
 from marketscope.sources import tables
 from marketscope.sources.sinks import append_history, publish_layer, read_layer, warehouse_root
 
-LAYERS = ("raw_panel", "raw_loans", "opportunity_mart", "check_status")
+_MODEL_STEPS = ("stage_panel", "stage_loans", "panel_growth_features", "panel_growth_scores", "lending_markets")
+#: Published layers in order, with the steps that each is computed by.
+LAYER_STEPS = {
+    "raw_panel": ("ingest_panel_slices",),
+    "raw_loans": ("build_county_lookup", "prepare_loan_extract"),
+    "opportunity_mart": _MODEL_STEPS,
+    "check_status": (*_MODEL_STEPS, "panel_quality_checks", "lending_quality_checks", "mart_quality_checks"),
+}
+
+
+def skipped_layers(skip) -> set[str]:
+    """Layers that keep their old contents when the named steps or layers are skipped.
+
+    A layer is replaced as a whole, so it is left alone when any of its steps is skipped.
+    """
+    known = set(LAYER_STEPS).union(*LAYER_STEPS.values())
+    if unknown := set(skip) - known:
+        raise ValueError(f"unknown steps to skip: {', '.join(sorted(unknown))}; steps are {', '.join(sorted(known))}")
+    return {layer for layer, steps in LAYER_STEPS.items() if {layer, *steps} & set(skip)}
 
 
 def run_refresh(
@@ -35,9 +53,11 @@ def run_refresh(
     config: PipelineConfig = PipelineConfig(),
     skip=(),
 ) -> DataFrame:
-    """Run the refresh; returns (layer, row_count) for every layer written in this run."""
-    if unknown := set(skip) - set(LAYERS):
-        raise ValueError(f"unknown steps to skip: {', '.join(sorted(unknown))}; steps are {', '.join(LAYERS)}")
+    """Run the refresh; returns (layer, row_count) for every layer written in this run.
+
+    ``skip`` names steps or layers to leave out (see ``skipped_layers``).
+    """
+    skip = skipped_layers(skip)
     configure(spark)
     started = datetime.now()
     written = []
@@ -63,15 +83,15 @@ def run_refresh(
         raw_loans = publish(require_rows(prepared, "loan preparation"), "raw_loans")
     else:
         raw_loans = read_layer(spark, warehouse, "raw_loans")
-    scores = growth_scores(growth_features(stage_panel(raw_panel, spark)), config.growth, config.run_time, keep_features=True)
-    lending = lending_markets(stage_loans(raw_loans, spark), spark, config.run_time)
+    if not {"opportunity_mart", "check_status"} <= skip:
+        # The mart and the checks both read these; each is computed once.
+        features = growth_features(stage_panel(raw_panel, spark))
+        scores = store(growth_scores(features, config.growth, config.run_time, keep_features=True), "growth-scores")
+        lending = store(lending_markets(stage_loans(raw_loans, spark), spark, config.run_time), "lending-markets")
     if "opportunity_mart" not in skip:
-        mart = publish(
-            opportunity_mart(scores, lending, config.opportunity, config.run_time), "opportunity_mart", ["period_id"]
-        )
-    else:
-        mart = read_layer(spark, warehouse, "opportunity_mart")
+        publish(opportunity_mart(scores, lending, config.opportunity, config.run_time), "opportunity_mart", ["period_id"])
     if "check_status" not in skip:
+        mart = read_layer(spark, warehouse, "opportunity_mart")
         public_scores = scores.select(*[c for c in scores.columns if not c.endswith("_prev_qtr")])
         status = check_status(
             panel_checks(public_scores, config.run_time),

@@ -744,46 +744,47 @@ def prototype_spearman(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_target_spearman(spark: SparkSession, folder: str) -> DataFrame:
-    rows = X.modelling_rows(L.staged_panel(spark, folder))
+    rows = X.stored_modelling_rows(L.staged_panel(spark, folder))
     pairs = tuple((f, t) for f in X.MODEL_FEATURES for t in ("next1_pct", "next4_pct"))
     return P.spearman_pairs(rows, (), pairs, "feature", "target")
 
 
 def decile_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Future growth by decile of the prototype YoY score (exact quantile edges, right-closed)."""
-    rows = X.modelling_rows(L.staged_panel(spark, folder)).where(F.col("proto_yoy").isNotNull())
+    rows = X.stored_modelling_rows(L.staged_panel(spark, folder)).where(F.col("proto_yoy").isNotNull())
     edges = P.quantile_edges(rows, "proto_yoy", 10)
     inner = sorted(set(edges[1:-1])) if edges else []
     x = F.col("proto_yoy")
     decile = F.lit(1)
     for e in inner:
         decile = decile + F.when(x > F.lit(e), F.lit(1)).otherwise(F.lit(0))
-    return rows.withColumn("decile", decile.cast("int")).groupBy("decile").agg(
+    rows = rows.withColumn("decile", decile.cast("int"))
+    medians = P.exact_percentiles(rows, ("decile",), "next1_pct", (0.5,)).select("decile", F.col("q")[0].alias("median_next_growth"))
+    return rows.groupBy("decile").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("proto_yoy").alias("mean_score"),
-        F.median("next1_pct").alias("median_next_growth"),
         F.avg("next1_pct").alias("mean_next_growth"),
         F.avg(F.when(F.col("next1_pct") > 0, 1.0).otherwise(0.0)).alias("positive_rate"),
-    )
+    ).join(medians, "decile").select("decile", "rows", "mean_score", "median_next_growth", "mean_next_growth", "positive_rate")
 
 
 def backtest_time_split(spark: SparkSession, folder: str) -> DataFrame:
     from marketscope.operators.backtest import split_summary, time_cut
 
-    rows = X.modelling_rows(L.staged_panel(spark, folder))
+    rows = X.stored_modelling_rows(L.staged_panel(spark, folder))
     return split_summary(rows, spark, time_cut(rows))
 
 
 def regression_backtest(spark: SparkSession, folder: str) -> DataFrame:
     from marketscope.operators.backtest import regression_backtest as fit
 
-    return fit(X.modelling_rows(L.staged_panel(spark, folder)), spark)
+    return fit(X.stored_modelling_rows(L.staged_panel(spark, folder)), spark)
 
 
 def classification_backtest(spark: SparkSession, folder: str) -> DataFrame:
     from marketscope.operators.backtest import classification_backtest as fit
 
-    return fit(X.modelling_rows(L.staged_panel(spark, folder)), spark)
+    return fit(X.stored_modelling_rows(L.staged_panel(spark, folder)), spark)
 
 
 def lender_market_share_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,7 +89,7 @@ def append_history(df: DataFrame, root: str, table: str, run_id: str) -> DataFra
     path = f"{folder}/run_id={run_id}/attempt={attempt}"
     df.write.mode("errorifexists").parquet(path)
     _mark(spark, folder, f"{run_id}__{attempt}")
-    return df.withColumn("run_id", F.lit(run_id))
+    return spark.read.schema(df.schema).parquet(path).withColumn("run_id", F.lit(run_id))
 
 
 def read_history(spark: SparkSession, root: str, table: str) -> DataFrame | None:
@@ -101,14 +101,10 @@ def read_history(spark: SparkSession, root: str, table: str) -> DataFrame | None
         latest[run_id] = max(latest.get(run_id, attempt), attempt)
     if not latest:
         return None
-    frames = [
-        spark.read.parquet(f"{folder}/run_id={rid}/attempt={att}").withColumn("run_id", F.lit(rid))
-        for rid, att in sorted(latest.items())
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    paths = [f"{folder}/run_id={rid}/attempt={att}" for rid, att in sorted(latest.items())]
+    # The folders' names give run_id; the schema keeps it a string, so "007" stays as it is.
+    schema = spark.read.parquet(paths[-1]).schema.add("run_id", "string").add("attempt", "string")
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).drop("attempt")
 
 
 def new_export_path(spark: SparkSession, name: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketscope.functions.bands import band
 from marketscope.functions.numeric import decimal_blend, pct_change_rounded, round_ratio, weighted_percent
+from marketscope.operators.profiling import exact_percentiles
 from marketscope.functions.text import base_key, clean_amount, clean_key, exact_key, parse_date, sector_from_naics
 
 
@@ -78,3 +79,15 @@ def test_average_ranks_match_brute_force(spark):
         below = sum(1 for x in values if x < v)
         ties = sum(1 for x in values if x == v)
         assert rank == below + (ties + 1) / 2
+
+
+def test_percentiles_by_position_equal_the_aggregate(spark):
+    # Ties, a lone value, a group of NULLs and a NULL group; few ranges, so that groups span several.
+    rows = [("a", float(k * k % 37)) for k in range(200)] + [("b", 4.5), ("c", None), (None, 1.0), (None, 2.0), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = (0.0, 0.01, 0.25, 0.5, 0.9, 1.0)
+    got = {r["g"]: (r["n"], r["q"]) for r in exact_percentiles(df, ("g",), "x", probs, buckets=8).collect()}
+    whole = df.groupBy("g").agg(F.count("x").alias("n"), F.percentile("x", F.array(*map(F.lit, probs))).alias("q"))
+    want = {r["g"]: (r["n"], r["q"] or [None] * len(probs)) for r in whole.collect()}
+    assert got == want
+    assert exact_percentiles(df.limit(0), ("g",), "x", probs).count() == 0
