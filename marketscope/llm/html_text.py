@@ -2,8 +2,9 @@
 
 A page is read as a stream of block tags and texts. Repetitions in it are folded into groups, and the
 streams of all pages of a host are aligned one after another: what only some pages have becomes optional,
-what repeats becomes a repeated group, and texts become slots. The result is the host's wrapper, a
-regular expression without alternatives. Its slots are judged once by their place in the page and by
+what repeats becomes a repeated group, and texts become slots, each named after the elements it stands in,
+so that only texts of like places are aligned. The result is the host's wrapper, a regular expression
+without alternatives. Its slots are judged once by their place in the page and by
 the text, links and variation found in them across all pages; every page is then read through them.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
 from zlib import crc32
 
@@ -45,9 +46,18 @@ _TOP = frozenset(["header", "masthead"])
 _LONGEST_GROUP = 12
 
 
+def _last(path: list[str], tags: Collection[str]) -> int:
+    """Where the innermost open element with one of ``tags`` is; the path's length if there is none."""
+    return next((k for k in range(len(path) - 1, -1, -1) if path[k].split(".")[0] in tags), len(path))
+
+
 def read_blocks(page: str) -> tuple[list[str], list[tuple[str, int]]]:
-    """The page's stream of block tags, ``#`` for each text, and the texts with their linked characters."""
+    """The page's stream of block tags and texts, and the texts with their linked characters.
+
+    A text is ``#`` and the open elements around it, an end tag ``/`` and the element that it closes.
+    """
     stream: list[str] = []
+    path: list[str] = []
     texts: list[tuple[str, int]] = []
     parts: list[str] = []
     linked = link = at = 0
@@ -56,7 +66,7 @@ def read_blocks(page: str) -> tuple[list[str], list[tuple[str, int]]]:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            stream.append("#")
+            stream.append("#" + "/".join(path))
             texts.append((text, min(linked, len(text))))
         parts, linked = [], 0
 
@@ -76,12 +86,15 @@ def read_blocks(page: str) -> tuple[list[str], list[tuple[str, int]]]:
             continue
         close()
         if found["end"]:
-            if tag not in _MARKS:
-                stream.append(f"/{tag}")
+            if tag not in _MARKS and (opened := _last(path, (tag,))) < len(path):
+                stream.append(f"/{path[opened]}")
+                del path[opened:]
             continue
         names = " ".join(x.strip("\"'") for x in _NAMES.findall(found["attributes"] or "")).lower()
         words = sorted({x for x in re.split(r"[^a-z]+", names) if x})
         stream.append(".".join([tag, *words]))
+        if tag not in _MARKS:
+            path.append(stream[-1])
     parts.append(page[at:])
     close()
     return stream, texts
@@ -92,10 +105,10 @@ def _shape(items: list) -> str:
 
 
 def fold(stream: list[str]) -> tuple[list, list[int]]:
-    """Fold repetitions into groups ``["+", ...]``; also the place among the ``#`` left of each text."""
+    """Fold repetitions into groups ``["+", ...]``; also the place among the slots left of each text."""
     items: list = list(stream)
     texts = iter(range(len(stream)))
-    held: list = [[[next(texts)]] if x == "#" else [] for x in items]  # by item: texts of each # in it
+    held: list = [[[next(texts)]] if x[0] == "#" else [] for x in items]  # by item: texts of each slot in it
     shapes = [_shape([x]) for x in items]
     for size in range(1, _LONGEST_GROUP + 1):
         at = 0
@@ -118,7 +131,7 @@ def fold(stream: list[str]) -> tuple[list, list[int]]:
 
 
 def _count(items: list) -> int:
-    return sum(_count(x[1:]) if isinstance(x, list) else x == "#" for x in items)
+    return sum(_count(x[1:]) if isinstance(x, list) else x[0] == "#" for x in items)
 
 
 def _with_groups(items: list, other: list) -> list:
@@ -137,7 +150,7 @@ def _bare(item: str | list) -> list:
 
 
 def align(wrapper: list, page: list) -> tuple[list, list[int], list[int]]:
-    """The wrapper that also matches ``page``, and the new place of every ``#`` of both."""
+    """The wrapper that also matches ``page``, and the new place of every slot of both."""
     wrapper, page = _with_groups(wrapper, page), _with_groups(page, [y for x in wrapper for y in _bare(x)])
     plain = [_shape(_bare(x)) for x in wrapper]
     merged: list = []
@@ -161,23 +174,13 @@ def align(wrapper: list, page: list) -> tuple[list, list[int], list[int]]:
 
 
 def slot_places(wrapper: list) -> list[tuple[str, ...]]:
-    """The open elements around each text slot."""
+    """The elements around each text slot."""
     around: list[tuple[str, ...]] = []
-    path: list[str] = []
-
-    def walk(items: list) -> None:
-        for item in items:
-            if isinstance(item, list):
-                walk(item[1:])
-            elif item == "#":
-                around.append(tuple(path))
-            elif item[0] == "/":
-                while item[1:] in (x.split(".")[0] for x in path) and path.pop().split(".")[0] != item[1:]:
-                    pass
-            elif item.split(".")[0] not in _MARKS:
-                path.append(item)
-
-    walk(wrapper)
+    for item in wrapper:
+        if isinstance(item, list):
+            around += slot_places(item[1:])
+        elif item[0] == "#":
+            around.append(tuple(item[1:].split("/")) if item[1:] else ())
     return around
 
 
@@ -291,8 +294,9 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
                     _, old, new = align(json.loads(wrapper), items)
                     main = main_slots(json.loads(wrapper), [[a, b, low != high] for a, b, low, high in json.loads(facts)])
                     role = dict(zip(old, main))
-                    own = main_slots(items, [[1, 0, True]] * _count(items))
-                    chosen[shape] = [role.get(place, own[k]) for k, place in enumerate(new)]
+                    # A text that isn't aligned counts if others in the same elements do.
+                    known = {path for path, ok in zip(slot_places(json.loads(wrapper)), main) if ok}
+                    chosen[shape] = [role.get(place, path in known) for place, path in zip(new, slot_places(items))]
                 found.append("\n\n".join(t for place, (t, _) in zip(places, texts) if chosen[shape][place]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("url"), pa.array(found, pa.string()), pa.array(map(len, found), pa.int64())],

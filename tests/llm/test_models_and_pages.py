@@ -88,6 +88,14 @@ def test_main_text_of_pages(spark):
     assert found[200].text == found[201].text == "" and found[None].text.startswith("Title x")
 
 
+def test_article_after_adverts_of_different_elements(spark):
+    kinds = ["<div class=ad>Buy</div>", "<div class=promo>Join</div>", "<section class=sponsor>Try</section>", ""]
+    page = "<body>{0}<article><p>First {1}.</p>{0}<p>Second {1}.</p></article><footer>Host</footer>"
+    rows = [(k, "http://one.example/", page.format(kinds[k % 4], k)) for k in range(12)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"First {k}.\n\nSecond {k}." for k in range(12)}
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     first, _ = html_text.fold(["ul", "li", "#", "li", "#", "/ul", "p", "#"])
     second, _ = html_text.fold(["ul", "li", "#", "/ul", "div", "#", "/div", "p", "#"])
