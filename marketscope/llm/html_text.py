@@ -34,6 +34,15 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 #: Blocks whose end tag may be left out; a new block ends them.
 _MARKS = frozenset("p li dt dd tr td th option thead tbody tfoot hr input link meta base col source embed".split())
+_VOID = frozenset("hr input link meta base col source embed".split())
+#: What a new block ends, and the elements beyond which it ends nothing.
+_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
+    "tr": (("tr",), ("table",)),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot"), ("table",))),
+}
 _MAIN = frozenset(["article", "main"])
 #: Elements, and words in class, id or role names, of what surrounds or interrupts an article.
 _ASIDE = frozenset("nav aside footer form button dialog menu head".split())
@@ -41,14 +50,25 @@ _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
     "disclaimer disqus footer form login menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promotion "
     "related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split())
+#: Those that may hold more text than the article, or articles of their own, without being the layout around it.
+_APART = frozenset("nav aside footer button dialog menu head comment comments disqus respond related".split())
 #: These frame the page, but may hold the title within an article.
 _TOP = frozenset(["header", "masthead"])
 _LONGEST_GROUP = 12
 
 
-def _last(path: list[str], tags: Collection[str]) -> int:
-    """Where the innermost open element with one of ``tags`` is; the path's length if there is none."""
-    return next((k for k in range(len(path) - 1, -1, -1) if path[k].split(".")[0] in tags), len(path))
+def _last(path: list[str], tags: Collection[str], within: Collection[str] = ()) -> int:
+    """Where the innermost open element with one of ``tags`` is; the path's length if there is none.
+
+    Elements around one of ``within`` don't count.
+    """
+    for k in range(len(path) - 1, -1, -1):
+        tag = path[k].split(".")[0]
+        if tag in tags:
+            return k
+        if tag in within:
+            break
+    return len(path)
 
 
 def read_blocks(page: str) -> tuple[list[str], list[tuple[str, int]]]:
@@ -86,15 +106,21 @@ def read_blocks(page: str) -> tuple[list[str], list[tuple[str, int]]]:
             continue
         close()
         if found["end"]:
-            if tag not in _MARKS and (opened := _last(path, (tag,))) < len(path):
+            opened = _last(path, (tag,), _ENDS[tag][1] if tag in _ENDS else ())
+            if opened < len(path) and tag not in _MARKS:
                 stream.append(f"/{path[opened]}")
-                del path[opened:]
+            del path[opened:]
             continue
         names = " ".join(x.strip("\"'") for x in _NAMES.findall(found["attributes"] or "")).lower()
         words = sorted({x for x in re.split(r"[^a-z]+", names) if x})
         stream.append(".".join([tag, *words]))
-        if tag not in _MARKS:
-            path.append(stream[-1])
+        if tag in _VOID:
+            continue
+        if path and path[-1].split(".")[0] == "p":
+            path.pop()
+        if tag in _ENDS:
+            del path[_last(path, *_ENDS[tag]):]
+        path.append(stream[-1])
     parts.append(page[at:])
     close()
     return stream, texts
@@ -184,38 +210,68 @@ def slot_places(wrapper: list) -> list[tuple[str, ...]]:
     return around
 
 
-def _surrounds(path: tuple[str, ...]) -> bool:
-    """Whether a place belongs to menus, notices, adverts and the like."""
-    inside = False
-    for element in path:
+def _asides(path: tuple[str, ...]) -> list[tuple[str, ...]]:
+    """The elements of a place, each with those around it, that look like menus, notices, adverts and the like."""
+    inside, found = False, []
+    for k, element in enumerate(path):
         tag, *names = element.split(".")
         inside |= tag in _MAIN or "main" in names
         if tag in _MAIN or tag in ("html", "body"):
             continue
-        if tag in _ASIDE or _ASIDE_NAMES & set(names) or not inside and (tag in _TOP or _TOP & set(names)):
-            return True
-    return False
+        if tag in _ASIDE or _ASIDE_NAMES & set(names) or not inside and tag not in _MARKS and (tag in _TOP or _TOP & set(names)):
+            found.append(path[: k + 1])
+    return found
 
 
-def main_slots(wrapper: list, facts: list[list[int]]) -> list[bool]:
-    """Which slots hold main text; ``facts`` has each slot's characters, linked ones and variation.
+def _in_article(path: tuple[str, ...]) -> bool:
+    return any(x.split(".")[0] in _MAIN or "main" in x.split(".")[1:] for x in path)
+
+
+def _free_main(around: list[tuple[str, ...]], free: list[bool], facts: list[list[int]]) -> list[bool]:
+    """Which of the free slots hold main text.
 
     If the site marks its articles, their slots count, else those in the element with the most text
     that varies between pages and isn't mostly links.
     """
-    around = slot_places(wrapper)
-    free = [not _surrounds(path) for path in around]
-    marked = [ok and any(x.split(".")[0] in _MAIN or "main" in x.split(".")[1:] for x in path) for ok, path in zip(free, around)]
+    marked = [ok and _in_article(path) for ok, path in zip(free, around)]
     if any(marked):
         return marked
+    blocks = [tuple(x for x in path if x.split(".")[0] not in _MARKS) for path in around]
     weight: dict[tuple[str, ...], int] = {}
-    for ok, path, (characters, linked, varied) in zip(free, around, facts):
+    for ok, path, (characters, linked, varied) in zip(free, blocks, facts):
         if ok and 2 * linked < characters and varied:
             weight[path] = weight.get(path, 0) + characters
     if not weight:
         return free
     top = max(weight, key=lambda p: (weight[p], p))
-    return [ok and path[: len(top)] == top and 2 * f[1] < max(1, f[0]) for ok, path, f in zip(free, around, facts)]
+    return [ok and path[: len(top)] == top and 2 * f[1] < max(1, f[0]) for ok, path, f in zip(free, blocks, facts)]
+
+
+def main_slots(wrapper: list, facts: list[list[int]]) -> list[bool]:
+    """Which slots hold main text; ``facts`` has each slot's characters, linked ones and variation.
+
+    Slots in menus, notices, adverts and the like don't. But a form around the whole page or a
+    "layout with-sidebar" only looks like one of these: elements that hold several times the text
+    found outside of them are the layout around the article.
+    """
+    around = slot_places(wrapper)
+    asides = [_asides(path) for path in around]
+    some = any(varied for _, _, varied in facts)
+    text = [characters if 2 * linked < characters and (varied or not some) else 0 for characters, linked, varied in facts]
+    layouts: set[tuple[str, ...]] = set()
+    while True:
+        main = _free_main(around, [layouts.issuperset(found) for found in asides], facts)
+        held = sum(n for n, ok in zip(text, main) if ok)
+        closed: dict[tuple, int] = {}  # text by whether none of the elements stands apart, and the elements
+        for path, found, n in zip(around, asides, text):
+            left = tuple(x for x in found if x not in layouts)
+            usual = not any(_APART & set(x[-1].split(".")) for x in left)
+            if left and n and (usual or not held and _in_article(path[len(left[-1]):])):
+                closed[usual, left] = closed.get((usual, left), 0) + n
+        top = max(closed, key=lambda x: (x[0], closed[x], x), default=None)
+        if not top or closed[top] <= 4 * held:
+            return main
+        layouts.update(top[1])
 
 
 def host_of(url: Column) -> Column:
@@ -292,11 +348,16 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
                     if len(chosen) > 20_000:
                         chosen.clear()
                     _, old, new = align(json.loads(wrapper), items)
-                    main = main_slots(json.loads(wrapper), [[a, b, low != high] for a, b, low, high in json.loads(facts)])
-                    role = dict(zip(old, main))
+                    known = [[a, b, low != high] for a, b, low, high in json.loads(facts)]
+                    main = main_slots(json.loads(wrapper), known)
+                    role, size = dict(zip(old, main)), {place: f[:2] for place, f in zip(old, known)}
                     # A text that isn't aligned counts if others in the same elements do.
-                    known = {path for path, ok in zip(slot_places(json.loads(wrapper)), main) if ok}
-                    chosen[shape] = [role.get(place, path in known) for place, path in zip(new, slot_places(items))]
+                    places_known = {path for path, ok in zip(slot_places(json.loads(wrapper)), main) if ok}
+                    # Only some of a site's pages, or a single one, may have a layout around their article.
+                    own = main_slots(items, [[*size.get(place, (1, 0)), True] for place in new])
+                    chosen[shape] = [
+                        role.get(place, path in places_known) or ok and _in_article(path)
+                        for place, path, ok in zip(new, slot_places(items), own)]
                 found.append("\n\n".join(t for place, (t, _) in zip(places, texts) if chosen[shape][place]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("url"), pa.array(found, pa.string()), pa.array(map(len, found), pa.int64())],

@@ -96,6 +96,23 @@ def test_article_after_adverts_of_different_elements(spark):
     assert {r.page_id: r.text for r in found} == {k: f"First {k}.\n\nSecond {k}." for k in range(12)}
 
 
+def test_elements_around_an_article_are_no_asides(spark):
+    article = "<article><h1>Title {0}</h1><p>The text of page {0} is here.<p class=notice>Read our terms<p>More of {0}."
+    article += "<table><tr><td class=advert>Buy<td>Cell {0}</table></article>"
+    aside = "<div class=sidebar><article>Teaser {0}</article></div>"
+    comments = "<section class=comments><article>A long answer to {0}, " + "word " * 90 + "</article></section>"
+    pages = {
+        "plain": article + aside + comments, "layout": "<div class='layout with-sidebar'>" + article + aside + "</div>" + comments,
+        "form": "<form id=all><nav><a href=/>Start</a></nav>" + article + "</form>",
+        "bare": "<form><div class=content><p>The text of page {0} is here.</div><div class=widget>Clock</div></form>"}
+    rows = [(f"{name}{k}", f"http://{name}.example/", page.format(k)) for name, page in pages.items() for k in range(3)]
+    rows += [(f"mixed{k}", "http://mixed.example/", pages["layout" if k == 5 else "plain"].format(k)) for k in range(9)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()
+    for r in found:
+        k, text = r.page_id[-1], f"The text of page {r.page_id[-1]} is here."
+        assert r.text == (text if r.page_id.startswith("bare") else f"Title {k}\n\n{text}\n\nMore of {k}.\n\nCell {k}"), r.page_id
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     first, _ = html_text.fold(["ul", "li", "#", "li", "#", "/ul", "p", "#"])
     second, _ = html_text.fold(["ul", "li", "#", "/ul", "div", "#", "/div", "p", "#"])
