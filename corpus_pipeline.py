@@ -17,32 +17,50 @@ from marketscope.session import store
 MOST_TOXIC = 0.3
 
 
-def _keep(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """Documents whose number is in ``decided``, with their own columns; rows without one stay."""
-    kept = decided.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").unionByName(docs.where("doc_id is null"))
+_ROW = "corpus_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents, written with a number for each row: ``doc_id`` may be NULL or repeated."""
+    return store(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _keep(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Numbered rows whose number is in ``kept``, without the number."""
+    return rows.join(kept.select(_ROW), _ROW, "left_semi").drop(_ROW)
+
+
+def _keep_first(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """The numbered row with the smallest ``doc_id`` of each group; one without an id only if all are."""
+    members = groups.select(_ROW, F.col(group).alias("group")).join(rows.select(_ROW, "doc_id"), _ROW)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _ROW)
+    return _keep(rows, members.groupBy("group").agg(F.min(order).alias("first")).select(f"first.{_ROW}"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that their most similar labelled examples call toxic."""
-    examples = labelled_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _keep(docs, toxicity.score_toxicity(docs, examples).where(F.col("score") < MOST_TOXIC))
+    rows = _numbered(docs)
+    examples = labelled_documents(rows, spark.read.parquet(f"{sf_dir}/labels.parquet")).withColumnRenamed("doc_id", _ROW)
+    return _keep(rows, toxicity.score_toxicity(rows, examples, key=_ROW).where(F.col("score") < MOST_TOXIC))
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents in no known language: those without a letter."""
-    model = language_id.fit_languages(docs)
-    return _keep(docs, language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN))
+    rows = _numbered(docs)
+    found = language_id.identify(rows, language_id.fit_languages(rows), key=_ROW)
+    return _keep(rows, found.where(~F.col("lang_pred").eqNullSafe(language_id.UNKNOWN)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of equal texts."""
-    return _keep(docs, exact_dedup.duplicate_groups(docs).where("kept"))
+    rows = _numbered(docs)
+    return _keep_first(rows, exact_dedup.duplicate_groups(rows, key=_ROW), "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80 % of their five-word shingles."""
-    return _keep(docs, near_dedup.near_duplicates(docs).where("kept"))
+    rows = _numbered(docs)
+    return _keep_first(rows, near_dedup.near_duplicates(rows, key=_ROW), "component_id")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketscope.llm import bpe, exact_dedup, fingerprints, near_dedup, packing, token_files, tokens
 from marketscope.llm.components import components
 
@@ -161,6 +162,23 @@ def test_near_duplicates_of_a_family_in_many_blocks(spark, monkeypatch):
     assert {r.component_id for r in found} == {0} and sum(r.kept for r in found) == 1
 
 
+def test_corpus_filters_decide_by_row(spark, tmp_path):
+    """The insults are made up: any word with the stem ``grunk`` is one."""
+    draw = random.Random(6)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(240)]
+    clean, toxic = texts[:200], [f"{text} grunk grunker grunk" for text in texts[200:]]
+    labels = [(k, int(k >= 200)) for k in range(240)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    known = [(k, text, "aa") for k, text in enumerate(clean + toxic)]
+    odd = [(None, "grunk grunker", None), (300, "grunk grunker", None), (300, "34 +", None), (None, "12 +", None), (None, clean[7], None), (5, clean[5], "aa")]
+    odd += [(None, "only here", None), (None, "only  here", None), (None, clean[9] + " more", None)]
+    docs = spark.createDataFrame(known + odd, "doc_id long, text string, lang string")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path))
+    found = sorted((r.doc_id if r.doc_id is not None else -1, " ".join(r.text.split())) for r in docs.collect())
+    assert docs.columns == ["doc_id", "text", "lang"] and found == [(-1, "only here"), *enumerate(clean)]
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     edges = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
