@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketscope.llm.batches import bounded, text_of
 from marketscope.llm.wordhash import text_bytes
+from marketscope.session import store
 
 UNKNOWN = "und"
 _SLOTS = 1 << 16
@@ -89,19 +90,20 @@ class LanguageModel:
 
 
 def fit_languages(examples: DataFrame, text: str = "text", language: str = "lang", per_language: int = 600, most_languages: int = 200) -> LanguageModel:
-    """Fit on about ``per_language`` examples of each of the ``most_languages`` commonest languages.
+    """Fit on up to ``per_language`` different texts of each of the ``most_languages`` commonest languages.
 
-    Examples are picked by a hash of their text, so the pick is the same in every run. Examples without
-    a language or a letter are left out; at least one other must remain.
+    Those with the smallest hashes are picked, so the pick is the same in every run. Examples without
+    a language or a letter are left out; if no other remains, the model knows no language.
     """
     rows = examples.select(text_of(text).alias("text"), F.col(language).alias("lang")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()}
-    if not sizes:
-        raise ValueError("no example has both a language and a letter")
-    share = F.lit(0.0)
-    for name, n in sizes.items():
-        share = F.when(F.col("lang") == name, min(1.0, per_language / n)).otherwise(share)
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    hashes = store(rows.select("lang", "hash").distinct(), "text-hashes")
+    sizes = hashes.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
+    # Twice as many as needed are ranked, whatever the language's size: the hashes are evenly spread.
+    near = hashes.join(F.broadcast(sizes), "lang").where(F.col("hash") / 2.0**63 + 1 <= F.lit(4.0 * max(per_language, 50)) / F.col("count"))
+    order = Window.partitionBy("lang").orderBy("hash")
+    smallest = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("lang", "hash")
+    picked = rows.join(F.broadcast(smallest), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text")).select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
@@ -109,6 +111,8 @@ def fit_languages(examples: DataFrame, text: str = "text", language: str = "lang
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(bits, pa.binary())], names=["lang", "bits"])
 
     found = sorted((r["lang"], bytes(r["bits"])) for r in picked.mapInArrow(run, "lang string, bits binary").collect())
+    if not found:
+        return LanguageModel([], *(np.zeros(0) for _ in range(3)))
     seen = np.unpackbits(np.frombuffer(b"".join(b for _, b in found), dtype=np.uint8).reshape(len(found), -1), axis=1).astype(bool)
     return LanguageModel.fit(seen, [name for name, _ in found])
 
@@ -117,20 +121,22 @@ def identify(documents: DataFrame, model: LanguageModel, key: str = "doc_id", te
     """The language of every whole text: ``key``, lang_pred, score.
 
     ``score`` is the predicted language's share, 0 to 1. Texts that are NULL or have no letter are
-    ``und`` with score 1. Repeated rows and NULL keys stay.
+    ``und`` with score 1. If the model knows no language, other texts get NULL with score 0. Repeated
+    rows and NULL keys stay.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        languages = model.languages or [None]
         for whole in bounded(batches, "text"):
             for batch in (whole.slice(at, _BLOCK) for at in range(0, whole.num_rows, _BLOCK)):
-                scores = model.scores(np.stack(list(_presence(batch.column("text")))))
+                scores = model.scores(np.stack(list(_presence(batch.column("text"))))) if model.languages else np.zeros((batch.num_rows, 1))
                 best, top = scores.argmax(axis=1), scores.max(axis=1)
                 known = [_has_letter(x) for x in batch.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("key"),
-                    pa.array([model.languages[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), known)], pa.string()),
+                    pa.array([languages[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), known)], pa.string()),
                     pa.array(np.where(known, top, 1.0).astype(np.float64)),
                 ], names=[key, "lang_pred", "score"])
 

@@ -32,6 +32,19 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_languages_of_copied_texts_and_without_examples(spark):
+    draw = random.Random(7)
+    few = [text_of(draw, "aa", 30) for _ in range(3)]
+    rows = [(k, few[k % 3], "aa") for k in range(3000)] + [(k, text_of(draw, "bb", 30), "bb") for k in range(3000, 3050)]
+    table = spark.createDataFrame([*rows, (5000, "12", None)], "doc_id long, text string, lang string")
+    model = language_id.fit_languages(table, per_language=2)
+    assert model.languages == ["aa", "bb"]
+    assert {r.lang_pred for r in language_id.identify(table.where("doc_id < 3000"), model).collect()} == {"aa"}
+    none = language_id.fit_languages(table.where("lang is null"))
+    found = language_id.identify(table.where("doc_id in (0, 5000)"), none).collect()
+    assert {(r.doc_id, r.lang_pred, r.score) for r in found} == {(0, None, 0.0), (5000, "und", 1.0)}
+
+
 def test_toxic_documents_are_found_and_clean_ones_kept(spark):
     """The insults are made up: any word with the stem ``grunk`` is one."""
     draw = random.Random(2)
