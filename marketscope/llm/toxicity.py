@@ -176,7 +176,7 @@ def score_toxicity(documents: DataFrame, examples: DataFrame, key: str = "doc_id
     """
     labelled = examples.select(F.col(key).alias("key"), text_of(text).alias("text"), F.col(label).cast("int").alias("toxic")).where("toxic in (0, 1)")
     once = labelled.groupBy("text").agg(F.min("key").alias("key"), F.max("toxic").alias("toxic"))
-    size = labelled.count()
+    size = labelled.select(F.xxhash64("text")).distinct().count()
     picked = store(once.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * most_examples / max(size, most_examples)), "examples")
     terms = choose_terms(picked)
     rows = documents.select(F.col(key).alias("key"), text_of(text).alias("text"))

@@ -45,6 +45,16 @@ def test_languages_of_copied_texts_and_without_examples(spark):
     assert {(r.doc_id, r.lang_pred, r.score) for r in found} == {(0, None, 0.0), (5000, "und", 1.0)}
 
 
+def test_copied_examples_leave_room_for_others(spark):
+    """The insults are made up: any word with the stem ``grunk`` is one."""
+    draw = random.Random(8)
+    rows = [(k, text_of(draw, "aa", 30) + " grunk" * (k % 5 == 0), int(k % 5 == 0)) for k in range(200)]
+    rows += [(k, rows[1][1], 0) for k in range(1000, 9000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score_toxicity(table.where("doc_id < 200"), table, most_examples=200).collect()
+    assert all((r.score >= 0.3) == (r.doc_id % 5 == 0) for r in found)
+
+
 def test_toxic_documents_are_found_and_clean_ones_kept(spark):
     """The insults are made up: any word with the stem ``grunk`` is one."""
     draw = random.Random(2)
