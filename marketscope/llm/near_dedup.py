@@ -1,9 +1,10 @@
 """Near duplicates: documents whose sets of word shingles overlap almost entirely.
 
 1. Every text becomes the set of hashes of its word runs; equal sets are one class.
-2. Classes are sketched by two collections of eight keys, of three minhashes each. A table of the
-   search pairs a key of the first collection with one of the second: 64 tables from 48 minhashes.
-   Two sets of likeness 0.85 share no table with a chance of one in a thousand; of 0.9, one in 30,000.
+2. Classes are sketched by two collections of keys, of up to three minhashes each. A table of the
+   search pairs a key of the first collection with one of the second. There are as many keys as it takes
+   for two sets just alike enough to share no table with a chance of at most one in a thousand: for a
+   likeness of 0.85 eight in each collection, so 64 tables from 48 minhashes.
 3. In every table row, classes are tied to the smallest one there if their keys agree often enough.
    What hangs together this way is a family, a superset of the near duplicates in it.
 4. Each family's full sets are compared exactly, in blocks of bounded size, and the confirmed links'
@@ -25,38 +26,56 @@ from marketscope.llm.components import components
 from marketscope.llm.wordhash import Words, mix
 from marketscope.session import store
 
-_KEYS, _WIDTH = 8, 3
+_LEAST_KEYS, _MOST_KEYS, _WIDTH = 8, 12, 3
+_MISSED = 0.001
 _BLOCK = 400
-_FACTORS = mix(np.arange(1, 2 * _KEYS * _WIDTH + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
-def _half_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """Two collections of keys for every set (0 for empty ones), each from a few minhashes."""
-    keys = np.zeros((len(sets), 2 * _KEYS), dtype=np.uint64)
+def key_plan(percent: int) -> tuple[int, int]:
+    """Keys in each collection and minhashes in each key, to find pairs of a likeness of ``percent``.
+
+    Keys of more minhashes tie fewer unlike sets, but a low likeness would need too many of them.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be above 0 and at most 100")
+    for width in range(_WIDTH, 0, -1):
+        keys, differ = _LEAST_KEYS, 1 - (percent / 100) ** width
+        while 1 - (1 - differ**keys) ** 2 > _MISSED:
+            keys += 1
+        if keys <= _MOST_KEYS:
+            break
+    return keys, width
+
+
+def _half_keys(sets: list[np.ndarray], count: int, width: int) -> np.ndarray:
+    """Two collections of ``count`` keys for every set (0 for empty ones), each from ``width`` minhashes."""
+    factors = mix(np.arange(1, 2 * count * width + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+    keys = np.zeros((len(sets), 2 * count), dtype=np.uint64)
     filled = [k for k, s in enumerate(sets) if len(s)]
     if not filled:
         return keys
     values = np.concatenate([sets[k] for k in filled])
     starts = np.cumsum([0, *(len(sets[k]) for k in filled[:-1])])
-    for k in range(2 * _KEYS):
-        for factor in _FACTORS[k * _WIDTH: (k + 1) * _WIDTH]:
+    for k in range(2 * count):
+        for factor in factors[k * width: (k + 1) * width]:
             least = np.minimum.reduceat(values * factor, starts)
             keys[filled, k] = mix(keys[filled, k] * np.uint64(31) + least)
     return keys
 
 
-def shingle_sketches(documents: DataFrame, size: int, key: str, text: str) -> DataFrame:
+def shingle_sketches(documents: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
     """key, n_shingles, two hashes of the whole shingle set, and both collections of keys."""
+    count, width = key_plan(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             sets = Words(batch.column("text")).shingle_sets(size)
             sums = np.array([[mix(s ^ np.uint64(salt)).sum(dtype=np.uint64) for salt in (1, 2)] for s in sets], dtype=np.uint64).view(np.int64)
-            offsets = np.arange(len(sets) + 1) * _KEYS
-            halves = _half_keys(sets).view(np.int64)
+            offsets = np.arange(len(sets) + 1) * count
+            halves = _half_keys(sets, count, width).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column("key"), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0].copy()), pa.array(sums[:, 1].copy()),
-                lists(halves[:, :_KEYS].ravel(), offsets, pa.int64()), lists(halves[:, _KEYS:].ravel(), offsets, pa.int64()),
+                lists(halves[:, :count].ravel(), offsets, pa.int64()), lists(halves[:, count:].ravel(), offsets, pa.int64()),
             ], names=["key", "n_shingles", "set1", "set2", "left", "right"])
 
     rows = documents.select(F.col(key).cast("long").alias("key"), text_of(text).alias("text"))
@@ -132,7 +151,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, key:
     words, NULL ones too, and rows without a key are linked with nothing. ``component_id`` is the
     smallest reachable key; the row that bears it is kept, and each repeated row that does.
     """
-    sketches = store(shingle_sketches(documents, size, key, text), "sketches")
+    sketches = store(shingle_sketches(documents, size, percent, key, text), "sketches")
     usable = sketches.where("key is not null and n_shingles > 0")
     classes = usable.groupBy("set1", "set2").agg(F.min(F.struct("key", "left", "right")).alias("first"))
     classes = store(classes.select("set1", "set2", F.col("first.key").alias("id"), "first.left", "first.right"), "classes")

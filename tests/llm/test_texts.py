@@ -154,6 +154,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found[None].component_id is None and found[None].kept
 
 
+@pytest.mark.parametrize("percent", [40, 60, 80, 85])
+def test_pairs_just_alike_enough_share_a_key_of_both_collections(percent):
+    draw, missed = np.random.default_rng(percent), 0
+    for _ in range(2000):
+        values = draw.integers(1, 2**63, 100).astype(np.uint64)
+        rest = (100 - percent) // 2
+        keys = near_dedup._half_keys([values[: 100 - rest], values[rest:]], *near_dedup.key_plan(percent))
+        missed += not all(half.any() for half in np.split(keys[0] == keys[1], 2))
+    assert missed <= 8
+
+
 def test_near_duplicates_of_a_family_in_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_BLOCK", 5)
     base = [f"w{k}" for k in range(100)]
