@@ -45,7 +45,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents in no known language: those without a letter."""
+    """Leave out documents without a letter; text in a language that the model doesn't know stays."""
     rows = _numbered(docs)
     found = language_id.identify(rows, language_id.fit_languages(rows), key=_ROW)
     return _keep(rows, found.where(~F.col("lang_pred").eqNullSafe(language_id.UNKNOWN)))
