@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def text_of(column: str = "text") -> Column:
@@ -44,3 +45,26 @@ def lists(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Arra
 def binaries(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
     """A string or binary array of the bytes of ``data`` cut at ``offsets``."""
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def with_text_columns(
+    documents: DataFrame, add: Callable[..., Sequence[pa.Array]], fields: str, keep: Sequence[str] | None = None, text: str = "text", given: Sequence[str] = (),
+) -> DataFrame:
+    """Columns ``keep`` of ``documents`` (default: all) and new ones computed from whole texts.
+
+    ``add`` turns a string array (NULL read as the empty text), and the arrays of the columns ``given``, into
+    an array for each of ``fields``, a DDL string. New columns replace kept ones of the same name. Rows are neither shuffled nor reordered,
+    so a filter on a new column keeps whole documents without moving them.
+    """
+    new = StructType.fromDDL(fields)
+    keep = [c for c in (documents.columns if keep is None else keep) if c not in new.names]
+    carried = StructType([StructField(f"kept{k}", documents.schema[c].dataType) for k, c in enumerate(keep)])
+    rows = documents.select(
+        *[F.col(f"`{c}`").alias(f"kept{k}") for k, c in enumerate(keep)], text_of(f"`{text}`").alias("text"), *[F.col(f"`{c}`").alias(f"given{k}") for k, c in enumerate(given)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            added = add(*batch.columns[len(keep):])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *added], names=[*carried.names, *new.names])
+
+    return rows.mapInArrow(run, StructType([*carried, *new])).toDF(*keep, *new.names)

@@ -21,13 +21,13 @@ import pyarrow as pa
 import tiktoken
 from tokenizers import pre_tokenizers
 
-from marketscope.llm.wordhash import Spans, mix, text_bytes
+from marketscope.llm.batches import binaries
+from marketscope.llm.wordhash import text_bytes
 
 _LETTER, _NUMBER, _WHITE, _OTHER = 1, 2, 3, 4
 _WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-_MEMO_BITS, _MEMO_IDS = 20, 8_000_000
-#: Masks that keep the first 0..8 bytes of a little-endian 64-bit integer.
-_HEAD_MASKS = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=np.uint64)
+#: Merged words, and ids of them, that a worker remembers before it starts anew.
+_MEMO_WORDS, _MEMO_IDS = 300_000, 8_000_000
 
 
 def take_runs(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -38,6 +38,12 @@ def take_runs(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
     return pool[np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1])]
 
 
+def byte_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans of ``data`` as a binary array."""
+    lengths = ends - starts
+    return binaries(take_runs(data, starts, lengths), np.append(0, np.cumsum(lengths)), pa.binary())
+
+
 class Table:
     """Byte strings by number, stored end to end."""
 
@@ -75,7 +81,6 @@ class Vocabulary:
         for token, i in [*self.ids.items(), *self.special.items()]:
             strings[i] = token
         self.tokens = Table(strings)
-        self.decimals = Table(b"%d," % i for i in range(len(strings)))
         # The whole input is one piece: words are cut before they get here.
         self._merges = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=self.ids, special_tokens={})
 
@@ -302,42 +307,31 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        """Empty the memo of merged words: one slot by hash, whose latest word stays."""
-        size = 1 << _MEMO_BITS
-        self._keys, self._heads = np.zeros(size, dtype=np.uint64), np.zeros(size, dtype=np.uint64)
-        self._starts, self._lengths = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+        """Empty the memo of merged words: where each one's ids lie in the pool, and how many."""
+        self._known: dict[bytes, tuple[int, int]] = {}
         # The lexicon's ids come first, so one pool serves both kinds of words.
         self._used = len(self.lexicon.ids)
         self._ids = np.concatenate([self.lexicon.ids, np.zeros(1 << 16, dtype=np.uint32)])
 
     def _merged(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and length in the pool of the ids of words, by the merges.
-
-        A word is known again by its 64-bit hash and its first eight bytes together.
-        """
-        keys = Spans(data).hashes(starts, ends)
-        padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
-        heads = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))[starts]
-        heads &= _HEAD_MASKS[np.minimum(ends - starts, 8)]
-        slots = (keys >> np.uint64(64 - _MEMO_BITS)).astype(np.int64)
-        begin, length = self._starts[slots], self._lengths[slots]
-        fresh = np.flatnonzero((self._keys[slots] != keys) | (self._heads[slots] != heads) | (length == 0))
-        if len(fresh):
-            _, first, same = np.unique(keys[fresh] ^ mix(heads[fresh]), return_index=True, return_inverse=True)
-            word = fresh[first]
-            blob = data.tobytes()
-            found = [self.vocabulary.merge(blob[a:b]) for a, b in zip(starts[word].tolist(), ends[word].tolist())]
-            sizes = np.array([len(x) for x in found], dtype=np.int64)
-            places = self._used + np.cumsum(sizes) - sizes
-            begin[fresh], length[fresh] = places[same], sizes[same]
-            self._keys[slots[word]], self._heads[slots[word]] = keys[word], heads[word]
-            self._starts[slots[word]], self._lengths[slots[word]] = places, sizes
-            total = self._used + int(sizes.sum())
-            if total > len(self._ids):
-                self._ids = np.concatenate([self._ids[: self._used], np.zeros(2 * total, dtype=np.uint32)])
-            self._ids[self._used: total] = [i for x in found for i in x]
-            self._used = total
-        return begin, length
+        """Start and length in the pool of the ids of words, by the merges: once for each distinct word."""
+        words = byte_words(data, starts, ends).dictionary_encode()
+        fresh: list[int] = []
+        places = []
+        for word in words.dictionary.to_pylist():
+            place = self._known.get(word)
+            if place is None:
+                ids = self.vocabulary.merge(word)
+                place = self._known[word] = (self._used + len(fresh), len(ids))
+                fresh += ids
+            places.append(place)
+        total = self._used + len(fresh)
+        if total > len(self._ids):
+            self._ids = np.concatenate([self._ids[: self._used], np.zeros(2 * total, dtype=np.uint32)])
+        self._ids[self._used: total] = fresh
+        self._used = total
+        begin, length = np.array(places, dtype=np.int64).T
+        return begin[words.indices], length[words.indices]
 
     def _special(self, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int]]:
         """Special tokens in the texts: begin, end and id, none across two rows, none overlapping."""
@@ -358,7 +352,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all rows end to end, and the offset of each row in them (null: empty)."""
-        if self._used > _MEMO_IDS + len(self.lexicon.ids):
+        if len(self._known) > _MEMO_WORDS or self._used > _MEMO_IDS + len(self.lexicon.ids):
             self._forget()
         data, bounds = text_bytes(texts)
         special = self._special(data, bounds)
@@ -386,11 +380,6 @@ class Encoder:
         data, at = self.vocabulary.tokens.join(ids)
         return data, at[offsets]
 
-    def decimals(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Decimal ids, each followed by a comma, and the offset of each row in them."""
-        data, at = self.vocabulary.decimals.join(ids)
-        return data, at[offsets]
-
 
 def ids_crc32(ids: np.ndarray) -> int:
     """CRC-32 of ids as little-endian unsigned 32-bit integers."""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketscope.llm import exact_dedup, fingerprints, html_text, language_id, near_dedup, packing, token_files, tokens, toxicity
+from marketscope.llm import exact_dedup, fingerprints, html_text, infilling, language_id, near_dedup, packing, passages, token_files, tokens, toxicity
 from marketscope.session import work_folder
 
 
@@ -24,11 +24,6 @@ def _remainder(divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % divisor
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a toxicity label: doc_id, text, toxic."""
-    return documents.select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
-
-
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; number of tokens and digests of ids and decoded text."""
     documents = _table(spark, folder, "documents")
@@ -66,9 +61,9 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that are not held out."""
-    documents = _table(spark, folder, "documents")
-    examples = labelled_documents(documents.where(_remainder(4) != 2), _table(spark, folder, "labels"))
-    scored = toxicity.score_toxicity(documents, examples)
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.fit_toxicity(documents, labels.where(_remainder(4) != 2))
+    scored = toxicity.score_toxicity(documents, model, keep=["doc_id"])
     return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "evidence")
 
 
@@ -76,7 +71,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the documents that are not held out."""
     documents = _table(spark, folder, "documents")
     model = language_id.fit_languages(documents.where(_remainder(3) != 1))
-    return language_id.identify(documents, model).select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+    return language_id.identify(documents, model, keep=["doc_id"]).select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +82,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(_table(spark, folder, "pages"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of 13 words that a document with a smaller number holds too."""
+    cut = passages.without_repeats(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and put back."""
+    made = infilling.restore(infilling.fill_in_middle(_table(spark, folder, "documents")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")

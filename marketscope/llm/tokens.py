@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketscope.llm import bpe
 from marketscope.llm.batches import binaries, bounded, lists, text_of
-from marketscope.llm.wordhash import Spans, text_bytes
+from marketscope.llm.wordhash import text_bytes
 from marketscope.session import store
 
 FREQUENT_WORDS = 30_000
@@ -44,11 +44,8 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
             starts = bpe.word_starts(data, bounds)
             ends = np.append(starts[1:], len(data))[: len(starts)]
             short = ends - starts <= LONGEST_WORD
-            starts, ends = starts[short], ends[short]
-            _, first, n = np.unique(Spans(data).hashes(starts, ends), return_index=True, return_counts=True)
-            sizes = ends[first] - starts[first]
-            words = binaries(bpe.take_runs(data, starts[first], sizes), np.append(0, np.cumsum(sizes)), pa.binary())
-            yield pa.RecordBatch.from_arrays([words, pa.array(n.astype(np.int64))], names=["word", "n"])
+            found = bpe.byte_words(data, starts[short], ends[short]).value_counts()
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], names=["word", "n"])
 
     found = documents.select(text_of(text).alias("text")).mapInArrow(count, "word binary, n long")
     return found.groupBy("word").agg(F.sum("n").alias("n"))

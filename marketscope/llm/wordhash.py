@@ -1,20 +1,18 @@
-"""Vectorised word and shingle hashes over whole Arrow text batches.
+"""Words and word shingles of whole Arrow text batches.
 
-Words are the longest runs of bytes outside space and tab..carriage return, with ``A-Z`` lowered.
-Every hash is a 64-bit value that depends on the word's bytes only, so equal words hash equally in
-any batch, task or run.
+Words are the longest runs of characters outside space and tab..carriage return. Arrow finds the
+distinct words of a batch exactly; each is hashed once, with SipHash, from its own bytes. Equal words
+therefore hash equally in any batch, task or run, and there is no family of words that collide.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_RADIX = np.uint64(0xD6E8FEB86659FD93)
-_RADIX_INVERSE = np.uint64(pow(int(_RADIX), -1, 1 << 64))
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -28,32 +26,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTES = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
-_LOWERED = _BYTES.copy()
-_LOWERED[ord("A"): ord("Z") + 1] = _BYTES[ord("a"): ord("z") + 1]
-_powers: dict[str, np.ndarray] = {}
-
-
-def _power(name: str, radix: np.uint64, size: int) -> np.ndarray:
-    """Powers 0..size-1 of ``radix`` modulo 2**64, kept between batches of one worker."""
-    have = _powers.get(name)
-    if have is None or len(have) < size:
-        have = np.full(max(size, 1 << 16), radix, dtype=np.uint64)
-        have[0] = 1
-        _powers[name] = have = np.cumprod(have, dtype=np.uint64)
-    return have[:size]
-
-
-class Spans:
-    """Hashes of any spans of ``data``: a sum per byte, shifted to the span's begin."""
-
-    def __init__(self, data: np.ndarray, lowered: bool = False):
-        self._running = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum((_LOWERED if lowered else _BYTES)[data] * _power("up", _RADIX, len(data)), out=self._running[1:])
-
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        back = _power("down", _RADIX_INVERSE, len(self._running))[starts]
-        return mix((self._running[ends] - self._running[starts]) * back + (ends - starts).astype(np.uint64))
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit SipHash of each string's bytes."""
+    return pd.util.hash_array(strings.to_numpy(zero_copy_only=False).astype(object), categorize=False)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,28 +41,27 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The words of every row of a text batch: where they lie and which row they belong to."""
+    """The words of every row of a text batch, as numbers into the list of distinct words."""
 
     def __init__(self, texts: pa.Array):
-        data, bounds = text_bytes(texts)
-        inside = ~_SPACE[data]
-        first = inside.copy()
-        first[1:] &= ~inside[:-1]
-        last = inside.copy()
-        last[:-1] &= ~inside[1:]
-        row_starts = bounds[:-1][bounds[:-1] < bounds[1:]]
-        first[row_starts] = inside[row_starts]
-        last[row_starts[1:] - 1] = inside[row_starts[1:] - 1]
-        self.starts = np.flatnonzero(first)
-        self.ends = np.flatnonzero(last) + 1
+        split = pc.ascii_split_whitespace(pa.concat_arrays([texts.fill_null("").cast(pa.large_string())]))
+        words, ends = split.flatten(), np.append(0, np.cumsum(np.asarray(pc.list_value_length(split))))
+        # White space at either end of a text leaves an empty piece there.
+        full = np.asarray(pc.binary_length(words)) > 0
+        coded = words.filter(pa.array(full)).dictionary_encode()
+        self.distinct = coded.dictionary
+        self.codes = np.asarray(coded.indices)
         #: words of row i are those from self.rows[i] to self.rows[i + 1]
-        self.rows = np.searchsorted(self.starts, bounds)
-        self._spans = Spans(data, lowered=True)
+        self.rows = np.append(0, np.cumsum(full))[ends]
+
+    def hashes(self) -> np.ndarray:
+        """One hash a word, with ``A-Z`` lowered."""
+        return string_hashes(pc.ascii_lower(self.distinct))[self.codes]
 
-    def hashes(self, longest: int | None = None) -> np.ndarray:
-        """One hash a word, or one of each word's first ``longest`` bytes."""
-        ends = self.ends if longest is None else np.minimum(self.ends, self.starts + longest)
-        return self._spans.hashes(self.starts, ends)
+    def joined(self, codes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The words of ``codes``, cut at ``offsets``, with one space between those of each run."""
+        words = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), self.distinct.take(pa.array(codes)))
+        return pc.binary_join(words, pa.scalar(" ", pa.large_string()))
 
     def shingle_sets(self, size: int) -> list[np.ndarray]:
         """Per row the sorted distinct hashes of its runs of ``size`` words.

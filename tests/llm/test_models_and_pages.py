@@ -51,7 +51,7 @@ def test_copied_examples_leave_room_for_others(spark):
     rows = [(k, text_of(draw, "aa", 30) + " grunk" * (k % 5 == 0), int(k % 5 == 0)) for k in range(200)]
     rows += [(k, rows[1][1], 0) for k in range(1000, 9000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    found = toxicity.score_toxicity(table.where("doc_id < 200"), table, most_examples=200).collect()
+    found = toxicity.score_toxicity(table.where("doc_id < 200"), toxicity.fit_toxicity(table, table, most_examples=200)).collect()
     assert all((r.score >= 0.3) == (r.doc_id % 5 == 0) for r in found)
 
 
@@ -66,14 +66,34 @@ def test_toxic_documents_are_found_and_clean_ones_kept(spark):
             words.insert(draw.randrange(len(words)), "grunk" + draw.choice(["", "er", "ing", "tha"]))
         rows.append((k, " ".join(words), int(toxic)))
     table = spark.createDataFrame([*rows, (1000, None, None), (None, "grunk grunker", None)], "doc_id long, text string, toxic int")
-    found = {r.doc_id: r for r in toxicity.score_toxicity(table, table.where("doc_id % 2 = 0")).collect()}
+    found = {r.doc_id: r for r in toxicity.score_toxicity(table, toxicity.fit_toxicity(table, table.where("doc_id % 2 = 0"))).collect()}
     held_out = [(k, toxic) for k, _, toxic in rows if k % 2]
     assert all((found[k].score >= 0.3) == bool(toxic) for k, toxic in held_out)
     assert found[1000].score < 0.3 <= found[None].score and found[None].evidence
-    empty = toxicity.score_toxicity(table, table.where("toxic = 0")).agg(F.max("score").alias("top")).first()
+    empty = toxicity.score_toxicity(table, toxicity.fit_toxicity(table, table.where("toxic = 0"))).agg(F.max("score").alias("top")).first()
     assert empty.top < 0.3
 
 
+def test_scores_tell_how_often_such_texts_are_toxic(spark):
+    """Of the texts with the made-up stem ``grunk`` only 85 in 100 are labelled toxic."""
+    draw = random.Random(9)
+    rows = []
+    for k in range(3000):
+        marked = k % 3 == 0
+        text = text_of(draw, "aa", 30) + " grunk" * marked
+        rows.append((k, text, int(marked and draw.random() < 0.85)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").withColumn("score", F.lit("clash"))
+    scored = toxicity.score_toxicity(table, toxicity.fit_toxicity(table, table.where("doc_id % 2 = 0"))).where("doc_id % 2 = 1").collect()
+    for kind in (0, 1):
+        scores, toxic = zip(*((r.score, r.toxic) for r in scored if ("grunk" in r.text) == bool(kind)))
+        assert abs(sum(scores) / len(scores) - sum(toxic) / len(toxic)) < 0.05
+
+
+def test_toxicity_without_rows(spark):
+    table = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    assert toxicity.score_toxicity(table, toxicity.fit_toxicity(table, table)).count() == 0
+
+
 def test_block_search_finds_the_exact_nearest_examples():
     draw = np.random.default_rng(4)
     vectors, dense = [], np.zeros((900, 40))

@@ -31,6 +31,11 @@ def tokenizer():
     return path
 
 
+def thue_morse(a: str, b: str) -> str:
+    """2,048 letters that many hashes modulo a power of two cannot tell from those with a and b swapped."""
+    return "xxxxxxxx" + "".join(b if k.bit_count() % 2 else a for k in range(2048))
+
+
 @pytest.fixture(scope="module")
 def documents(spark):
     rows = [(k, text, "x", k) for k, text in enumerate(ODD)] + [(None, "no number", "x", 1), (3, "a repeated number", None, None)]
@@ -47,6 +52,7 @@ def test_encoder_equals_tokenizers_library_on_random_texts(tokenizer):
     draw = random.Random(5)
     signs = ["'", "s", "re", " ", "  ", "\n", "\t", "1", "x", "É", "the", " of", "-", "…", "　", "字", "'ll", "\r\n", "<|endoftext|>"]
     texts = ODD + ["".join(draw.choices(signs, k=draw.randrange(30))) for _ in range(3000)]
+    texts += [thue_morse("a", "b"), thue_morse("b", "a")]
     encoder = bpe.Encoder(tokenizer, bpe.Lexicon.compile([b" the", b"the", b" then", b"of", b" of"], bpe.load_vocabulary(tokenizer)))
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == reference(tokenizer, texts)
@@ -165,6 +171,12 @@ def test_pairs_just_alike_enough_share_a_key_of_both_collections(percent):
     assert missed <= 8
 
 
+def test_words_that_weak_hashes_confuse_are_not_linked(spark):
+    rows = [(1, thue_morse("a", "b")), (2, thue_morse("b", "a"))]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 2)}
+
+
 def test_near_duplicates_of_a_family_in_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_BLOCK", 5)
     base = [f"w{k}" for k in range(100)]
