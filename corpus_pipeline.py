@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketscope.llm import exact_dedup, language_id, near_dedup, packing, toxicity
-from marketscope.llm.queries import labelled_documents, tokenizer_path
+from marketscope.llm.queries import tokenizer_path
 from marketscope.session import store
 
 #: Documents at or above this toxicity are left out.
@@ -18,6 +18,7 @@ MOST_TOXIC = 0.3
 
 
 _ROW = "corpus_row"
+_FOUND = "corpus_found"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -38,17 +39,22 @@ def _keep_first(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that their most similar labelled examples call toxic."""
-    rows = _numbered(docs)
-    examples = labelled_documents(rows, spark.read.parquet(f"{sf_dir}/labels.parquet")).withColumnRenamed("doc_id", _ROW)
-    return _keep(rows, toxicity.score_toxicity(rows, examples, key=_ROW).where(F.col("score") < MOST_TOXIC))
+    """Leave out documents that their most similar labelled examples call toxic.
+
+    Every whole text is read, however long. NULL and empty ones stay unless most such examples are toxic.
+    """
+    model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    scored = toxicity.score_toxicity(docs, model, score=_FOUND, evidence=f"{_FOUND}_by")
+    return scored.where(F.col(_FOUND) < MOST_TOXIC).select(*docs.columns)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents without a letter; text in a language that the model doesn't know stays."""
-    rows = _numbered(docs)
-    found = language_id.identify(rows, language_id.fit_languages(rows), key=_ROW)
-    return _keep(rows, found.where(~F.col("lang_pred").eqNullSafe(language_id.UNKNOWN)))
+    """Leave out documents without a letter, so NULL and empty texts too.
+
+    Text in a language that the model doesn't know stays.
+    """
+    found = language_id.identify(docs, language_id.fit_languages(docs), language=_FOUND, score=f"{_FOUND}_score")
+    return found.where(~F.col(_FOUND).eqNullSafe(language_id.UNKNOWN)).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
