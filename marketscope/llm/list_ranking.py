@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketscope.session import store
 
 #: Elements of a list that one task follows on its own.
-_SHORT = 1 << 20
+_SHORT = 1 << 17
 
 
 def running(
