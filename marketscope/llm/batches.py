@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def text_of(column: str = "text") -> Column:
@@ -59,12 +59,16 @@ def with_text_columns(
     new = StructType.fromDDL(fields)
     keep = [c for c in (documents.columns if keep is None else keep) if c not in new.names]
     carried = StructType([StructField(f"kept{k}", documents.schema[c].dataType) for k, c in enumerate(keep)])
+    # A text that is kept as it is goes to Python once.
+    again = text in keep and isinstance(documents.schema[text].dataType, StringType)
+    source = f"kept{keep.index(text)}" if again else "text"
     rows = documents.select(
-        *[F.col(f"`{c}`").alias(f"kept{k}") for k, c in enumerate(keep)], text_of(f"`{text}`").alias("text"), *[F.col(f"`{c}`").alias(f"given{k}") for k, c in enumerate(given)])
+        *[F.col(f"`{c}`").alias(f"kept{k}") for k, c in enumerate(keep)], *([] if again else [text_of(f"`{text}`").alias("text")]),
+        *[F.col(f"`{c}`").alias(f"given{k}") for k, c in enumerate(given)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
-            added = add(*batch.columns[len(keep):])
+        for batch in bounded(batches, source):
+            added = add(batch.column(source).fill_null(""), *batch.columns[batch.num_columns - len(given):])
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *added], names=[*carried.names, *new.names])
 
     return rows.mapInArrow(run, StructType([*carried, *new])).toDF(*keep, *new.names)
