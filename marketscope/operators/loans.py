@@ -27,7 +27,7 @@ from marketscope.functions.text import (
 )
 from marketscope.operators.panel import require_columns
 from marketscope.sources.dimensions import sectors as sector_dim
-from marketscope.sources.dimensions import state_aliases, states
+from marketscope.sources.dimensions import state_aliases, states, with_state_names
 
 # The prepared loan table: 26 columns in order.
 PREPARED_LOAN_SCHEMA = (
@@ -115,6 +115,13 @@ def gazetteer_counties(gazetteer: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def county_names(gazetteer: DataFrame, spark: SparkSession) -> DataFrame:
+    """One row per county code: its state, name, and the name as it is compared."""
+    name = F.trim("name")
+    counties = gazetteer_counties(gazetteer).groupBy("county_fips").agg(F.min("state_fips").alias("state_fips"), F.max(name).alias("county_name"))
+    return with_state_names(counties, spark).select("county_fips", "state_fips", "state_abbr", "county_name", clean_key(F.col("county_name")).alias("county_name_clean"))
+
+
 def build_county_lookup(gazetteer: DataFrame) -> DataFrame:
     """Index counties by (state, normalized name) for exact and unambiguous base-name matches.
 

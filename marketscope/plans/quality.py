@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from marketscope.config import DEFAULT_RUN_TIME
 from marketscope.operators import quality as Q
 from marketscope.operators.growth import GROWTH_SCORE_COLUMNS
 from marketscope.operators.mart import opportunity_mart as build_opportunity_mart
+from marketscope.operators.rules import Rule, run_rules
 from marketscope.plans import layers as L
 from marketscope.session import ensure_checkpoint_dir, materialize
-from marketscope.sources.sinks import append_history
+from marketscope.sources.sinks import append_history, publish_layer, warehouse_root
 
 
 def panel_quality_checks(spark: SparkSession, folder: str, checked_at: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -110,3 +112,39 @@ def freshness_summary(
         out = out.unionByName(f)
     stale = F.when(F.col("latest_loaded_at").isNotNull(), F.col("latest_loaded_at") < F.lit(cutoff).cast("timestamp_ntz"))
     return out.withColumn("latest_period_id", F.col("latest_period_id").cast("int")).withColumn("is_stale", stale)
+
+
+#: What staged data must fulfil, by table; any list of rules can take their place.
+STAGED_RULES = {
+    "stage_panel": (
+        Rule("has_rows", "has_rows"),
+        Rule("keys_present", "not_null", Q.MARKET_KEY),
+        Rule("key_unique", "unique", Q.MARKET_KEY),
+        Rule("estabs_not_negative", "not_negative", ("qtrly_estabs",)),
+        Rule("yoy_in_range", "in_range", ("oty_qtrly_estabs_pct_chg",), least=-100, most=100),
+        Rule("target_sector", "allowed", ("qcew_industry_code",), values=("23", "44_45", "52", "54", "56", "62", "72")),
+        Rule("state_coverage", "coverage", ("state_fips",), least=50, period="period_id"),
+        Rule("row_parity", "same_row_count", other="ingest_panel_slices"),
+    ),
+    "stage_loans": (
+        Rule("lender_present", "not_blank", ("lender_name",)),
+        Rule("gross_total_positive", "positive_total", ("gross_approval_amount",)),
+        Rule("mapped_loans_exist", "rows_exist", where="has_state_fips and has_county_fips and county_state_fips_match and has_sector_mapping"),
+    ),
+}
+
+
+def declared_checks(spark: SparkSession, folder: str, rules: Mapping[str, Sequence[Rule]] = STAGED_RULES, warehouse: str | None = None) -> DataFrame:
+    """Check staged tables against declared rules and publish the failing rows as ``quarantine_<table>``.
+
+    ``rules`` names, for each of the tables below, what holds for it. Failed checks never stop the run.
+    """
+    known = {"stage_panel": L.staged_panel, "stage_loans": L.staged_loans, "ingest_panel_slices": L.raw_panel, "prepare_loan_extract": L.raw_loans,
+             "panel_growth_scores": L.panel_growth_scores, "lending_markets": L.lending_markets, "opportunity_mart": L.opportunity_mart}
+    root, found = warehouse or warehouse_root(spark), []
+    for table, listed in rules.items():
+        others = {r.other: known[r.other](spark, folder) for r in listed if r.other}
+        results, failing = run_rules(known[table](spark, folder), listed, others)
+        publish_layer(failing, root, f"quarantine_{table}", "checked")
+        found += [(name, table, status, rows) for name, status, rows in results]
+    return spark.createDataFrame(found, "check_name string, table_name string, check_status string, failed_row_count bigint")

@@ -8,8 +8,6 @@ from the raw files. Checks never stop the run; their results are published like
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from marketscope.operators.panel import ingest_panel_slices, stage_panel
 from marketscope.operators.quality import check_status, lending_checks, mart_checks, panel_checks
 from marketscope.session import configure, store
 from marketscope.sources import tables
-from marketscope.sources.sinks import append_history, publish_layer, read_layer, warehouse_root
+from marketscope.sources.sinks import logged_run, publish_layer, read_layer, warehouse_root
 
 _MODEL_STEPS = ("stage_panel", "stage_loans", "panel_growth_features", "panel_growth_scores", "lending_markets")
 #: Published layers in order, with the steps that each is computed by.
@@ -59,9 +57,15 @@ def run_refresh(
     """
     skip = skipped_layers(skip)
     configure(spark)
-    started = datetime.now()
+    with logged_run(spark, warehouse, "refresh", run_id) as run:
+        written = _refresh_layers(spark, folder, warehouse, run_id, config, skip)
+        run["rows"], run["message"] = sum(rows for _, rows in written), ", ".join(layer for layer, _ in written)
+    return spark.createDataFrame(written, "layer string, row_count bigint")
+
+
+def _refresh_layers(spark: SparkSession, folder: str, warehouse: str, version: str, config: PipelineConfig, skip: set[str]) -> list[tuple]:
+    """Publish all layers but the skipped ones, in order; their names and row counts."""
     written = []
-    version = run_id
 
     def publish(df, layer, partition_by=None):
         publish_layer(df, warehouse, layer, version, partition_by)
@@ -99,13 +103,7 @@ def run_refresh(
             mart_checks(mart, public_scores, config.run_time),
         )
         publish(status, "check_status")
-    finished = datetime.now()
-    log = spark.createDataFrame(
-        [(run_id, started, finished, ",".join(layer for layer, _ in written))],
-        "run_id string, started_at timestamp_ntz, finished_at timestamp_ntz, layers string",
-    )
-    append_history(log.drop("run_id"), warehouse, "run_log", run_id)
-    return spark.createDataFrame(written, "layer string, row_count bigint")
+    return written
 
 
 def full_refresh(spark: SparkSession, folder: str, run_id: str = "refresh", warehouse: str | None = None) -> DataFrame:

@@ -3,13 +3,19 @@
 Every write goes to a fresh attempt folder that no reader looks at. Only after the write job has
 committed does a small commit marker appear (``_commits/<attempt>``); readers follow the newest
 marker. A stopped run therefore leaves the previous contents visible, a rerun publishes a
-complete new attempt, and nothing is ever deleted or overwritten in place.
+complete new attempt, and nothing is ever overwritten in place.
+
+A table whose partitions are replaced one by one keeps a list of them in its marker, so all of them
+switch together and those that stay keep their files. ``retire`` removes superseded versions.
 """
 
 from __future__ import annotations
 
+import contextlib
 import time
 import uuid
+from collections.abc import Iterable, Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +23,12 @@ from pyspark.sql import functions as F
 from marketscope.session import ensure_checkpoint_dir
 
 COMMITS = "_commits"
+RUN_LOG = "run_log"
+#: Spark's name for the partition of rows without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+KEPT_VERSIONS = 3
+#: Attempt folders that this process has written: the only ones it may remove.
+_written: set[str] = set()
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -31,9 +43,16 @@ def new_attempt_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _mark(spark: SparkSession, folder: str, name: str) -> None:
+def _mark(spark: SparkSession, folder: str, name: str, content: str = "") -> None:
+    """Make a commit marker appear, complete with its content."""
     fs, marker = _jvm_fs(spark, f"{folder.rstrip('/')}/{COMMITS}/{name}")
-    fs.create(marker, False).close()
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_drafts/{name}")
+    stream = fs.create(draft, False)
+    stream.write(content.encode())
+    stream.close()
+    fs.mkdirs(marker.getParent())
+    if not fs.rename(draft, marker):
+        raise OSError(f"could not commit {marker}")
 
 
 def _markers(spark: SparkSession, folder: str) -> list[str]:
@@ -56,17 +75,109 @@ def publish_layer(df: DataFrame, root: str, layer: str, version: str, partition_
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _written.add(path)
     _mark(spark, folder, f"{attempt}__{version}")
     return path
 
 
+def _attempt_path(folder: str, marker: str) -> str:
+    attempt, version = marker.split("__", 1)
+    return f"{folder}/v={version}/attempt={attempt}"
+
+
+def partition_paths(spark: SparkSession, root: str, layer: str, marker: str | None = None) -> dict[str, str]:
+    """Where each partition of a table lies now, or did at an earlier ``marker``."""
+    folder = f"{root.rstrip('/')}/{layer}"
+    marks = _markers(spark, folder)
+    if not marks:
+        return {}
+    text = spark.read.text(f"{folder}/{COMMITS}/{marker or marks[-1]}", wholetext=True).first()
+    return dict(line.split("\t") for line in (text[0] if text else "").splitlines())
+
+
+def publish_partitions(df: DataFrame, root: str, layer: str, version: str, column: str, replaced: Iterable) -> None:
+    """Replace the partitions of ``column`` whose values are in ``replaced`` by the rows of ``df``, all at once.
+
+    A value without rows loses its partition. All other partitions keep their files.
+    """
+    spark = df.sparkSession
+    folder = f"{root.rstrip('/')}/{layer}"
+    attempt = new_attempt_id()
+    path = f"{folder}/v={version}/attempt={attempt}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    _written.add(path)
+    fs, written = _jvm_fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(written) if status.isDirectory()]
+    gone = {NO_VALUE if value is None else str(value) for value in replaced}
+    now = {value: old for value, old in partition_paths(spark, root, layer).items() if value not in gone}
+    now |= {name.split("=", 1)[1]: f"{path}/{name}" for name in names}
+    _mark(spark, folder, f"{attempt}__{version}", "\n".join(f"{value}\t{where}" for value, where in sorted(now.items())))
+
+
+def read_partitions(spark: SparkSession, root: str, layer: str) -> DataFrame | None:
+    """All partitions of a table as they are now, or None when it has none."""
+    paths = partition_paths(spark, root, layer)
+    if not paths:
+        return None
+    return spark.read.option("basePath", f"{root.rstrip('/')}/{layer}").parquet(*paths.values()).drop("v", "attempt")
+
+
+def retire(spark: SparkSession, root: str, layer: str, keep: int = KEPT_VERSIONS) -> list[str]:
+    """Let go of all but the newest ``keep`` versions of a table; returns the paths that are left on disk.
+
+    A superseded version can no longer be read by name. Its files are removed if this process wrote
+    them and no kept version lists them; those of earlier processes are returned, for the storage's own
+    clean-up. A stop half way leaves versions that the next call lets go.
+    """
+    folder = f"{root.rstrip('/')}/{layer}"
+    marks = _markers(spark, folder)
+    held = [path for marker in marks[-keep:] for path in partition_paths(spark, root, layer, marker).values()]
+    left = []
+    for marker in marks[:-keep]:
+        path = _attempt_path(folder, marker)
+        if path not in _written:
+            left.append(path)
+        elif not any(x.startswith(f"{path}/") for x in held):
+            fs, old = _jvm_fs(spark, path)
+            fs.delete(_jvm_fs(spark, f"{folder}/{COMMITS}/{marker}")[1], False)
+            fs.delete(old, True)
+            _written.discard(path)
+    return left
+
+
+@contextlib.contextmanager
+def logged_run(spark: SparkSession, root: str, job: str, run_id: str) -> Iterator[dict]:
+    """Log a run with its start, end, status, rows and message, also when it fails or never ends.
+
+    The block may set ``rows`` and ``message`` of the yielded dict. The log holds ``running`` until the run has
+    ended, then ``done`` or ``failed``. Every try has its own row, retried run ids too.
+    """
+    result: dict = {"rows": None, "message": None}
+    entry, started = f"{run_id}.{new_attempt_id()}", datetime.now()
+
+    def write(status: str, finished: datetime | None) -> None:
+        row = spark.createDataFrame(
+            [(job, run_id, started, finished, status, result["rows"], result["message"])],
+            "job string, run string, started_at timestamp_ntz, finished_at timestamp_ntz, status string, row_count bigint, message string")
+        append_history(row, root, RUN_LOG, entry)
+
+    write("running", None)
+    try:
+        yield result
+    except BaseException as error:
+        result["message"] = f"{type(error).__name__}: {error}"[:2000]
+        with contextlib.suppress(Exception):  # the session itself may be what failed
+            write("failed", datetime.now())
+        raise
+    write("done", datetime.now())
+
+
 def current_path(spark: SparkSession, root: str, layer: str) -> str | None:
     folder = f"{root.rstrip('/')}/{layer}"
     marks = _markers(spark, folder)
     if not marks:
         return None
-    attempt, version = marks[-1].split("__", 1)
-    return f"{folder}/v={version}/attempt={attempt}"
+    return _attempt_path(folder, marks[-1])
 
 
 def read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame | None:
