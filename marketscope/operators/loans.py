@@ -1,8 +1,8 @@
 """Loan-level jobs: county lookup, extract preparation and staging.
 
 Loans are the large fact: every step here is a projection, a filter or a broadcast join to a
-lookup whose size is bounded by the number of counties or states, so the loan rows are never
-shuffled before they are aggregated to markets.
+lookup whose size is bounded by the number of counties or states. Loan rows are shuffled once, as
+text and before they are cleaned: an export often arrives as one file that only one task can read.
 """
 
 from __future__ import annotations
@@ -189,7 +189,8 @@ def prepare_loan_extract(
     optionally keeps one project state (``all``, ``us``, ``national`` or blank keep every row).
     Repeated rows stay: the export has no loan id and equal rows are distinct loans.
     """
-    h = harmonize_columns(extract)
+    # Columns that every use of the loans reads; together they differ from loan to loan.
+    h = harmonize_columns(extract).repartition("approval_date", "gross_approval_amount", "naics_code", "project_county")
     raw_initial = F.col("initial_approval_amount")
     raw_current = F.col("current_approval_amount")
     text = {c: blank_to_null(F.col(c)) for c in LOAN_COLUMN_ALIASES}

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from marketscope.operators import exploration as X
-from marketscope.operators.backtest import classification_backtest, regression_backtest, time_cut
+from marketscope.operators.backtest import classification_backtest, regression_backtest, roc_auc, time_cut
 from marketscope.plans import layers, reports
 
 
@@ -77,16 +77,36 @@ def test_regression_backtest_matches_least_squares(spark, rows):
     assert math.isclose(got["r2"], r2, rel_tol=1e-3, abs_tol=1e-4)
 
 
-def test_classification_backtest_held_out_metrics(spark, rows):
+def _auc(scores, labels):
+    """Every positive against every negative."""
+    positive, negative = [s for s, y in zip(scores, labels) if y], [s for s, y in zip(scores, labels) if not y]
+    return sum((a > b) + 0.5 * (a == b) for a in positive for b in negative) / (len(positive) * len(negative))
+
+
+def test_classification_backtest_matches_newton_fit(spark, rows):
     df, data = rows
-    got = classification_backtest(df, spark).first()
     cut = time_cut(df)
-    test = [r for r in data if r["period_id"] >= cut]
-    if got["status"] == "skipped":
-        assert got["accuracy"] is None
-        return
-    assert 0.0 <= got["accuracy"] <= 1.0 and 0.0 <= got["roc_auc"] <= 1.0
-    assert math.isclose(got["base_rate"], float(np.mean([bool(r["next1_positive"]) for r in test])), rel_tol=1e-12)
+    train, test, xtr, xte = _prepared(data, cut)
+    ytr, yte = (np.array([float(r["next1_positive"]) for r in part]) for part in (train, test))
+    got = classification_backtest(df, spark).first()
+    assert (got["status"], got["train_rows"], got["test_rows"]) == ("ok", len(train), len(test))
+    design, weights = np.column_stack([np.ones(len(xtr)), xtr]), np.zeros(xtr.shape[1] + 1)
+    penalty = np.diag([0.0] + [1.0] * xtr.shape[1])
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-design @ weights))
+        weights -= np.linalg.solve(design.T @ (design * (chance * (1 - chance))[:, None]) + penalty, design.T @ (chance - ytr) + penalty @ weights)
+    scores = np.column_stack([np.ones(len(xte)), xte]) @ weights
+    assert math.isclose(got["accuracy"], float(np.mean((scores >= 0) == (yte > 0))), abs_tol=2 / len(test))
+    assert math.isclose(got["roc_auc"], _auc(scores, yte), abs_tol=1e-3)
+    assert math.isclose(got["base_rate"], float(yte.mean()), rel_tol=1e-12)
+
+
+def test_roc_auc_counts_ties_half(spark):
+    draw = np.random.default_rng(1)
+    scores, labels = draw.integers(0, 9, 300) / 10, draw.integers(0, 2, 300)
+    table = spark.createDataFrame([(float(s), int(y)) for s, y in zip(scores, labels)], "score double, label int")
+    assert math.isclose(roc_auc(table), _auc(scores, labels), rel_tol=1e-12)
+    assert roc_auc(table.where("label = 1")) is None
 
 
 def test_approx_percentiles_within_rank_error(spark, oracle_dir):
