@@ -78,9 +78,13 @@ def opportunity_mart(
     lending: DataFrame,
     weights: OpportunityWeights = OpportunityWeights(),
     scored_at: datetime = DEFAULT_RUN_TIME,
+    carried=(),
 ) -> DataFrame:
-    """The 60-column opportunity table: growth, lending, penetration and final scores, tiers."""
-    growth = scores.select(*_GROWTH_CARRIED)
+    """The 60-column opportunity table: growth, lending, penetration and final scores, tiers.
+
+    ``carried`` names further columns of ``scores`` to add at the end.
+    """
+    growth = scores.select(*_GROWTH_CARRIED, *carried)
     df = attach_lending(growth, lending)
     df = df.withColumns({
         "sba_loans_per_100_establishments": safe_ratio(F.col("sba_loan_count") * F.lit(100), F.col("qtrly_estabs")),
@@ -122,4 +126,4 @@ def opportunity_mart(
         "scoring_version": F.lit(weights.version),
         "scored_at": F.lit(scored_at).cast("timestamp_ntz"),
     })
-    return df.select(*MART_COLUMNS)
+    return df.select(*MART_COLUMNS, *carried)

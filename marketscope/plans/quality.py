@@ -15,6 +15,7 @@ from marketscope.operators.mart import opportunity_mart as build_opportunity_mar
 from marketscope.operators.rules import Rule, run_rules
 from marketscope.plans import layers as L
 from marketscope.session import ensure_checkpoint_dir, materialize
+from marketscope.sources import tables
 from marketscope.sources.sinks import append_history, publish_layer, warehouse_root
 
 
@@ -148,3 +149,29 @@ def declared_checks(spark: SparkSession, folder: str, rules: Mapping[str, Sequen
         publish_layer(failing, root, f"quarantine_{table}", "checked")
         found += [(name, table, status, rows) for name, status, rows in results]
     return spark.createDataFrame(found, "check_name string, table_name string, check_status string, failed_row_count bigint")
+
+
+def source_freshness_log(
+    spark: SparkSession, folder: str, run_id: str = "default", checked_at: datetime | None = None, max_lag_days: int = 180, history_root: str | None = None,
+) -> DataFrame:
+    """Log how far each panel sector and the loans have come, and return this run's rows.
+
+    A source is late if the quarter after its latest one ended more than ``max_lag_days`` before the
+    check (default: when a slice was last loaded), else it has gaps if quarters in between are missing. A retried
+    ``run_id`` replaces its own rows in the log.
+    """
+    now = F.lit(checked_at).cast("timestamp_ntz") if checked_at else F.col("last_load").cast("timestamp_ntz")
+    last_load = tables.panel_slices(spark, folder).agg(F.max("loaded_at").alias("last_load"))
+    panel = L.raw_panel(spark, folder).select(
+        F.concat(F.lit("panel "), "industry_code").alias("source_name"), F.lit("quarterly").alias("expected_frequency"), "year", F.col("qtr").alias("quarter"), "loaded_at")
+    loans = L.staged_loans(spark, folder).select(
+        F.lit("loans").alias("source_name"), F.lit("periodic").alias("expected_frequency"), "year", "quarter", F.lit(None).cast("timestamp_ntz").alias("loaded_at"))
+    period = F.col("year") * 4 + F.col("quarter")
+    seen = panel.unionByName(loans).where("source_name is not null and year is not null and quarter is not null").groupBy("source_name", "expected_frequency").agg(
+        F.max(period).alias("latest"), (F.max(period) - F.min(period) + 1 - F.count_distinct(period)).cast("int").alias("skipped_quarters"), F.max("loaded_at").alias("latest_loaded_at"))
+    year, quarter = F.floor((F.col("latest") - 1) / 4).cast("int"), ((F.col("latest") - 1) % 4 + 1).cast("int")
+    next_end = F.last_day(F.add_months(F.make_date(year, quarter * 3, F.lit(1)), 3))
+    rows = seen.join(F.broadcast(last_load)).select(
+        "source_name", "expected_frequency", F.concat_ws(" Q", year, quarter).alias("latest_source_period"), "latest_loaded_at", now.alias("checked_at"), "skipped_quarters",
+        F.when(F.date_diff(now.cast("date"), next_end) > max_lag_days, "late").when(F.col("skipped_quarters") > 0, "gaps").otherwise("fresh").alias("freshness_status"))
+    return append_history(rows, history_root or warehouse_root(spark), "source_freshness", run_id).select("run_id", *rows.columns)

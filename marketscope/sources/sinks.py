@@ -16,6 +16,7 @@ import time
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,7 +111,7 @@ def publish_partitions(df: DataFrame, root: str, layer: str, version: str, colum
     names = [status.getPath().getName() for status in fs.listStatus(written) if status.isDirectory()]
     gone = {NO_VALUE if value is None else str(value) for value in replaced}
     now = {value: old for value, old in partition_paths(spark, root, layer).items() if value not in gone}
-    now |= {name.split("=", 1)[1]: f"{path}/{name}" for name in names}
+    now |= {unquote(name.split("=", 1)[1]): f"{path}/{name}" for name in names}
     _mark(spark, folder, f"{attempt}__{version}", "\n".join(f"{value}\t{where}" for value, where in sorted(now.items())))
 
 
@@ -172,17 +173,28 @@ def logged_run(spark: SparkSession, root: str, job: str, run_id: str) -> Iterato
     write("done", datetime.now())
 
 
-def current_path(spark: SparkSession, root: str, layer: str) -> str | None:
-    folder = f"{root.rstrip('/')}/{layer}"
-    marks = _markers(spark, folder)
-    if not marks:
-        return None
-    return _attempt_path(folder, marks[-1])
+def _current_marker(spark: SparkSession, root: str, layer: str, before: str | None = None) -> str | None:
+    """The newest marker, or the newest of another version than ``before``."""
+    marks = [m for m in _markers(spark, f"{root.rstrip('/')}/{layer}") if before is None or m.split("__", 1)[1] != before]
+    return marks[-1] if marks else None
+
 
+def current_version(spark: SparkSession, root: str, layer: str) -> str | None:
+    marker = _current_marker(spark, root, layer)
+    return marker.split("__", 1)[1] if marker else None
 
-def read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame | None:
-    """The current contents of ``layer``, or None when it was never published."""
-    path = current_path(spark, root, layer)
+
+def current_path(spark: SparkSession, root: str, layer: str, before: str | None = None) -> str | None:
+    marker = _current_marker(spark, root, layer, before)
+    return _attempt_path(f"{root.rstrip('/')}/{layer}", marker) if marker else None
+
+
+def read_layer(spark: SparkSession, root: str, layer: str, before: str | None = None) -> DataFrame | None:
+    """The current contents of ``layer``, or None when it was never published.
+
+    With ``before``, contents published under that version are passed over.
+    """
+    path = current_path(spark, root, layer, before)
     return spark.read.parquet(path) if path else None
 
 
