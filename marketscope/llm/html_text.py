@@ -50,11 +50,15 @@ _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
     "disclaimer disqus footer form login menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promotion "
     "related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split())
+#: Words that say nothing about what an element holds.
+_PLAIN_NAMES = frozenset("area bar block body bottom box btn button card col column container content group header inner inline item large left link links list main outer panel right row section side slot small text title top unit wrap wrapper".split())
 #: Those that may hold more text than the article, or articles of their own, without being the layout around it.
 _APART = frozenset("nav aside footer button dialog menu head comment comments disqus respond related".split())
 #: These frame the page, but may hold the title within an article.
 _TOP = frozenset(["header", "masthead"])
 _LONGEST_GROUP = 12
+#: Groups in which a host's page shapes are merged before they are merged to one.
+_MERGE_GROUPS = (4096, 64)
 
 
 def _last(path: list[str], tags: Collection[str], within: Collection[str] = ()) -> int:
@@ -210,14 +214,20 @@ def slot_places(wrapper: list) -> list[tuple[str, ...]]:
     return around
 
 
-def _asides(path: tuple[str, ...]) -> list[tuple[str, ...]]:
-    """The elements of a place, each with those around it, that look like menus, notices, adverts and the like."""
+def _asides(path: tuple[str, ...], like_text: Collection[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """The elements of a place, each with those around it, that look like menus, notices, adverts and the like.
+
+    In an article a name of several words, such as "share-price", only hints at one: such an element is none if
+    it is among those ``like_text``.
+    """
     inside, found = False, []
     for k, element in enumerate(path):
         tag, *names = element.split(".")
         inside |= tag in _MAIN or "main" in names
         if tag in _MAIN or tag in ("html", "body"):
             continue
+        if inside and tag not in _ASIDE and set(names) - _ASIDE_NAMES - _PLAIN_NAMES and path[: k + 1] in like_text:
+            continue
         if tag in _ASIDE or _ASIDE_NAMES & set(names) or not inside and tag not in _MARKS and (tag in _TOP or _TOP & set(names)):
             found.append(path[: k + 1])
     return found
@@ -255,8 +265,13 @@ def main_slots(wrapper: list, facts: list[list[int]]) -> list[bool]:
     found outside of them are the layout around the article.
     """
     around = slot_places(wrapper)
-    asides = [_asides(path) for path in around]
     some = any(varied for _, _, varied in facts)
+    within: dict[tuple[str, ...], list[int]] = {}  # characters, linked ones and variation by element
+    for path, found in zip(around, facts):
+        for k in range(1, len(path) + 1):
+            within[path[:k]] = [a + b for a, b in zip(within.get(path[:k], (0, 0, 0)), found)]
+    like_text = {path for path, (characters, linked, varied) in within.items() if 2 * linked < characters and (varied or not some)}
+    asides = [_asides(path, like_text) for path in around]
     text = [characters if 2 * linked < characters and (varied or not some) else 0 for characters, linked, varied in facts]
     layouts: set[tuple[str, ...]] = set()
     while True:
@@ -278,9 +293,21 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1), F.lit("")))
 
 
+def _added(rows: list[dict]) -> list[dict]:
+    """Rows of equal wrappers added up."""
+    found: dict[str, dict] = {}
+    for row in rows:
+        facts = json.loads(row["facts"])
+        same = found.setdefault(row["wrapper"], row | {"facts": facts, "pages": 0})
+        if same["pages"]:
+            same["facts"] = [[a + e, b + f, min(c, g), max(d, h)] for (a, b, c, d), (e, f, g, h) in zip(same["facts"], facts)]
+        same["pages"] += row["pages"]
+    return [row | {"facts": _shape(row["facts"])} for row in found.values()]
+
+
 def _merge(rows: list[dict]) -> dict:
     """One wrapper with its facts from several, the commonest first."""
-    rows = sorted(rows, key=lambda r: (-r["pages"], r["wrapper"]))
+    rows = sorted(_added(rows), key=lambda r: (-r["pages"], r["wrapper"]))
     wrapper, facts, pages = json.loads(rows[0]["wrapper"]), json.loads(rows[0]["facts"]), rows[0]["pages"]
     for row in rows[1:]:
         wrapper, mine, theirs = align(wrapper, json.loads(row["wrapper"]))
@@ -299,8 +326,9 @@ _WRAPPER = "host string, wrapper string, facts string, pages long"
 def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """The wrapper of every host: host, wrapper and facts (JSON), pages (how many were aligned).
 
-    All pages take part. Pages of one shape are counted within their tasks first, and shapes are
-    merged in 32 groups a host before the host's own merge, so large hosts don't meet in one task.
+    All pages take part. Pages of one shape are counted within their tasks and then added up. Shapes are
+    merged up a tree, in thousands of groups a host, then a few dozen, then one, so that a large host's
+    pages never meet in one task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -323,8 +351,10 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
         return pa.Table.from_pylist([_merge(table.select(["host", "wrapper", "facts", "pages"]).to_pylist())])
 
     rows = pages.select(host_of(F.col(url)).alias("host"), F.coalesce(page, F.lit("")).alias("html"))
-    found = rows.mapInArrow(run, _WRAPPER).withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(32)))
-    return found.groupBy("host", "part").applyInArrow(merge, _WRAPPER).groupBy("host").applyInArrow(merge, _WRAPPER)
+    found = rows.mapInArrow(run, _WRAPPER)
+    for groups in _MERGE_GROUPS:
+        found = found.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(groups))).groupBy("host", "part").applyInArrow(merge, _WRAPPER)
+    return found.groupBy("host").applyInArrow(merge, _WRAPPER)
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

@@ -139,6 +139,15 @@ def test_article_after_adverts_of_different_elements(spark):
     assert {r.page_id: r.text for r in found} == {k: f"First {k}.\n\nSecond {k}." for k in range(12)}
 
 
+def test_names_of_several_words_only_hint_at_asides(spark):
+    page = "<body><nav><a href=/>Start</a></nav><article><h1>Title {0}</h1><div class='share-price'>It cost {0} crowns.</div><div class='search-results'>Found {0} times.</div>"
+    page += "<section id=login-guide><p>Sign in with key {0}.</section><div class='share-buttons-row'><a href=/s>Share</a></div><div class='ad-box'>Buy {0}</div><p>End {0}.</article>"
+    rows = [(k, "http://one.example/", page.format(k)) for k in range(8)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text.split("\n\n") for r in found} == {
+        k: [f"Title {k}", f"It cost {k} crowns.", f"Found {k} times.", f"Sign in with key {k}.", f"End {k}."] for k in range(8)}
+
+
 def test_elements_around_an_article_are_no_asides(spark):
     article = "<article><h1>Title {0}</h1><p>The text of page {0} is here.<p class=notice>Read our terms<p>More of {0}."
     article += "<table><tr><td class=advert>Buy<td>Cell {0}</table></article>"
