@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from marketscope.plans import catalog, layers, quality
+from marketscope.plans import catalog, layers, published, quality
 from marketscope.sources.catalog import publish_object
-from marketscope.sources.sinks import RUN_LOG, read_history
+from marketscope.sources.sinks import RUN_LOG, read_history, read_layer
 
 
 def test_twelve_objects_by_name(spark, small_dir, tmp_path):
@@ -35,3 +35,13 @@ def test_readers_get_whole_versions(spark, tmp_path, kind):
     assert spark.table(name).count() == 40 and held.schema == spark.table(name).schema
     assert publish_object(spark.range(3).selectExpr("id", "'x' word"), root, name, "wider", kind).columns == ["id", "word"]
     assert not (tmp_path / name / "v=1").exists() or not list((tmp_path / name / "v=1").iterdir())
+
+
+def test_kept_tables_are_replaced_whole(spark, small_dir, tmp_path):
+    for name, build in (("raw_panel", published.raw_panel), ("opportunity_mart", published.opportunity_mart)):
+        rows = getattr(layers, name)(spark, small_dir)
+        for _ in range(2):
+            found = build(spark, small_dir, str(tmp_path))
+            assert found.dtypes == rows.dtypes and found.exceptAll(rows).count() == 0
+            assert read_layer(spark, str(tmp_path), name).count() == rows.count()
+    assert any("period_id=" in str(path) for path in (tmp_path / "opportunity_mart").rglob("*.parquet"))
