@@ -83,18 +83,22 @@ def normalize_header(name: str) -> str:
     return re.sub(r"[^a-z0-9]", "", name.lower())
 
 
+def header_sources(columns, aliases=LOAN_COLUMN_ALIASES) -> dict[str, str | None]:
+    """The header column that each target is read from: the first alias present, or None.
+
+    Headers compare lower-cased with non-alphanumerics removed.
+    """
+    lookup = {normalize_header(col): col for col in columns}
+    return {target: next((lookup[a] for a in names if a in lookup), None) for target, names in aliases.items()}
+
+
 def harmonize_columns(df: DataFrame, aliases=LOAN_COLUMN_ALIASES) -> DataFrame:
     """One column per target, from the first alias present in the header (else NULL).
 
-    Headers compare lower-cased with non-alphanumerics removed. The choice depends on the header
-    only, never on row values.
+    The choice depends on the header only, never on row values.
     """
-    lookup = {}
-    for col in df.columns:
-        lookup[normalize_header(col)] = col
     cols = []
-    for target, names in aliases.items():
-        source = next((lookup[a] for a in names if a in lookup), None)
+    for target, source in header_sources(df.columns, aliases).items():
         value = F.col(f"`{source}`").cast("string") if source else F.lit(None).cast("string")
         cols.append(value.alias(target))
     return df.select(*cols)

@@ -79,6 +79,8 @@ def _closure(names) -> list[str]:
 
 def with_layers(layers, select: str) -> str:
     """``select`` preceded by the CTE chain of the named layers."""
+    if not layers:
+        return select
     ctes = ",\n".join(f"{n} AS (\n{layer_sql(n)}\n)" for n in _closure(layers))
     return f"WITH {ctes}\n{select}"
 
