@@ -58,7 +58,7 @@ def read_panel_slices(
 
 
 def read_loan_extract(spark: SparkSession, path: str) -> DataFrame:
-    """The loan export CSV as text; rows with more fields than the header are dropped.
+    """The loan export CSV as text; rows with more fields than the header are left to ``rejected_rows``.
 
     Quoted fields may contain doubled quotes; a byte-order mark on the first header is removed.
     Short rows are kept with NULLs, as the export pads missing trailing fields; so is a row that only
@@ -76,6 +76,31 @@ def read_loan_extract(spark: SparkSession, path: str) -> DataFrame:
     return raw.where(F.col("_more").isNull()).drop("_more")
 
 
+def rejected_rows(spark: SparkSession, path: str, pad_short_rows: bool = True) -> DataFrame:
+    """Rows of header CSV files that don't have the header's number of fields: source_file, reason and the row's text.
+
+    With ``pad_short_rows`` only over-long rows are listed: exactly those that ``read_loan_extract`` leaves out.
+    Without it, short ones are too: those for which ``load_loans_raw`` stops. All files of ``path`` need the same header.
+    """
+    columns = spark.read.option("header", True).csv(path).columns
+    fields = ", ".join(f"f{k} string" for k in range(len(columns)))
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("record"))
+    header = lines.first()
+    if header is None:
+        return lines.select("source_file", F.lit("").alias("reason"), "record")
+
+    def parsed(schema: str):
+        return F.from_csv("record", schema, {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "wrong"})
+
+    too_long = parsed(f"{fields}, more string")["more"].isNotNull()
+    uneven = parsed(f"{fields}, wrong string")["wrong"].isNotNull()
+    reason = F.when(too_long, "too many fields")
+    if not pad_short_rows:
+        reason = reason.when(uneven, "wrong number of fields")
+    rows = lines.where((F.trim("record") != "") & (F.col("record") != header["record"]))
+    return rows.withColumn("reason", reason).where("reason is not null").select("source_file", "reason", "record")
+
+
 def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
     """A tab- or pipe-delimited gazetteer text file with an upper-cased header row.
 

@@ -26,6 +26,20 @@ def test_short_rows_with_quoted_commas_stay_and_long_ones_go(spark, tmp_path):
     assert landed.read_loan_extract(spark, path).count() == 4
 
 
+def test_read_and_rejected_rows_add_up_to_the_files(spark, tmp_path):
+    lines = ['"Smith, Jones, LLC",100', "One,2,X", "Two,3,Y,", "Three,4,Z,more", ",5,", 'Four,"6,",Z,"a ""b""",c', ""]
+    for name in ("a", "b"):
+        write(tmp_path / f"{name}.csv", "BankName,Amount,City", *lines)
+    path = str(tmp_path)
+    rejected = landed.rejected_rows(spark, path).collect()
+    assert sorted(r.record for r in rejected) == sorted([lines[3], lines[5]] * 2) and {r.reason for r in rejected} == {"too many fields"}
+    assert {os.path.basename(r.source_file) for r in rejected} == {"a.csv", "b.csv"}
+    assert landed.read_loan_extract(spark, path).count() + len(rejected) == 2 * 6
+    uneven = landed.rejected_rows(spark, path, pad_short_rows=False)
+    assert sorted(r.record for r in uneven.collect()) == sorted([lines[0], lines[2], lines[3], lines[5]] * 2)
+    assert landed.rejected_rows(spark, write(tmp_path / "c.txt", "A,B", "1,2"), pad_short_rows=False).isEmpty()
+
+
 def test_rows_of_the_wrong_width_abort_even_a_count(spark, tmp_path):
     path = write(tmp_path / "prepared.csv", "a,b", "1,2,3")
     with pytest.raises(Exception, match="MALFORMED_RECORD|[Mm]alformed"):
