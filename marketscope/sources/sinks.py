@@ -215,16 +215,22 @@ def append_history(df: DataFrame, root: str, table: str, run_id: str) -> DataFra
     return spark.read.schema(df.schema).parquet(path).withColumn("run_id", F.lit(run_id))
 
 
-def read_history(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """Every run's rows from its newest committed attempt, with ``run_id``."""
+def history_paths(spark: SparkSession, root: str, table: str) -> dict[str, str]:
+    """Where the newest committed attempt of each run id lies, in order of run ids."""
     folder = f"{root.rstrip('/')}/{table}"
     latest = {}
     for name in _markers(spark, folder):
         run_id, attempt = name.split("__", 1)
         latest[run_id] = max(latest.get(run_id, attempt), attempt)
-    if not latest:
+    return {rid: f"{folder}/run_id={rid}/attempt={att}" for rid, att in sorted(latest.items())}
+
+
+def read_history(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """Every run's rows from its newest committed attempt, with ``run_id``."""
+    folder = f"{root.rstrip('/')}/{table}"
+    paths = list(history_paths(spark, root, table).values())
+    if not paths:
         return None
-    paths = [f"{folder}/run_id={rid}/attempt={att}" for rid, att in sorted(latest.items())]
     # The folders' names give run_id; the schema keeps it a string, so "007" stays as it is.
     schema = spark.read.parquet(paths[-1]).schema.add("run_id", "string").add("attempt", "string")
     return spark.read.schema(schema).option("basePath", folder).parquet(*paths).drop("attempt")

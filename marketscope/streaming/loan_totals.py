@@ -1,29 +1,38 @@
 """Per-market loan totals kept current while the loan export arrives as a stream.
 
 New export files are read with Structured Streaming. Each micro-batch is prepared and staged like
-the batch job and reduced to per market x lender partial totals. The stored market x lender state
-is split by quarter (one table per ``period_id``): a batch rewrites only the quarters its loans fall
-in, replacing each touched key's row by its updated totals, so the cost of a batch follows the
-quarters it touches rather than the whole history. Spark's checkpoint records which input each
-batch id covered; every quarter table records the last batch id merged into it, so a batch
-replayed after a restart (even one stopped half way through its quarters) is never merged twice.
-Totals do not depend on batch boundaries or row order because they are sums and counts.
+the batch job and reduced to market x lender sums, which are stored as a small table of their own:
+a batch costs what its own rows cost, however long the history is. Once ``MERGED`` tables of one level have
+gathered, they are added up into one of the next level, so a sum is rewritten only as often as there are
+levels (their number grows with the logarithm of the batches), and readers add up few tables.
+
+A table is named by the batches that it covers and counts once it is committed. A batch replayed after a
+restart is known by its number and not added again; an unfinished merge leaves the tables it read as they
+were, and a later batch makes up for it. Totals do not depend on batch boundaries or row order because they
+are sums and counts.
 """
 
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketscope.operators.lending import MARKET_KEY, eligible_loans
 from marketscope.operators.loans import build_county_lookup, prepare_loan_extract, stage_loans
-from marketscope.session import configure, ensure_checkpoint_dir, materialize
+from marketscope.session import configure, ensure_checkpoint_dir
 from marketscope.sources import tables
-from marketscope.sources.sinks import current_path, publish_layer, read_layer
+from marketscope.sources.sinks import append_history, history_paths
 
-STATE = "market_lender_state"
+SUMS = "market_lender_sums"
+SUMS_SCHEMA = (
+    "state_fips string, county_fips string, qcew_industry_code string, year int, quarter int, lender_name string, "
+    "n bigint, gross decimal(38,2), initial decimal(38,2), current decimal(38,2), jobs bigint"
+)
+#: Tables of one level that are added up into one of the next.
+MERGED = 8
 TOTAL_COLUMNS = MARKET_KEY + (
     "sba_loan_count", "sba_gross_approval_amount", "sba_initial_approval_amount",
     "sba_current_approval_amount", "sba_jobs_supported", "active_lender_count",
@@ -43,10 +52,9 @@ def batch_partials(batch: DataFrame, lookup: DataFrame, spark: SparkSession) ->
     )
 
 
-def merge_state(previous: DataFrame | None, partials: DataFrame) -> DataFrame:
-    """Updated market x lender totals: previous state plus this batch, summed by key."""
-    both = partials if previous is None else previous.unionByName(partials)
-    return both.groupBy(*MARKET_KEY, "lender_name").agg(
+def added_up(sums: DataFrame) -> DataFrame:
+    """Market x lender sums of several tables, one row a key."""
+    return sums.groupBy(*MARKET_KEY, "lender_name").agg(
         F.sum("n").cast("bigint").alias("n"),
         F.sum("gross").cast("decimal(38,2)").alias("gross"),
         F.sum("initial").cast("decimal(38,2)").alias("initial"),
@@ -56,7 +64,7 @@ def merge_state(previous: DataFrame | None, partials: DataFrame) -> DataFrame:
 
 
 def market_totals(state: DataFrame) -> DataFrame:
-    """Market rows from the market x lender state."""
+    """Market rows from market x lender sums with one row a key."""
     named = F.col("lender_name").isNotNull()
     return state.groupBy(*MARKET_KEY).agg(
         F.sum("n").cast("bigint").alias("sba_loan_count"),
@@ -69,24 +77,45 @@ def market_totals(state: DataFrame) -> DataFrame:
     ).select(*TOTAL_COLUMNS)
 
 
-def _state_layer(period_id: int) -> str:
-    return f"{STATE}_p{int(period_id)}"
+class Sums(NamedTuple):
+    """A stored table of sums: the batches it covers, how often its rows were merged, and where it lies."""
+
+    first: int
+    last: int
+    level: int
+    path: str
+
+
+def stored_sums(spark: SparkSession, state_root: str) -> list[Sums]:
+    """The tables that together hold every batch once, in order of batches."""
+    found = [Sums(*map(int, name.split("-")), path) for name, path in history_paths(spark, state_root, SUMS).items()]
+    # A merged table begins with the first batch it covers and replaces all tables up to its last.
+    found.sort(key=lambda t: (t.first, -t.last, -t.level))
+    current: list[Sums] = []
+    for table in found:
+        if not current or table.first > current[-1].last:
+            current.append(table)
+    return current
+
+
+def _read(spark: SparkSession, stored: list[Sums]) -> DataFrame:
+    if not stored:
+        return spark.createDataFrame([], SUMS_SCHEMA)
+    return spark.read.schema(SUMS_SCHEMA).parquet(*[table.path for table in stored])
 
 
-def _applied_batch(spark: SparkSession, state_root: str, layer: str) -> int:
-    path = current_path(spark, state_root, layer)
-    if path is None:
-        return -1
-    return int(path.split("/v=")[-1].split("/")[0])
+def _write(sums: DataFrame, state_root: str, first: int, last: int, level: int) -> None:
+    append_history(sums, state_root, SUMS, f"{first:012d}-{last:012d}-{level}")
 
 
-def _state_layers(spark: SparkSession, state_root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(state_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith(STATE + "_p"))
+def merge_sums(spark: SparkSession, state_root: str) -> None:
+    """Add up the newest tables wherever ``MERGED`` neighbours of one level have gathered."""
+    while True:
+        stored = stored_sums(spark, state_root)
+        newest = [table for table in stored[-MERGED:] if table.level == stored[-1].level]
+        if len(newest) < MERGED:
+            return
+        _write(added_up(_read(spark, newest)), state_root, newest[0].first, newest[-1].last, newest[0].level + 1)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -95,16 +124,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookup: DataFrame, state_root: str) -> None:
-    """Merge one micro-batch into the quarter tables it touches (each at most once per batch id)."""
-    partials = materialize(batch_partials(batch, lookup, spark))
-    periods = [r[0] for r in partials.select((F.col("year") * 4 + F.col("quarter")).alias("p")).distinct().collect()]
-    for period in periods:
-        layer = _state_layer(period)
-        if batch_id <= _applied_batch(spark, state_root, layer):
-            continue
-        mine = partials.where(F.col("year") * 4 + F.col("quarter") == F.lit(period))
-        merged = merge_state(read_layer(spark, state_root, layer), mine)
-        publish_layer(merged, state_root, layer, str(batch_id))
+    """Add one micro-batch to the totals, unless it is in them already."""
+    merge_sums(spark, state_root)
+    stored = stored_sums(spark, state_root)
+    if not stored or batch_id > stored[-1].last:
+        _write(batch_partials(batch, lookup, spark), state_root, batch_id, batch_id, 0)
 
 
 def run_stream(
@@ -121,7 +145,7 @@ def run_stream(
     A state folder belongs to the checkpoint it was started with; another one is refused.
     """
     configure(spark)
-    if _state_layers(spark, state_root) and not _exists(spark, checkpoint):
+    if stored_sums(spark, state_root) and not _exists(spark, checkpoint):
         # Batch ids start at 0 again under a new checkpoint and would pass for merged ones.
         raise ValueError(f"{state_root} holds totals of another stream; use its checkpoint, or a new state folder")
     schema = (
@@ -149,24 +173,14 @@ def run_stream(
 
 
 def read_totals(spark: SparkSession, state_root: str) -> DataFrame:
-    """Per-market totals over every quarter table of the state."""
-    frames = [read_layer(spark, state_root, layer) for layer in _state_layers(spark, state_root)]
-    frames = [f for f in frames if f is not None]
-    state = None
-    for f in frames:
-        state = f if state is None else state.unionByName(f)
-    if state is None:
-        empty = "state_fips string, county_fips string, qcew_industry_code string, year int, quarter int"
-        return market_totals(
-            spark.createDataFrame([], empty + ", lender_name string, n bigint, gross decimal(38,2), initial decimal(38,2), current decimal(38,2), jobs bigint")
-        )
-    return market_totals(state)
+    """Per-market totals of all batches so far."""
+    return market_totals(added_up(_read(spark, stored_sums(spark, state_root))))
 
 
 def loan_market_totals_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Stream the loan export of ``folder`` into per-market totals and return the final table.
 
-    ``work_dir`` holds the stream checkpoint and the state table; by default a fresh folder under
+    ``work_dir`` holds the stream checkpoint and the stored sums; by default a fresh folder under
     the session's checkpoint folder.
     """
     root = work_dir or f"{ensure_checkpoint_dir(spark).rstrip('/')}/loan-stream-{uuid.uuid4().hex[:12]}"

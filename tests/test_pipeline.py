@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 
 from marketscope.plans import layers
 from marketscope.plans.refresh import run_refresh
 from marketscope.sources import tables
 from marketscope.sources.sinks import read_layer
 from marketscope.operators.loans import build_county_lookup
+from marketscope.streaming import loan_totals
 from marketscope.streaming.loan_totals import TOTAL_COLUMNS, merge_batch, read_totals, run_stream
 
 
@@ -40,6 +42,31 @@ def test_stream_totals_match_batch_and_survive_restart(spark, small_dir, tmp_pat
     assert _rows(read_totals(spark, str(work / "state")), TOTAL_COLUMNS) == _rows(batch, TOTAL_COLUMNS)
 
 
+def test_a_batch_writes_its_own_rows_and_tables_stay_few(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(loan_totals, "MERGED", 2)
+    lookup = build_county_lookup(tables.county_gazetteer(spark, small_dir))
+    parts = tables.loan_extract(spark, small_dir).randomSplit([1.0] * 4, seed=5)
+    root = str(tmp_path)
+    write = loan_totals.append_history
+    for number, part in enumerate(parts):
+        if number == 2:
+            # The process stops while it adds up the first two tables; then the batch is replayed.
+            def stopped(*_):
+                raise KeyboardInterrupt
+
+            monkeypatch.setattr(loan_totals, "append_history", stopped)
+            with pytest.raises(KeyboardInterrupt):
+                merge_batch(spark, part, number, lookup, root)
+            monkeypatch.setattr(loan_totals, "append_history", write)
+            assert [(t.first, t.last) for t in loan_totals.stored_sums(spark, root)] == [(0, 0), (1, 1)]
+        merge_batch(spark, part, number, lookup, root)
+    assert [(t.first, t.last) for t in loan_totals.stored_sums(spark, root)] == [(0, 1), (2, 2), (3, 3)]
+    merge_batch(spark, parts[3], 3, lookup, root)
+    assert [(t.first, t.last) for t in loan_totals.stored_sums(spark, root)] == [(0, 3)]
+    assert _rows(read_totals(spark, root), TOTAL_COLUMNS) == _rows(layers.lending_markets(spark, small_dir), TOTAL_COLUMNS)
+    assert read_totals(spark, str(tmp_path / "none")).isEmpty()
+
+
 def test_refresh_rerun_gives_same_layers(spark, small_dir, tmp_path):
     wh = str(tmp_path / "wh")
     first = {r["layer"]: r["row_count"] for r in run_refresh(spark, small_dir, wh, "r1").collect()}
