@@ -3,10 +3,12 @@
 A text is a tree: sections between blank lines, paragraphs (lines) in them, and phrases of up to
 five words that end early at a sentence's end. Written as text, a fingerprint is
 
-    <root>|<paragraph>.<paragraph>/<paragraph>...
+    <root>|<section><paragraph><phrases>.<paragraph><phrases>/<section><paragraph><phrases>...
 
-with ``/`` between sections. The root hashes the sections' hashes, they hash their paragraphs' hashes,
-and these hash the whole lines. A paragraph is shown by the 24-bit hashes of its phrases.
+The root hashes the sections' hashes, they hash their paragraphs' hashes, and these hash the whole lines.
+Sections and paragraphs are shown by 32 bits of their hash, in the letters a to p, phrases by 24 bits of
+theirs, in upper-case hexadecimal digits. So two texts can be compared from the root down by their fingerprints
+alone: equal branches are passed over, and edits are found in those that differ.
 """
 
 from __future__ import annotations
@@ -22,17 +24,30 @@ _ROWS_PER_RANGE = 2_000
 _MOST_RANGES = 100_000
 
 
+def _shown(md5: Column) -> Column:
+    """The first 32 bits of a hash in letters that no phrase uses."""
+    return F.translate(F.substring(md5, 1, 8), "0123456789", "ghijklmnop")
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text column (NULL: that of the empty text)."""
-    sections = F.split(F.coalesce(text, F.lit("")), "\n\n", -1)
-    root = F.md5(F.array_join(F.transform(sections, lambda s: F.md5(F.array_join(F.transform(F.split(s, "\n", -1), lambda p: F.md5(p)), ""))), ""))
 
     def phrases(paragraph: Column) -> Column:
         found = F.regexp_extract_all(paragraph, F.lit(_PHRASE), F.lit(0))
         return F.array_join(F.transform(found, lambda x: F.substring(F.lpad(F.hex(F.xxhash64(x)), 16, "0"), 1, 6)), "")
 
-    tree = F.array_join(F.transform(sections, lambda s: F.array_join(F.transform(F.split(s, "\n", -1), phrases), ".")), "/")
-    return F.concat(root, F.lit("|"), tree)
+    def section(leaves: Column) -> Column:
+        return F.struct(F.md5(F.array_join(leaves["hash"], "")).alias("hash"), F.array_join(leaves["shown"], ".").alias("shown"))
+
+    # Each level is a transform of the one below it, so every hash is computed once.
+    leaves = F.transform(
+        F.split(F.coalesce(text, F.lit("")), "\n\n", -1),
+        lambda s: F.transform(
+            F.transform(F.split(s, "\n", -1), lambda p: F.struct(F.md5(p).alias("hash"), p.alias("line"))),
+            lambda p: F.struct(p["hash"].alias("hash"), F.concat(_shown(p["hash"]), phrases(p["line"])).alias("shown"))))
+    tree = F.array(F.transform(leaves, section))
+    return F.transform(tree, lambda t: F.concat(
+        F.md5(F.array_join(t["hash"], "")), F.lit("|"), F.array_join(F.transform(t, lambda s: F.concat(_shown(s["hash"]), s["shown"])), "/")))[0]
 
 
 def _leaves(fingerprint: Column) -> Column:
@@ -46,11 +61,41 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(F.substring_index(left, "|", 1) == F.substring_index(right, "|", 1), 1.0).otherwise(shared)
 
 
-def changed_paragraphs(old: Column, new: Column) -> Column:
-    """Places (from 0, sections read on) of the new text's paragraphs that the old one lacks."""
-    lines = [F.split(F.substring_index(x, "|", -1), "[./]", -1) for x in (old, new)]
-    missing = F.transform(lines[1], lambda p, i: F.when(~F.array_contains(lines[0], p), i))
-    return F.when(F.substring_index(old, "|", 1) == F.substring_index(new, "|", 1), F.array().cast("array<int>")).otherwise(F.filter(missing, lambda i: i.isNotNull()))
+def _unmatched(branches: DataFrame, node: list[str], place: list[str]) -> DataFrame:
+    """Branches (key, side, ``node``, ``place``) of one side without an equal one on the other, or in another order.
+
+    Equal branches are paired in order. ``change`` is removed, added or moved; a moved one has its new place.
+    """
+    numbered = branches.withColumn("nth", F.row_number().over(Window.partitionBy("key", "side", *node).orderBy(*place)))
+    pair = Window.partitionBy("key", *node, "nth")
+    paired = numbered.withColumn("paired", F.count(F.lit(1)).over(pair) == 2)
+    ranked = paired.withColumn("rank", F.row_number().over(Window.partitionBy("key", "side", "paired").orderBy(*place)))
+    in_order = ranked.withColumn("in_order", F.min("rank").over(pair) == F.max("rank").over(pair))
+    change = (
+        F.when(~F.col("paired"), F.when(F.col("side") == "old", "removed").otherwise("added"))
+        .when(~F.col("in_order") & (F.col("side") == "new"), "moved"))
+    return in_order.withColumn("change", change).drop("nth", "rank", "in_order")
+
+
+def differences(pairs: DataFrame, key: str, old: str, new: str) -> DataFrame:
+    """Where two texts differ, found from the fingerprints in columns ``old`` and ``new``: ``key``, change, section, paragraph.
+
+    Texts with equal roots are passed over, then sections that both have; only paragraphs of the others are
+    compared. A removed place counts in the old text, an added or moved one in the new, both from 0. An edited
+    paragraph is removed and added. The break before a paragraph belongs to it. A section moved as a whole has no
+    paragraph number. Different texts differ in at least one place; a NULL fingerprint has none.
+    ``key`` names a pair; pairs that share one, or lack it, are compared as if they were one.
+    """
+    root = [F.substring_index(old, "|", 1), F.substring_index(new, "|", 1)]
+    sides = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), F.substring_index(column, "|", -1).alias("tree")) for side, column in (("old", old), ("new", new))]))
+    trees = pairs.where(root[0] != root[1]).select(F.col(key).alias("key"), sides.alias("s")).select("key", "s.*")
+    sections = trees.select("key", "side", F.posexplode(F.split("tree", "/", -1)).alias("section", "shown"))
+    sections = _unmatched(sections.withColumn("hash", F.substring("shown", 1, 8)), ["hash"], ["section"])
+    moved = sections.where("change = 'moved'").select("key", "change", "section", F.lit(None).cast("int").alias("paragraph"))
+    inner = sections.where("not paired").select("key", "side", "section", F.posexplode(F.split(F.substr("shown", F.lit(9)), r"\.", -1)).alias("paragraph", "shown"))
+    inner = inner.select("key", "side", "section", "paragraph", F.substring("shown", 1, 8).alias("hash"), (F.col("paragraph") == 0).alias("first"))
+    edits = _unmatched(inner, ["hash", "first"], ["section", "paragraph"]).where("change is not null").select("key", "change", "section", "paragraph")
+    return moved.unionByName(edits).withColumnRenamed("key", key)
 
 
 def with_next(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:

@@ -222,8 +222,38 @@ def test_fingerprints_of_edited_texts(documents):
         assert 0 <= row.near_next <= 1 and (row.near_edited == 1 or text != edited)
 
 
-def test_changed_paragraphs_are_located(spark):
-    old, new = "One.\nTwo is here.\n\nThree.", "One.\nTwo was here.\n\nThree.\nFour."
-    row = spark.createDataFrame([(old, new)], "old string, new string").select(
-        fingerprints.changed_paragraphs(fingerprints.fingerprint(F.col("old")), fingerprints.fingerprint(F.col("new"))).alias("places")).first()
-    assert row.places == [1, 3]
+# Pairs of texts made up for the test, and the edits between them: (change, section, paragraph).
+EDITS = [
+    ("One.\nTwo is here.\n\nThree.", "One.\nTwo was here.\n\nThree.\nFour.", {("removed", 0, 1), ("added", 0, 1), ("added", 1, 1)}),
+    ("a\nb\nc\n\nd", "a\nc\n\nd", {("removed", 0, 1)}),
+    ("a\nb b. c c\n\nd", "a\nb b.  c c\n\nd", {("removed", 0, 1), ("added", 0, 1)}),
+    ("x\nx\nx", "x\nx", {("removed", 0, 2)}),
+    ("a\n\nb\n\nc", "a\n\nc", {("removed", 1, 0)}),
+    ("a\n\nb", "b\n\na", {("moved", 0, None), ("moved", 1, None)}),
+    ("t\na\nb", "t\nb\na", {("moved", 0, 1), ("moved", 0, 2)}),
+    # The break before a paragraph belongs to it.
+    ("a\n\nb", "a\nb", {("removed", 1, 0), ("added", 0, 1)}),
+    ("same\n\ntext", "same\n\ntext", set()),
+    (None, "", set()),
+    ("", "a", {("removed", 0, 0), ("added", 0, 0)}),
+]
+
+
+def _differences(spark, pairs):
+    rows = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "pair long, old string, new string")
+    prints = rows.select("pair", *[fingerprints.fingerprint(F.col(c)).alias(c) for c in ("old", "new")])
+    found = {k: set() for k in range(len(pairs))}
+    for row in fingerprints.differences(prints, "pair", "old", "new").collect():
+        found[row.pair].add(tuple(row)[1:])
+    return found
+
+
+def test_edits_are_located_from_the_root_down(spark):
+    assert _differences(spark, [pair[:2] for pair in EDITS]) == {k: pair[2] for k, pair in enumerate(EDITS)}
+
+
+def test_different_texts_differ_somewhere(spark):
+    draw = random.Random(4)
+    texts = ["".join(draw.choice(["a", "b", "\n", "\n\n"]) for _ in range(draw.randrange(7))) for _ in range(400)]
+    pairs = list(zip(texts[::2], texts[1::2]))
+    assert [k for k, found in _differences(spark, pairs).items() if not found] == [k for k, (old, new) in enumerate(pairs) if old == new]
