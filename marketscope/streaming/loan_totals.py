@@ -138,7 +138,7 @@ def run_stream(
     state_root: str,
     checkpoint: str,
     file_glob: str = f"{tables.LOAN_EXTRACT}*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> None:
     """Process every export file present now (available-now trigger) and stop.
 
@@ -148,23 +148,14 @@ def run_stream(
     if stored_sums(spark, state_root) and not _exists(spark, checkpoint):
         # Batch ids start at 0 again under a new checkpoint and would pass for merged ones.
         raise ValueError(f"{state_root} holds totals of another stream; use its checkpoint, or a new state folder")
-    schema = (
-        spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    )
     lookup = build_county_lookup(gazetteer)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, batch_id, lookup, state_root)
 
-    stream = (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
     query = (
-        stream.writeStream.foreachBatch(apply)
+        tables.stream_files(spark, source_dir, file_glob, files_per_batch)
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -184,5 +175,7 @@ def loan_market_totals_stream(spark: SparkSession, folder: str, work_dir: str |
     the session's checkpoint folder.
     """
     root = work_dir or f"{ensure_checkpoint_dir(spark).rstrip('/')}/loan-stream-{uuid.uuid4().hex[:12]}"
-    run_stream(spark, folder, tables.county_gazetteer(spark, folder), f"{root}/state", f"{root}/checkpoint")
+    run_stream(
+        spark, tables.table_path(folder, tables.LOAN_EXTRACT), tables.county_gazetteer(spark, folder), f"{root}/state",
+        f"{root}/checkpoint", file_glob="*", files_per_batch=None)
     return read_totals(spark, f"{root}/state")

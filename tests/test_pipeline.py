@@ -78,3 +78,11 @@ def test_refresh_rerun_gives_same_layers(spark, small_dir, tmp_path):
     assert "raw_panel" not in second and second["opportunity_mart"] == first["opportunity_mart"]
     assert _rows(read_layer(spark, wh, "opportunity_mart"), cols) == before
     assert first["check_status"] == 32
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_loan_stream_reads_tables_of_one_file_or_many(spark, small_dir, tmp_path, parts):
+    for name in (tables.LOAN_EXTRACT, tables.COUNTY_GAZETTEER):
+        tables.read_table(spark, small_dir, name).repartition(parts).write.parquet(tables.table_path(str(tmp_path), name))
+    streamed = loan_totals.loan_market_totals_stream(spark, str(tmp_path), str(tmp_path / "work"))
+    assert _rows(streamed, TOTAL_COLUMNS) == _rows(layers.lending_markets(spark, small_dir), TOTAL_COLUMNS)
