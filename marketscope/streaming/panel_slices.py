@@ -45,12 +45,10 @@ def merge_landings(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
     publish_partitions(rows, root, PANEL, str(batch_id), _SLICE, replaced)
 
 
-def run_stream(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1, file_glob: str = "*.parquet") -> None:
+def run_stream(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int | None = 1, file_glob: str = "*.parquet") -> None:
     """Take in every slice file that is there now and stop; a later call goes on from ``checkpoint``."""
     configure(spark)
-    options = {"recursiveFileLookup": True, "pathGlobFilter": file_glob}
-    schema = spark.read.options(**options).parquet(source).schema
-    stream = spark.readStream.schema(schema).options(**options, maxFilesPerTrigger=files_per_batch).parquet(source)
+    stream = tables.stream_files(spark, source, file_glob, files_per_batch)
     query = stream.writeStream.foreachBatch(lambda batch, batch_id: merge_landings(spark, batch, batch_id, root))
     query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
@@ -68,5 +66,5 @@ def panel_slices_stream(spark: SparkSession, folder: str, work_dir: str | None =
     checkpoint folder.
     """
     root = work_dir or f"{ensure_checkpoint_dir(spark).rstrip('/')}/panel-stream-{uuid.uuid4().hex[:12]}"
-    run_stream(spark, folder, f"{root}/panel", f"{root}/checkpoint", file_glob=f"{tables.PANEL_SLICES}*.parquet")
+    run_stream(spark, tables.table_path(folder, tables.PANEL_SLICES), f"{root}/panel", f"{root}/checkpoint", files_per_batch=None, file_glob="*")
     return read_panel(spark, f"{root}/panel")

@@ -60,3 +60,9 @@ def test_panel_stream_takes_landings_in_any_order(spark, small_dir, tmp_path):
     gone = slices.where(f"source_file_name = '{name}'").selectExpr("* except (loaded_at, own_code)", "timestamp_ntz'2030-01-01' as loaded_at", "'1' as own_code")
     panel_slices.merge_landings(spark, gone, 99, root)
     assert found() == [r for r in expected if name not in r] and os.path.isdir(root)
+
+
+def test_panel_stream_reads_a_table_of_many_files(spark, small_dir, tmp_path):
+    tables.panel_slices(spark, small_dir).repartition(3).write.parquet(tables.table_path(str(tmp_path), tables.PANEL_SLICES))
+    streamed = panel_slices.panel_slices_stream(spark, str(tmp_path), str(tmp_path / "work"))
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, layers.raw_panel(spark, small_dir).collect()))
