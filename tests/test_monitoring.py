@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketscope.config import DEFAULT_RUN_TIME
 from marketscope.operators.profiling import missingness
-from marketscope.plans import layers, quality
+from marketscope.plans import layers, quality, reports
 from marketscope.plans.refresh import skipped_layers
 from marketscope.sources.sinks import read_history
 
@@ -54,3 +54,9 @@ def test_skipping_a_step_keeps_the_layers_it_computes():
     assert skipped_layers(["opportunity_mart", "mart_quality_checks"]) == {"opportunity_mart", "check_status"}
     with pytest.raises(ValueError, match="unknown steps"):
         skipped_layers(["no_such_step"])
+
+
+def test_monitoring_summary_builds_the_mart_once(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(reports, "shared_mart", None)
+    found = reports.monitoring_kpis(spark, small_dir).first()
+    assert found.checks == 32 and found.mart_rows > 0
