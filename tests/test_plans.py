@@ -44,3 +44,9 @@ def test_lender_aggregation_is_partial_before_shuffle(spark, small_dir):
 def test_top_k_is_sort_limit(spark, small_dir):
     plan = _plan(reports.top_opportunities(spark, small_dir))
     assert "TakeOrderedAndProject" in plan or "Limit" in plan
+
+
+def test_loans_are_filtered_by_short_expressions(spark, small_dir):
+    plan = layers.lending_markets(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    below_shuffle = plan.split("RepartitionByExpression")[1].split("Relation")[0]
+    assert 0 < below_shuffle.count("regexp_replace") < 15
