@@ -145,7 +145,7 @@ def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     buckets = math.ceil(bytes_read / _BUCKET) or 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=1)
+        squeeze = zstandard.ZstdCompressor(level=3)
         for batch in bounded(batches, "text", _BATCH):
             keys, ids = np.asarray(batch.column("key").fill_null(_LAST)), np.asarray(batch.column("id"))
             words = Words(batch.column("text"))
