@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from marketscope.operators.exploration import with_forward_targets
 from marketscope.operators.growth import PEER_KEY, SERIES_KEY
 from marketscope.operators.loans import gazetteer_counties
 from marketscope.operators.mart import opportunity_tier_entry
+from marketscope.session import store
 
 MARKET_PERIOD = (*SERIES_KEY, "period_id")
 EARTH_RADIUS_KM = 6371.0
@@ -92,12 +95,61 @@ def _distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
-def neighbor_comparison(latest: DataFrame, gazetteer: DataFrame, k: int = 5) -> DataFrame:
-    """Each market's final score against the same sector in its ``k`` nearest counties.
+def measured_neighbors(points: DataFrame, k: int) -> DataFrame:
+    """Distances from each market to others of its sector, its ``k`` nearest among them.
 
-    A sector has at most one market per county code, so its points fit one array; every market
-    measures that array in place and keeps the nearest ``k``, and no pair becomes a row.
+    Points that follow one another on a curve through the map lie close together, so the distance to
+    the k-th of a point's companions there bounds its search. It then measures only the points in
+    the cells that this reach touches, at most eight of a cubic grid whose cells are about as large.
     """
+    market = ("qcew_industry_code", "county_fips")
+    at = F.col("at")
+
+    def km_to(other: Column) -> Column:
+        return _distance_km(at["lat"], at["lon"], other["lat"], other["lon"])
+
+    def curve_digits(angle: Column) -> Column:
+        # Binary digits read in base 4 leave room for those of the other angle in between.
+        return F.conv(F.bin(F.floor((angle + F.lit(math.pi)) * F.lit(2.0**17))), 4, 10).cast("bigint")
+
+    curve = Window.partitionBy("qcew_industry_code").orderBy(
+        curve_digits(at["lat"]) * 2 + curve_digits(at["lon"]), "county_fips").rowsBetween(-k, k)
+    companions = F.array_sort(F.transform("_companions", km_to))  # the first is the point itself
+    # A few metres more than the bound, for rounding; without k companions, the whole earth.
+    reach = F.coalesce(F.get(companions, F.lit(k)) / F.lit(EARTH_RADIUS_KM) + F.lit(1e-6), F.lit(4.0))
+    axes = F.array(F.cos(at["lat"]) * F.cos(at["lon"]), F.cos(at["lat"]) * F.sin(at["lon"]), F.sin(at["lat"]))
+    searches = (
+        points.withColumn("_companions", F.collect_list("at").over(curve))
+        .select(*market, "at", axes.alias("_axes"), reach.alias("_reach"))
+        .withColumn("_level", F.greatest(F.floor(F.log2(F.lit(2.0) / F.col("_reach"))), F.lit(0)).cast("int"))
+    )
+
+    def cell(shift, axis: int) -> Column:
+        """Cells of level n have sides of 4 / 2**n earth radii, so level 0 is one cell."""
+        place = F.least(F.greatest(F.col("_axes")[axis] + shift, F.lit(-1.0)), F.lit(1.0))
+        return F.floor((place + 1) * F.pow(F.lit(2.0), F.col("_level") - 2))
+
+    sides = (-F.col("_reach"), F.col("_reach"))
+    touched = F.array_distinct(F.array(*[
+        F.struct(cell(x, 0).alias("x"), cell(y, 1).alias("y"), cell(z, 2).alias("z")) for x in sides for y in sides for z in sides]))
+    # Of counties at one place, only the first k + 1 can be among anyone's k nearest.
+    same_place = Window.partitionBy("qcew_industry_code", "at").orderBy("county_fips")
+    levels = searches.select("qcew_industry_code", "_level").distinct()
+    held = (
+        points.withColumn("_place", F.row_number().over(same_place)).where(F.col("_place") <= k + 1)
+        .withColumn("_axes", axes).join(F.broadcast(levels), "qcew_industry_code")
+        .select("qcew_industry_code", "_level", F.struct(*[cell(0.0, i).alias(n) for i, n in enumerate("xyz")]).alias("_cell"),
+                F.col("county_fips").alias("_county"), F.col("at").alias("_at"), "score")
+    )
+    return (
+        searches.select(*market, "at", "_level", F.explode(touched).alias("_cell"))
+        .join(held, ["qcew_industry_code", "_level", "_cell"]).where(F.col("_county") != F.col("county_fips"))
+        .select(*market, km_to(F.col("_at")).alias("km"), F.col("_county").alias("county"), "score")
+    )
+
+
+def neighbor_comparison(latest: DataFrame, gazetteer: DataFrame, k: int = 5) -> DataFrame:
+    """Each market's final score against the same sector in its ``k`` nearest counties."""
     markets = latest.groupBy("county_fips", "qcew_industry_code").agg(
         F.max("final_opportunity_score").alias("final_opportunity_score"))
     places = (
@@ -106,17 +158,13 @@ def neighbor_comparison(latest: DataFrame, gazetteer: DataFrame, k: int = 5) ->
         .groupBy("county_fips")
         .agg(F.min_by(F.struct(F.radians("intptlat").alias("lat"), F.radians("intptlong").alias("lon")), "geoid").alias("at"))
     )
-    placed = markets.join(F.broadcast(places), "county_fips", "left")
-    points = placed.where("at IS NOT NULL").groupBy("qcew_industry_code").agg(
-        F.collect_list(F.struct("county_fips", "at", F.col("final_opportunity_score").alias("score"))).alias("points"))
-    df = placed.join(F.broadcast(points), "qcew_industry_code", "left")
-    at = F.col("at")
-    others = F.filter("points", lambda p: p["county_fips"] != F.col("county_fips"))
-    measured = F.transform(others, lambda p: F.struct(
-        _distance_km(at["lat"], at["lon"], p["at"]["lat"], p["at"]["lon"]).alias("km"), p["county_fips"].alias("county"),
-        p["score"].alias("score")))
-    near = F.when(at.isNotNull(), F.slice(F.array_sort(measured), 1, k))
-    df = df.withColumn("near", F.coalesce(near, F.array().cast("array<struct<km:double,county:string,score:double>>")))
+    points = store(markets.join(F.broadcast(places), "county_fips").withColumnRenamed("final_opportunity_score", "score"), "market-places")
+    market = ["county_fips", "qcew_industry_code"]
+    place = F.row_number().over(Window.partitionBy(*market).orderBy("km", "county"))
+    near = measured_neighbors(points, k).withColumn("_place", place).where(F.col("_place") <= k).groupBy(*market).agg(
+        F.array_sort(F.collect_list(F.struct("km", "county", "score"))).alias("near"))
+    df = markets.join(near, market, "left")
+    df = df.withColumn("near", F.coalesce("near", F.array().cast("array<struct<km:double,county:string,score:double>>")))
     own, nearest = F.col("final_opportunity_score"), F.try_element_at("near", F.lit(1))
     total = F.aggregate("near", F.lit(0.0), lambda acc, p: acc + p["score"])
     df = df.withColumn("neighbor_mean_score", F.try_divide(total, F.size("near")))

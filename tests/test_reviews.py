@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,31 @@ def test_neighbors_match_brute_force(spark):
         assert row.neighbors_above == sum(s > own for s in scores)
 
 
+def test_neighbors_are_found_without_measuring_every_pair(spark):
+    # Made-up counties: most crowd around one city, some share a place, the rest lie far apart up to the poles.
+    draw = random.Random(5)
+    places = {}
+    for i in range(2000):
+        near_city, anywhere = (draw.gauss(40, 0.5), draw.gauss(-100, 0.5)), (draw.uniform(-90, 90), draw.uniform(-180, 180))
+        places[f"{i + 1000:05d}"] = (10.0, 180.0) if i % 10 == 0 else anywhere if i % 10 == 1 else near_city
+    points = spark.createDataFrame(
+        [(c, "23", (math.radians(lat), math.radians(lon)), 1.0) for c, (lat, lon) in places.items()],
+        "county_fips string, qcew_industry_code string, at struct<lat: double, lon: double>, score double")
+    found = {}
+    for row in market_reviews.measured_neighbors(points, 5).collect():
+        found.setdefault(row.county_fips, []).append((row.km, row.county))
+    assert sum(map(len, found.values())) < 200 * len(places)  # every pair: 1,999 for each
+
+    def chord(a, b):
+        (la, lo), (lb, lp) = ([math.radians(x) for x in places[c]] for c in (a, b))
+        return math.dist((math.cos(la) * math.cos(lo), math.cos(la) * math.sin(lo), math.sin(la)),
+                         (math.cos(lb) * math.cos(lp), math.cos(lb) * math.sin(lp), math.sin(lb)))
+
+    for county in list(places)[:60]:
+        want = sorted((round(chord(county, other), 12), other) for other in places if other != county)[:5]
+        assert [other for _, other in sorted(found[county])[:5]] == [other for _, other in want]
+
+
 def test_revisions_by_kind(spark):
     schema = ("state_fips string, county_fips string, qcew_industry_code string, period_id int, qtrly_estabs bigint, "
               "total_qtrly_wages bigint, final_opportunity_score double, opportunity_tier string")
