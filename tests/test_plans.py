@@ -50,3 +50,9 @@ def test_loans_are_filtered_by_short_expressions(spark, small_dir):
     plan = layers.lending_markets(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     below_shuffle = plan.split("RepartitionByExpression")[1].split("Relation")[0]
     assert 0 < below_shuffle.count("regexp_replace") < 15
+
+
+def test_score_description_reads_only_what_scores_need(spark, small_dir):
+    plan = reports.describe_mart_scores(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "grossapproval" in line]
+    assert scans and not any("jobssupported" in line or "initialapprovalamount" in line for line in scans)
